@@ -1,0 +1,70 @@
+"""Short schedules of the jobs that boost, for trying a new data set in minutes.
+
+The tuned schedules add up to tens of thousands of trees. A trial reads every row and keeps each
+preset's rate and depth, but boosts for only a few rounds.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from seatcast.columns import COUNTS
+from seatcast.features.catalogue import candidates
+from seatcast.plans import boosting, features, forecast
+
+# Rounds where a job fits one to three models, and where it fits many.
+SINGLE_ROUNDS = 10
+ENSEMBLE_ROUNDS = 5
+
+
+def gain_ranking_trial(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """``feature_gain_ranking`` on a short schedule."""
+    return boosting.feature_gain_ranking(spark, data_dir, out_dir, SINGLE_ROUNDS)
+
+
+def early_stop_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``boosting_early_stop`` on a short schedule."""
+    return boosting.boosting_early_stop(spark, data_dir, max_rounds=15, patience=5)
+
+
+def backtest_trial(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """``boosted_backtest_predictions`` on a short schedule."""
+    return boosting.boosted_backtest_predictions(spark, data_dir, out_dir, SINGLE_ROUNDS)
+
+
+def fit_and_score_trial(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """``boosted_fit_save_score`` on a short schedule."""
+    return boosting.boosted_fit_save_score(spark, data_dir, out_dir, SINGLE_ROUNDS)
+
+
+def rolling_origin_trial(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """``rolling_origin_backtest`` on a short schedule."""
+    return boosting.rolling_origin_backtest(spark, data_dir, out_dir, SINGLE_ROUNDS)
+
+
+def grid_trial(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """``boosted_experiment_grid`` on a short schedule."""
+    return boosting.boosted_experiment_grid(spark, data_dir, out_dir, ENSEMBLE_ROUNDS)
+
+
+def tuning_trial(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """``tune_boosting_settings`` on a short schedule."""
+    return boosting.tune_boosting_settings(spark, data_dir, out_dir, ENSEMBLE_ROUNDS)
+
+
+def tree_forecast_trial(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """``boosted_forecast_run`` on a short schedule."""
+    return boosting.boosted_forecast_run(spark, data_dir, out_dir, ENSEMBLE_ROUNDS)
+
+
+def selection_trial(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """``select_and_store_features`` on a short schedule."""
+    return features.select_and_store_features(spark, data_dir, out_dir, rounds=SINGLE_ROUNDS)
+
+
+def end_to_end_trial(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """``forecast_end_to_end`` on a short schedule, with candidates on the two raw counts."""
+    offered = candidates(COUNTS, ["mean", "last"])
+    return forecast.forecast_end_to_end(
+        spark, data_dir, out_dir, candidates=offered, rounds=ENSEMBLE_ROUNDS
+    )
