@@ -1,0 +1,69 @@
+"""Deciding which candidates a short ranking schedule should look at.
+
+A ranking model samples one candidate in a hundred per round, so a schedule of under a hundred
+rounds cannot reach them all. Instead of leaving the choice to chance, one pass over the stored
+blocks scores every candidate against the label, and each block enters its best.
+"""
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from seatcast.columns import JOURNEY, LABEL
+from seatcast.features.builder import FeatureBuilder
+from seatcast.functions.arrow import to_matrix
+from seatcast.models.boosting import Settings
+
+SUMS = ("total", "squares", "products")
+
+
+def _block_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums: dict[str, np.ndarray] = {}
+    for batch in batches:
+        for block in batch["block"].unique().to_pylist():
+            rows = batch.filter(pc.equal(batch["block"], block))
+            values = to_matrix(rows["values"])
+            x = np.where(np.isfinite(values), values, 0.0)
+            figures = x.sum(axis=0), np.einsum("ij,ij->j", x, x), rows["excess"].to_numpy() @ x
+            sums[block] = sums.get(block, 0.0) + np.stack(figures)
+    for block, figures in sums.items():
+        positions = np.arange(figures.shape[1])
+        columns = [[block] * len(positions), positions, *figures]
+        yield pa.record_batch(columns, ["block", "position", *SUMS])
+
+
+def explained_variance(blocks: DataFrame, training: DataFrame) -> DataFrame:
+    """Per ``block`` and ``position``: how much squared error a line through the feature removes.
+
+    Missing and non-finite values count as 0.
+    """
+    count, mean = training.agg(F.count("*"), F.avg(LABEL)).first()
+    labels = training.select(*JOURNEY, (F.col(LABEL) - mean).alias("excess"))
+    schema = "block string, position bigint, " + ", ".join(f"{name} double" for name in SUMS)
+    rows = blocks.join(labels, JOURNEY).select("block", "values", "excess")
+    total, squares, products = map(F.sum, SUMS)
+    spread = squares - total * total / count
+    explained = F.when(spread > 0, products * products / spread).otherwise(0.0)
+    partial_sums = rows.mapInArrow(_block_sums, schema)
+    return partial_sums.groupBy("block", "position").agg(explained.alias("explained"))
+
+
+def shortlist(
+    builder: FeatureBuilder, blocks: DataFrame, training: DataFrame, settings: Settings
+) -> list[str]:
+    """All candidates if the schedule can reach them, else that share of the best of each block."""
+    share = settings.rounds * settings.feature_fraction
+    if share >= 1:
+        return [feature.name for feature in builder.features]
+    scores = {(block, at): score for block, at, score in explained_variance(blocks, training).collect()}
+    quota = math.ceil(share * len(builder.features) / len(builder.layout))
+    return [
+        held[position].name
+        for block, held in builder.layout.items()
+        for position in sorted(range(len(held)), key=lambda at: -scores.get((block, at), 0))[:quota]
+    ]

@@ -1,13 +1,13 @@
 """Expressions that pack values into arrays or spread them over rows."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def constant(values: Sequence, kind: str) -> Column:
+def constant(values: Iterable, kind: str) -> Column:
     """A constant array with elements of the given type, made in one call however long it is."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{kind}>")
 
@@ -16,7 +16,15 @@ def pick(array: Column, positions: Sequence[int]) -> Column:
     """The elements at the given 0-based positions, in that order."""
     if positions and list(positions) == list(range(positions[0], positions[-1] + 1)):
         return F.slice(array, positions[0] + 1, len(positions))
-    return F.transform(constant(positions, "int"), lambda position: F.get(array, position))
+    wanted = constant(positions, "int")
+    # The outer step binds the array, so a computed one is evaluated once and not per element.
+    return F.transform(F.array(array), lambda held: F.transform(wanted, lambda at: F.get(held, at)))[0]
+
+
+def each_of(schema: str, rows: Iterable[Sequence]) -> Column:
+    """Generator: the given constant rows. Unlike a list of structs, it adds no generated code."""
+    names = [field.split()[0] for field in schema.split(",")]
+    return F.inline(constant((dict(zip(names, row)) for row in rows), f"struct<{schema}>"))
 
 
 def one_row_each(values: Mapping, name: str, value: str) -> Column:

@@ -15,11 +15,6 @@ def running(aggregate: Column, series: WindowSpec) -> Column:
     return aggregate.over(series.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 
-def trailing(value: Column, series: WindowSpec, size: int) -> list[Column]:
-    """This row's value and the ``size - 1`` before it, newest first."""
-    return [value, *(F.lag(value, back).over(series) for back in range(1, size))]
-
-
 def rolling_mean(value: Column, series: WindowSpec, size: int) -> Column:
     """The mean of the last ``size`` rows; null unless every one of them has a value."""
     frame = series.rowsBetween(1 - size, Window.currentRow)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from seatcast.columns import COUNTS, HORIZON, JOURNEY, ROUTE, SEARCHES, SEATS, SNAPSHOT
 from seatcast.functions.numeric import relative_change
-from seatcast.functions.windows import average_rank, last_known, running, trailing
+from seatcast.functions.windows import average_rank, last_known, running
 from seatcast.operators.ordering import with_average_ranks
 
 
@@ -38,13 +38,12 @@ def intensity(count: str) -> Column:
     return F.col(count) / (F.col("dbd") + 1.0)
 
 
-def speed(count: str) -> Column:
-    """The change of a count since the journey's previous snapshot."""
-    return F.col(count) - _lag(count, 1)
+def _lag(count: str, back: int) -> Column:
+    return F.col(f"{count}_curve_lag{back}")
 
 
-def _lag(count: str, back: int) -> Column:
-    return F.lag(count, back).over(along_curve())
+def _speed(count: str) -> Column:
+    return F.col(count) - _lag(count, 1)
 
 
 def _acceleration(count: str) -> Column:
@@ -57,14 +56,14 @@ def _against(change: Column, other: Column) -> Column:
 
 def _growth(count: str) -> Column:
     """A missing count stands still at the last known one."""
-    before = last_known(F.col(count), along_curve(), back=1)
+    before = F.col(f"{count}_last_known")
     return relative_change(F.coalesce(count, before), before)
 
 
 def _mean_gain(count: str, paced_by: str) -> Column:
     """Gains so far over one plus the steps seen in the other count; the crossing is intended."""
-    gain = speed(count)
-    steps = running(F.count(speed(paced_by)), along_curve())
+    gain = _speed(count)
+    steps = running(F.count(_speed(paced_by)), along_curve())
     return F.when(gain.isNotNull(), running(F.sum(gain), along_curve()) / (steps + 1))
 
 
@@ -74,7 +73,7 @@ def _same_day(aggregate: Column) -> Column:
 
 def _recent(count: str, size: int, summary: Callable[..., Column]) -> Column:
     """Summarise the route's last snapshots, across journeys; null unless all have a count."""
-    values = trailing(F.col(count), Window.partitionBy(*ROUTE).orderBy("doj", "doi"), size)
+    values = [F.col(count), *(F.col(f"{count}_route_lag{back}") for back in range(1, size))]
     return F.when(sum(values).isNotNull(), summary(*values))
 
 
@@ -97,11 +96,11 @@ def _sorted_at(index: int) -> Callable[..., Column]:
 
 # The measures by family. Each name maps to a function that makes its expression.
 VELOCITY = {
-    "seatcount_diff": lambda: speed(SEATS),
-    "searchcount_diff": lambda: speed(SEARCHES),
+    "seatcount_diff": lambda: _speed(SEATS),
+    "searchcount_diff": lambda: _speed(SEARCHES),
     "seatcount_acceleration": lambda: _acceleration(SEATS),
     "searchcount_acceleration": lambda: _acceleration(SEARCHES),
-    "search_seat_diff_ratio": lambda: _against(speed(SEARCHES), speed(SEATS)),
+    "search_seat_diff_ratio": lambda: _against(_speed(SEARCHES), _speed(SEATS)),
     "booking_search_accel_ratio": lambda: _against(_acceleration(SEATS), _acceleration(SEARCHES)),
 }
 GROWTH = {
@@ -159,9 +158,9 @@ ROLLING_QUANTILES = {
 LEAD_DAY_RANKS = {"seatcount_rank_by_dbd": SEATS, "searchcount_rank_by_dbd": SEARCHES}
 
 _ALONG_CURVE = VELOCITY | GROWTH | LAGS | CONVERSION | RUNNING_MEANS
-_WITHIN_ROUTE = ROLLING | ROLLING_QUANTILES | ROUTE_RANKS | SAME_DAY
+_ALONG_ROUTE = ROLLING | ROLLING_QUANTILES
 RANKS = [*JOURNEY_RANKS, *ROUTE_RANKS, *LEAD_DAY_RANKS]
-MEASURES = [*COUNTS, *_ALONG_CURVE, *SAME_DAY, *ROLLING, *ROLLING_QUANTILES, *RANKS]
+MEASURES = [*COUNTS, *_ALONG_CURVE, *SAME_DAY, *_ALONG_ROUTE, *RANKS]
 
 # Lead days on either side of which a journey's snapshots are counted.
 LEAD_THRESHOLDS = (18, 21, 28, 35)
@@ -171,17 +170,44 @@ SNAPSHOT_COUNTS = [
 
 
 def with_measures(rows: DataFrame, measures: Sequence[str] = tuple(MEASURES)) -> DataFrame:
-    """Add the named measures to snapshots. One shuffle serves all of their windows."""
+    """Add the named measures to snapshots.
+
+    One shuffle serves all windows. Families that need a sort of their own come first, while rows
+    are narrow, and measures that look back share one set of lagged columns.
+    """
     unknown = set(measures) - set(MEASURES)
     if unknown:
         raise ValueError(f"Unknown measures: {sorted(unknown)}")
-    network_ranks = {name: count for name, count in LEAD_DAY_RANKS.items() if name in measures}
-    if network_ranks:
-        rows = with_average_ranks(rows, ["dbd"], network_ranks)
-    if _WITHIN_ROUTE.keys() & set(measures):
+    kept = [*rows.columns, *(name for name in measures if name not in COUNTS)]
+    counts = [count for count in COUNTS if count in rows.columns]
+
+    def wanted(family: dict) -> dict:
+        return {name: recipe for name, recipe in family.items() if name in measures}
+
+    def add(to: DataFrame, family: dict) -> DataFrame:
+        return to.withColumns({name: make() for name, make in wanted(family).items()})
+
+    if wanted(LEAD_DAY_RANKS):
+        rows = with_average_ranks(rows, ["dbd"], wanted(LEAD_DAY_RANKS))
+    if wanted(ROUTE_RANKS | SAME_DAY | _ALONG_ROUTE):
         rows = rows.repartition(*ROUTE)
-    windowed = _ALONG_CURVE | _WITHIN_ROUTE | JOURNEY_RANKS
-    return rows.withColumns({name: make() for name, make in windowed.items() if name in measures})
+    rows = add(rows, ROUTE_RANKS | JOURNEY_RANKS | SAME_DAY)
+    if wanted(_ALONG_ROUTE):
+        on_route = Window.partitionBy(*ROUTE).orderBy("doj", "doi")
+        rows = rows.withColumns(_lagged(counts, "route", on_route, 4))
+    if wanted(_ALONG_CURVE):
+        curve = along_curve()
+        known = {f"{count}_last_known": last_known(F.col(count), curve, 1) for count in counts}
+        rows = add(rows.withColumns(_lagged(counts, "curve", curve, 3) | known), _ALONG_CURVE)
+    return add(rows, _ALONG_ROUTE).select(*kept)
+
+
+def _lagged(counts: list[str], scope: str, series: WindowSpec, depth: int) -> dict[str, Column]:
+    return {
+        f"{count}_{scope}_lag{back}": F.lag(count, back).over(series)
+        for count in counts
+        for back in range(1, depth + 1)
+    }
 
 
 def snapshot_counts(rows: DataFrame) -> DataFrame:

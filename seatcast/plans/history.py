@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from seatcast.columns import COUNTS, JOURNEY, ROUTE
-from seatcast.functions.arrays import constant
+from seatcast.functions.arrays import each_of
 from seatcast.functions.numeric import relative_change
 from seatcast.functions.windows import last_known
 from seatcast.operators import curves, history, journeys
 from seatcast.sources.dataset import Dataset
 
 AGGREGATES = {"mean": F.avg, "std": F.stddev, "min": F.min, "max": F.max, "median": F.median}
+SERIES = "index int, measure string, stat string"
 
 
 def _per_journey(spark: SparkSession, data_dir: str, stats: Sequence[str]) -> DataFrame:
@@ -23,19 +24,9 @@ def _per_journey(spark: SparkSession, data_dir: str, stats: Sequence[str]) -> Da
     return snapshots.groupBy(*JOURNEY).agg(values.alias("values"))
 
 
-def _spread(rows: DataFrame, **axes: Sequence) -> DataFrame:
-    """One row per combination of the axes, named by them and numbered by ``index``."""
-    fields = ", ".join(
-        f"{name}: {'string' if isinstance(labels[0], str) else 'int'}"
-        for name, labels in axes.items()
-    )
-    labels = [dict(zip(axes, combination)) for combination in product(*axes.values())]
-    numbered = F.posexplode(constant(labels, f"struct<{fields}>")).alias("index", "labels")
-    return rows.select("*", numbered).select(*rows.columns, "index", "labels.*")
-
-
 def _series(spark: SparkSession, data_dir: str, stats: Sequence[str]) -> DataFrame:
-    rows = _spread(_per_journey(spark, data_dir, stats), measure=COUNTS, stat=stats)
+    labels = [(index, *label) for index, label in enumerate(product(COUNTS, stats))]
+    rows = _per_journey(spark, data_dir, stats).select("*", each_of(SERIES, labels))
     return rows.select(*JOURNEY, "measure", "stat", F.get("values", "index").alias("value"))
 
 
@@ -48,12 +39,14 @@ def history_rolling_bank(spark: SparkSession, data_dir: str) -> DataFrame:
     series = range(len(COUNTS) * len(history.TRACKED))
     requests = list(product(series, history.ROLLING_STEPS))
     banked = history.bank(_per_journey(spark, data_dir, history.TRACKED), requests)
-    axes = {"measure": COUNTS, "stat": history.TRACKED, "window_size": history.WINDOWS}
+    windows = product(COUNTS, history.TRACKED, history.WINDOWS)
+    labels = [(index, *label) for index, label in enumerate(windows)]
     summaries = [
         F.get("values", F.col("index") * len(history.SUMMARIES) + offset).alias(f"rolling_{name}")
         for offset, name in enumerate(history.SUMMARIES)
     ]
-    return _spread(banked, **axes).select(*JOURNEY, *axes, *summaries)
+    rows = banked.select("*", each_of(f"{SERIES}, window_size int", labels))
+    return rows.select(*JOURNEY, "measure", "stat", "window_size", *summaries)
 
 
 def history_lag_bank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,7 @@ def tree_forecast_trial(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def selection_trial(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """``select_and_store_features`` on a short schedule."""
-    return features.select_and_store_features(spark, data_dir, out_dir, rounds=SINGLE_ROUNDS)
+    return features.select_and_store_features(spark, data_dir, out_dir, rounds=ENSEMBLE_ROUNDS)
 
 
 def end_to_end_trial(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

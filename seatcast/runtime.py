@@ -40,7 +40,7 @@ def materialise(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path)
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -68,3 +68,8 @@ def concurrently(spark: SparkSession, action: Callable, items: Iterable, limit:
             return [result.result() for result in pending]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+def together(spark: SparkSession, *actions: Callable) -> list:
+    """Run independent actions at the same time and return their results in order."""
+    return concurrently(spark, lambda action: action(), actions)
