@@ -31,7 +31,7 @@ def feature_columns(table: DataFrame) -> list[str]:
 
 @dataclass(frozen=True)
 class Matrix:
-    """``rows`` holds ``row_id``, the journey, the label and ``feature_values`` in ``names`` order."""
+    """Rows of ``row_id``, journey, label and ``feature_values`` in the order of ``names``."""
 
     rows: DataFrame
     names: list[str]
@@ -101,13 +101,14 @@ class Matrix:
 
         The scales come from all rows unless another matrix of the same features is given.
         """
-        scales = sorted((fitted_on or self)._scales().collect())
 
         def finite(column: str) -> Column:
-            values = (row[column] for row in scales)
-            return constant([v if v is not None and math.isfinite(v) else None for v in values], "double")
+            return F.when(is_finite(F.col(column)), F.col(column)).alias(column)
 
-        centres, spreads = finite("centre"), finite("scale")
+        scales = (fitted_on or self)._scales().select("position", finite("centre"), finite("scale"))
+        per_feature = sorted(scales.collect())
+        centres = constant((row.centre for row in per_feature), "double")
+        spreads = constant((row.scale for row in per_feature), "double")
         z = F.transform(
             "feature_values",
             lambda x, at: F.coalesce((x - F.get(centres, at)) / F.get(spreads, at), F.lit(0.0)),
@@ -136,6 +137,7 @@ class Matrix:
         def of(split: str, figure: str) -> Column:
             return F.max(F.when(F.col("split") == split, F.col(figure)))
 
+        shift = F.try_divide(of("val", "mean") - of("train", "mean"), of("train", "std"))
         positions = self.rows.sparkSession.range(len(self.names)).toDF("position")
         return (
             positions.join(per_split, "position", "left")
@@ -143,7 +145,7 @@ class Matrix:
             .agg(
                 *(F.coalesce(of(s, "count"), F.lit(0)).alias(f"{s}_count") for s in splits),
                 *(of(split, "mean").alias(f"{split}_mean") for split in splits),
-                F.try_divide(of("val", "mean") - of("train", "mean"), of("train", "std")).alias("shift"),
+                shift.alias("shift"),
                 *(of(split, "corr").alias(f"{split}_corr") for split in splits),
             )
         )

@@ -7,11 +7,10 @@ not, so a backtest on them shows what could really have been forecast at the tim
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatcast.columns import HORIZON, SEATS
-from seatcast.features.matrix import Matrix, feature_columns
-from seatcast.functions import dates
+from seatcast.columns import HORIZON, JOURNEY, SEATS
+from seatcast.features.matrix import Matrix
 from seatcast.operators import curves, history, lookups, seasons
-from seatcast.operators.journeys import numbered
+from seatcast.runtime import materialise
 
 
 def point_in_time_matrix(
@@ -22,6 +21,7 @@ def point_in_time_matrix(
     in_time = snapshots.where(F.datediff("doj", "doi") >= horizon)
     rows = lookups.with_known_profiles(journeys, snapshots, SEATS, horizon)
     rows = history.with_recent_pace(rows, curves.horizon_positions(in_time))
-    rows = seasons.with_holidays(rows, calendar).withColumn("day", dates.PARTS["day"]("doj"))
-    stored = numbered(rows.drop("route_count", "src_count"))
-    return Matrix.from_columns(stored, feature_columns(stored))
+    rows = seasons.with_holidays(rows, calendar).withColumn("day", F.dayofmonth("doj"))
+    # Snapshot counts only ever grow, so they would act as a date.
+    rows = rows.drop("route_count", "src_count").withColumn("row_id", F.xxhash64(*JOURNEY))
+    return Matrix.from_columns(materialise(rows))

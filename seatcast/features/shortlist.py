@@ -1,8 +1,8 @@
 """Deciding which candidates a short ranking schedule should look at.
 
-A ranking model samples one candidate in a hundred per round, so a schedule of under a hundred
-rounds cannot reach them all. Instead of leaving the choice to chance, one pass over the stored
-blocks scores every candidate against the label, and each block enters its best.
+Preparing a fit costs the same for few rounds as for many, and grows with the number of candidates.
+A schedule of under a hundred rounds therefore takes one candidate in a hundred per round. One pass
+over the stored blocks scores every candidate against the label, and each block enters its best.
 """
 
 import math
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatcast.columns import JOURNEY, LABEL
-from seatcast.features.builder import FeatureBuilder
+from seatcast.features.blocks import Blocks
 from seatcast.functions.arrow import to_matrix
 from seatcast.models.boosting import Settings
 
@@ -53,17 +53,16 @@ def explained_variance(blocks: DataFrame, training: DataFrame) -> DataFrame:
     return partial_sums.groupBy("block", "position").agg(explained.alias("explained"))
 
 
-def shortlist(
-    builder: FeatureBuilder, blocks: DataFrame, training: DataFrame, settings: Settings
-) -> list[str]:
-    """All candidates if the schedule can reach them, else that share of the best of each block."""
+def shortlist(blocks: Blocks, training: DataFrame, settings: Settings) -> list[str]:
+    """All candidates for a long schedule; for a short one, the best few of every block."""
     share = settings.rounds * settings.feature_fraction
     if share >= 1:
-        return [feature.name for feature in builder.features]
-    scores = {(block, at): score for block, at, score in explained_variance(blocks, training).collect()}
-    quota = math.ceil(share * len(builder.features) / len(builder.layout))
+        return blocks.names
+    scored = explained_variance(blocks.rows, training).collect()
+    scores = {blocks.layout[block][position]: score for block, position, score in scored}
+    quota = math.ceil(share * len(blocks.names) / len(blocks.layout))
     return [
-        held[position].name
-        for block, held in builder.layout.items()
-        for position in sorted(range(len(held)), key=lambda at: -scores.get((block, at), 0))[:quota]
+        name
+        for held in blocks.layout.values()
+        for name in sorted(held, key=lambda name: -scores.get(name, 0.0))[:quota]
     ]

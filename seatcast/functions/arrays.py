@@ -18,7 +18,8 @@ def pick(array: Column, positions: Sequence[int]) -> Column:
         return F.slice(array, positions[0] + 1, len(positions))
     wanted = constant(positions, "int")
     # The outer step binds the array, so a computed one is evaluated once and not per element.
-    return F.transform(F.array(array), lambda held: F.transform(wanted, lambda at: F.get(held, at)))[0]
+    picked = F.transform(F.array(array), lambda held: F.transform(wanted, lambda i: F.get(held, i)))
+    return picked[0]
 
 
 def each_of(schema: str, rows: Iterable[Sequence]) -> Column:

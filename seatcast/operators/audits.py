@@ -1,13 +1,12 @@
 """Checks of the inputs for faults that would distort features."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatcast.columns import ATTRIBUTES, HORIZON, JOURNEY, LABEL, ROUTE, SEARCHES, SEATS, SNAPSHOT
+from seatcast.columns import ATTRIBUTES, HORIZON, JOURNEY, LABEL, ROUTE, SEARCHES, SEATS
 from seatcast.functions.windows import last_known
-from seatcast.operators.curves import along_curve
+from seatcast.operators.curves import along_curve, without_copies
+from seatcast.runtime import stacked
 
 
 def ledger_faults(ledger: DataFrame) -> DataFrame:
@@ -23,38 +22,50 @@ def ledger_faults(ledger: DataFrame) -> DataFrame:
         "seat_drops": fell(SEATS),
         "search_drops": fell(SEARCHES),
     }
-    per_attribute_set = (
-        ledger.groupBy(*ledger.columns)
-        .agg(F.count("*").alias("copies"))
-        .repartition(*ROUTE)
+    faults = (
+        without_copies(ledger, [SEATS, SEARCHES, "dbd"])
         .withColumns(findings)
-        .groupBy(*ROUTE, *ATTRIBUTES)
-        .agg(
-            F.sum("copies").alias("total_rows"),
-            F.sum(F.col("copies") - 1).alias("repeated_rows"),
-            *(F.count_if(name).alias(name) for name in findings),
-        )
+        .groupBy(*ROUTE)
+        .agg(F.count("*").alias("snapshots"), *(F.count_if(name).alias(name) for name in findings))
     )
-    totals = [F.sum(name).alias(name) for name in ("total_rows", "repeated_rows", *findings)]
-    return per_attribute_set.groupBy(*ROUTE).agg(*totals, F.count("*").alias("attribute_sets"))
+    sizes = (
+        ledger.groupBy(*ROUTE, *ATTRIBUTES)
+        .count()
+        .groupBy(*ROUTE)
+        .agg(F.sum("count").alias("total_rows"), F.count("*").alias("attribute_sets"))
+    )
+    repeated = (F.col("total_rows") - F.col("snapshots")).alias("repeated_rows")
+    both = sizes.join(faults, ROUTE)
+    return both.select(*ROUTE, "total_rows", repeated, *findings, "attribute_sets")
 
 
 def journey_coverage(
     ledger: DataFrame, labelled: DataFrame, scoring: DataFrame, horizon: int = HORIZON
 ) -> DataFrame:
     """Per journey found in any of the three tables, what each of them holds about it."""
+    visible = F.when(F.col("dbd") >= horizon, F.col("dbd"))
+    booked = (
+        without_copies(ledger, ["dbd"])
+        .groupBy(*JOURNEY)
+        .agg(
+            F.count("*").alias("ledger_rows"),
+            F.count(visible).alias("horizon_rows"),
+            F.min(visible).alias("nearest_dbd"),
+        )
+    )
     sightings = [
-        ledger.select(*SNAPSHOT, "dbd").distinct(),
+        booked,
         labelled.select(*JOURNEY, F.col(LABEL).isNotNull().alias("has_label")),
         scoring.select(*JOURNEY, "route_key").distinct(),
     ]
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sightings)
-    visible = F.when(F.col("dbd") >= horizon, F.col("dbd"))
-    return stacked.groupBy(*JOURNEY).agg(
-        (F.count("has_label") > 0).alias("in_labelled"),
-        (F.count_if("has_label") > 0).alias("has_label"),
-        F.count("route_key").alias("route_keys"),
-        F.count("dbd").alias("ledger_rows"),
-        F.count(visible).alias("horizon_rows"),
-        F.min(visible).alias("nearest_dbd"),
+    return (
+        stacked(sightings)
+        .groupBy(*JOURNEY)
+        .agg(
+            (F.count("has_label") > 0).alias("in_labelled"),
+            (F.count_if("has_label") > 0).alias("has_label"),
+            F.count("route_key").alias("route_keys"),
+            *(F.max(name).alias(name) for name in ("ledger_rows", "horizon_rows", "nearest_dbd")),
+        )
+        .fillna({"ledger_rows": 0, "horizon_rows": 0})
     )

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from seatcast.columns import COUNTS, HORIZON, JOURNEY, ROUTE, SEARCHES, SEATS, SNAPSHOT
+from seatcast.columns import COUNTS, HORIZON, JOURNEY, ROUTE, SEARCHES, SEATS
 from seatcast.functions.numeric import relative_change
 from seatcast.functions.windows import average_rank, last_known, running
 from seatcast.operators.ordering import with_average_ranks
@@ -20,7 +20,17 @@ def snapshots(
     ledger: DataFrame, columns: Sequence[str] = (*COUNTS, "dbd"), horizon: int = HORIZON
 ) -> DataFrame:
     """Distinct ledger rows at least ``horizon`` days before travel: their key and ``columns``."""
-    return ledger.where(F.col("dbd") >= horizon).select(*SNAPSHOT, *columns).distinct()
+    return without_copies(ledger.where(F.col("dbd") >= horizon), columns)
+
+
+def without_copies(ledger: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The key and ``columns`` of each snapshot once, partitioned by journey.
+
+    A journey's snapshots, one per day on sale, are gathered as a set. Copies thus vanish before
+    the shuffle, and unlike after ``distinct`` the windows over a journey need no second one.
+    """
+    curve = F.collect_set(F.struct("doi", *columns)).alias("curve")
+    return ledger.groupBy(*JOURNEY).agg(curve).select(*JOURNEY, F.inline("curve"))
 
 
 def along_curve() -> WindowSpec:

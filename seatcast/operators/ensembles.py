@@ -72,8 +72,8 @@ def _deciding_rmse() -> Column:
 
 
 def _place_in_stage() -> Column:
-    best_first = Window.partitionBy("stage").orderBy(_deciding_rmse().asc_nulls_last(), "experiment")
-    return F.row_number().over(best_first)
+    best_first = _deciding_rmse().asc_nulls_last(), "experiment"
+    return F.row_number().over(Window.partitionBy("stage").orderBy(*best_first))
 
 
 def _scores() -> list[Column]:
@@ -119,7 +119,8 @@ def against_best(predictions: DataFrame, experiments: DataFrame, labels: DataFra
     """Per stage, the errors of its average and of its best member where all members predict."""
     together = Window.partitionBy("stage", "phase", *JOURNEY)
     averaged = [
-        rms(_error_in(phase, "average")).alias(f"ensemble_{phase}_rmse") for phase in BACKTEST_PHASES
+        rms(_error_in(phase, "average")).alias(f"ensemble_{phase}_rmse")
+        for phase in BACKTEST_PHASES
     ]
     best = (
         _of_members(predictions, experiments)

@@ -21,7 +21,9 @@ SMALLEST_SCALE = 1e-6
 
 def magnitude_bucket(value: Column) -> Column:
     """An order-preserving bucket for any double; NaN and the infinities have their own."""
-    return F.signum(value) * F.rint(F.log1p(F.abs(value) / SMALLEST_SCALE) * BUCKETS_PER_E_FOLD)
+    steps = F.rint(F.log1p(F.abs(value) / SMALLEST_SCALE) * BUCKETS_PER_E_FOLD)
+    # A key that cannot be null gets no inferred filter, so both sides of a join share one scan.
+    return F.coalesce(F.signum(value) * steps, F.lit(0.0))
 
 
 def tally(rows: DataFrame, keys: list[str]) -> DataFrame:

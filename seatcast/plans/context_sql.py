@@ -30,7 +30,8 @@ WITH {MATRIX_CELLS}, {Z_SCORES}, places AS (
   WHERE q.split = 'holdout'
   QUALIFY row_number() OVER (PARTITION BY q.row_id, q.tier ORDER BY distance, c.row_id) <= 20
 )
-SELECT row_id, tier, label, sum(seen / (distance + 1e-8)) / sum(1 / (distance + 1e-8)) AS prediction,
+SELECT row_id, tier, label,
+       sum(seen / (distance + 1e-8)) / sum(1 / (distance + 1e-8)) AS prediction,
        avg(prediction) OVER (PARTITION BY row_id) AS ensemble
 FROM nearest GROUP BY row_id, tier, label
 """

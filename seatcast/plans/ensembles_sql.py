@@ -110,7 +110,8 @@ WITH {_AVERAGES}, blends AS (
   WHERE t.stage = 'trees' AND c.stage = 'context' AND phase IN ('val', 'holdout')
 )
 SELECT phase, tree_percent, count(*) AS journeys,
-       sqrt(avg(((tree_percent * trees + (100 - tree_percent) * context) / 100 - label) ** 2)) AS rmse
+       sqrt(avg(((tree_percent * trees + (100 - tree_percent) * context) / 100 - label) ** 2))
+         AS rmse
 FROM blends GROUP BY ALL
 """
 

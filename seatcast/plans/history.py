@@ -19,9 +19,9 @@ SERIES = "index int, measure string, stat string"
 
 def _per_journey(spark: SparkSession, data_dir: str, stats: Sequence[str]) -> DataFrame:
     """``values`` holds the statistics of seats, then those of searches."""
-    snapshots = curves.snapshots(Dataset(spark, data_dir).ledger, COUNTS).repartition(*ROUTE)
+    snapshots = curves.snapshots(Dataset(spark, data_dir).ledger, COUNTS)
     values = F.array(*(AGGREGATES[stat](measure) for measure, stat in product(COUNTS, stats)))
-    return snapshots.groupBy(*JOURNEY).agg(values.alias("values"))
+    return snapshots.groupBy(*JOURNEY).agg(values.alias("values")).repartition(*ROUTE)
 
 
 def _series(spark: SparkSession, data_dir: str, stats: Sequence[str]) -> DataFrame:

@@ -42,7 +42,7 @@ def train_sample(
 ) -> DataFrame:
     """Draw a repeatable uniform sample of training journeys for quick experiments."""
     labelled = Dataset(spark, data_dir).labelled
-    training = journeys.labels(labelled).where(F.col("doj") < journeys.Periods.of(labelled).start(2))
+    training = journeys.labels(labelled).where(journeys.Periods.of(labelled).split() == "train")
     return journeys.fixed_sample(training, JOURNEY, size, seed)
 
 

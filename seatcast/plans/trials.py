@@ -30,7 +30,9 @@ def backtest_trial(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return boosting.boosted_backtest_predictions(spark, data_dir, out_dir, SINGLE_ROUNDS)
 
 
-def fit_and_score_trial(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def fit_and_score_trial(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """``boosted_fit_save_score`` on a short schedule."""
     return boosting.boosted_fit_save_score(spark, data_dir, out_dir, SINGLE_ROUNDS)
 
@@ -52,7 +54,9 @@ def tuning_trial(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return boosting.tune_boosting_settings(spark, data_dir, out_dir, ENSEMBLE_ROUNDS)
 
 
-def tree_forecast_trial(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def tree_forecast_trial(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """``boosted_forecast_run`` on a short schedule."""
     return boosting.boosted_forecast_run(spark, data_dir, out_dir, ENSEMBLE_ROUNDS)
 

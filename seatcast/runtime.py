@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import reduce
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from seatcast.sources import files
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
@@ -33,17 +36,24 @@ def scratch_path(spark: SparkSession) -> str:
 
 
 def materialise(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared folder and read them back.
+    """Write rows to the shared folder, for as long as the application runs, and read them back.
 
     The copy survives lost executors and has a known size. Spark broadcasts it in a join when
     that size is small, and otherwise shuffles it in a form whose hot keys can be split.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark)
+    folder = scratch_path(spark)
+    files.claim_scratch(spark, folder)
+    path = f"{folder}/rows"
     rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stacked(tables: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the tables, matched by column name; a column that one lacks is null there."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+
+
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A DataFrame of a few rows held in Python, such as scores or feature gains."""
     fields = to_arrow_schema(StructType.fromDDL(schema))

@@ -133,16 +133,3 @@ def refuse_rejects(checked: DataFrame) -> None:
     first = place.orderBy("file_name", "line_no").first()
     if first:
         raise MalformedCsv(f"{first.file_name}, line {first.line_no}: {first.reason}")
-
-
-def read_csv(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
-    """Read headed CSV files by column name, stopping on a missing column or a malformed line."""
-    lines = read_lines(spark, path)
-    headers = file_headers(lines)
-    absent = F.array_except(F.lit(list(columns)), "header").alias("absent")
-    lacking = headers.select("file_name", absent).where(F.size("absent") > 0).first()
-    if lacking:
-        raise MalformedCsv(f"{lacking.file_name} has no column {', '.join(lacking.absent)}")
-    checked = check_lines(lines, headers, columns)
-    refuse_rejects(checked)
-    return checked.select(*columns)

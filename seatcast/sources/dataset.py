@@ -1,11 +1,13 @@
 """The folder of input tables."""
 
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatcast.runtime import stacked
 from seatcast.sources import csv_feeds, files, schemas
+from seatcast.sources.csv_files import read_csv
 
 
 def _input(name: str) -> cached_property:
@@ -49,7 +51,9 @@ class Dataset:
         if columns is None:
             return self.spark.read.parquet(path)
         if path.endswith(".csv"):
-            return csv_feeds.read_csv(self.spark, path, columns)
+            # The feeds can be huge files, which only stay splittable at one row per line.
+            is_feed = columns in schemas.FEEDS.values()
+            return read_csv(self.spark, path, columns, multi_line=not is_feed)
         return self.spark.read.schema(schemas.ddl(columns)).parquet(path)
 
     def stream(self, name: str, bytes_per_batch: int = 64 << 30) -> DataFrame:
@@ -70,5 +74,4 @@ class Dataset:
             csv_feeds.read_lines(self.spark, f"{exports}/{feed}").withColumn("feed", F.lit(feed))
             for feed in feeds
         ]
-        lines = reduce(DataFrame.unionByName, per_feed)
-        return lines.withColumn("line_id", F.xxhash64("file_name", "line_no"))
+        return stacked(per_feed).withColumn("line_id", F.xxhash64("file_name", "line_no"))

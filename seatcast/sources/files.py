@@ -37,6 +37,15 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def claim_scratch(spark: SparkSession, path: str) -> None:
+    """Make a new folder that is removed when this application ends. It must not exist yet."""
+    system, location = _locate(spark, path)
+    if system.exists(location):
+        raise FileExistsError(path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+
+
 def write_json(spark: SparkSession, path: str, content) -> None:
     """Write a small document to a new file."""
     system, location = _locate(spark, path)

@@ -5,9 +5,12 @@ therefore replaces a table without deleting anything, and a write that stops mid
 previous version readable. A table has one writer at a time.
 """
 
+import hashlib
+import json
 import logging
 import re
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,26 +18,20 @@ from pyspark.sql import functions as F
 
 from seatcast.runtime import scratch_path
 from seatcast.sources import files
+from seatcast.sources.csv_files import CSV_DIALECT, read_csv
 
 log = logging.getLogger(__name__)
 
 VERSION_NAME = re.compile(r"v(\d{8})(-patch)?")
 MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-# Text must come back exactly as it was written, outer spaces and quotes included.
-CSV_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
 
 
+@dataclass
 class Versions:
     """A folder of numbered versions, of which the newest finished one is current."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
+    spark: SparkSession
+    path: str
 
     def finished(self) -> Iterator[str]:
         """Folders of the finished versions, newest first."""
@@ -98,13 +95,22 @@ class Table(Versions):
         return files.read_json(self.spark, path) if files.exists(self.spark, path) else None
 
 
+@dataclass
 class KeyedTable(Table):
-    """A table with one row per key, where changing a few rows writes only those rows."""
+    """A table with one row per key, where changing a few rows writes only those rows.
+
+    After ``max_patches`` such writes the table is written whole again. With ``ordered_by``, a read
+    that filters on that column can skip most of each file.
+    """
+
+    key: list[str]
+    ordered_by: str | None = None
+    max_patches: int = 32
 
-    def __init__(self, spark: SparkSession, path: str, key: list[str], max_patches: int = 32):
-        super().__init__(spark, path)
-        self.key = key
-        self.max_patches = max_patches
+    def replace(self, rows: DataFrame, note=None, options: dict | None = None) -> DataFrame:
+        """Store rows as a new full version."""
+        ordered = rows.sortWithinPartitions(self.ordered_by) if self.ordered_by else rows
+        return super().replace(ordered, note, options)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert rows, or replace those with the same key. Repeating the call changes nothing."""
@@ -149,10 +155,9 @@ class CsvTable(Versions):
         rows.write.options(**MARK_FINISHED, **CSV_DIALECT).csv(folder)
         return folder
 
-    def read(self, schema: str) -> DataFrame:
-        """The current rows; the header must agree with the schema."""
-        strict = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
-        return self.spark.read.options(**CSV_DIALECT, **strict).schema(schema).csv(self.current())
+    def read(self, columns: dict[str, str]) -> DataFrame:
+        """The given columns of the current rows."""
+        return read_csv(self.spark, self.current(), columns, multi_line=True)
 
 
 class Outputs:
@@ -189,6 +194,11 @@ class Outputs:
         self.document(f"reports/{name}").replace({**figures, "reported_at": reported_at})
 
 
+def fingerprint(*settings) -> str:
+    """A short digest of settings, to tell whether a stored output was made with the same ones."""
+    return hashlib.sha256(json.dumps(settings).encode()).hexdigest()
+
+
 def records(summary: DataFrame) -> list[dict]:
     """The rows of a summary whose size does not depend on the data, ready for a report."""
     return [row.asDict(recursive=True) for row in summary.collect()]

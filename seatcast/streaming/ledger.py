@@ -11,6 +11,7 @@ from seatcast.plans.corrections import merge_updates, stored_ledger
 from seatcast.sources.dataset import Dataset
 from seatcast.sources.tables import Outputs
 from seatcast.streaming import sinks
+from seatcast.streaming.repeats import first_sightings
 
 CURVE_SPEEDS = ["seatcount_diff", "searchcount_diff", "seatcount_acceleration"]
 
@@ -29,7 +30,7 @@ def stream_ledger_ingest(
         "booking_conversion_rate": curves.conversion(),
         "booking_intensity_per_day": curves.intensity(SEATS),
     }
-    rows = _arriving(spark, data_dir).dropDuplicates(SNAPSHOT).withColumns(derived)
+    rows = first_sightings(_arriving(spark, data_dir), SNAPSHOT).withColumns(derived)
     return sinks.append(rows, Outputs(spark, out_dir), "horizon_ledger", every)
 
 
@@ -88,9 +89,10 @@ def stream_origin_week_profile(
     never holds a set of destinations.
     """
     rows = _arriving(spark, data_dir).withColumn("week_start", week_start(F.col("doi")))
-    markers = rows.select(*ROUTE, "week_start").dropDuplicates()
+    route_week = [*ROUTE, "week_start"]
+    markers = first_sightings(rows.select(*route_week), route_week)
     weeks = (
-        rows.dropDuplicates(SNAPSHOT)
+        first_sightings(rows, SNAPSHOT)
         .unionByName(markers, allowMissingColumns=True)
         .groupBy("srcid", "week_start")
         .agg(

@@ -14,6 +14,7 @@ from seatcast.operators.journeys import Periods
 from seatcast.sources.dataset import Dataset
 from seatcast.sources.tables import Document, Outputs
 from seatcast.streaming import sinks
+from seatcast.streaming.repeats import first_sightings
 
 # A small model that is quick to fit when the stream first starts.
 STARTER_MODEL = Settings(rate=0.3, depth=5, rounds=10, bins=64, min_leaf_rows=5)
@@ -60,7 +61,7 @@ def stream_error_monitor(
 ) -> DataFrame:
     """Keep each model's weekly bias and RMSE as final seat counts come in; alert above target."""
     data = Dataset(spark, data_dir)
-    labels = data.stream("labelled_journeys").dropna(subset=[LABEL]).dropDuplicates(JOURNEY)
+    labels = first_sightings(data.stream("labelled_journeys").dropna(subset=[LABEL]), JOURNEY)
     key = ["experiment", "phase", "week_start"]
     weeks = (
         labels.join(ensembles.usable(data.predictions), JOURNEY)

@@ -7,6 +7,8 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 
@@ -54,3 +56,26 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     actual, expected = _in_order(actual), _in_order(expected)
     for name in actual.column_names:
         _assert_same_values(name, actual[name], expected[name])
+
+
+def close_to(expected):
+    """An expected value, or list of them, that tolerates rounding and matches NaN and null."""
+    if isinstance(expected, list):
+        return [close_to(value) for value in expected]
+    return None if expected is None else pytest.approx(expected, rel=1e-7, abs=1e-7, nan_ok=True)
+
+
+def rmse(frame, column: str) -> float:
+    """The error of a pandas column against the frame's ``label``."""
+    return float(np.sqrt(((frame[column] - frame["label"]) ** 2).mean()))
+
+
+def altered_copy(source, target: Path, **queries: str) -> str:
+    """A data folder like ``source``, with the named tables replaced by the results of SQL."""
+    target.mkdir()
+    for path in Path(source).glob("*.parquet"):
+        if path.stem in queries:
+            pq.write_table(run_sql(source, queries[path.stem]), target / path.name)
+        else:
+            (target / path.name).symlink_to(path)
+    return str(target)
