@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql.types import NumericType
 from seatcast.columns import JOURNEY, LABEL, ROUTE
 from seatcast.functions.arrays import constant, pick
 from seatcast.functions.keys import route_name
-from seatcast.functions.numeric import correlation, is_finite, varies
+from seatcast.functions.numeric import correlation, is_finite, made_finite, varies
 from seatcast.operators.journeys import with_split
 from seatcast.operators.rankings import NEVER_FEATURES
 from seatcast.sources.tables import Table
@@ -35,6 +35,7 @@ class Matrix:
 
     rows: DataFrame
     names: list[str]
+    all_finite: bool = False
 
     @classmethod
     def from_columns(cls, table: DataFrame, names: Sequence[str] | None = None) -> "Matrix":
@@ -55,21 +56,27 @@ class Matrix:
         options = {"parquet.block.row.count.limit": group_rows}
         return Matrix(table.replace(rows, {"features": self.names}, options), self.names)
 
-    def values_of(self, names: Sequence[str]) -> Column:
-        """The array of the named features, in that order."""
+    def finite_values(self, names: Sequence[str]) -> Column:
+        """The array of the named features in that order, with finite stand-ins where needed."""
         place = {name: index for index, name in enumerate(self.names)}
         absent = [name for name in names if name not in place]
         if absent:
             raise ValueError(f"The matrix lacks the features {absent}")
-        return pick(F.col("feature_values"), [place[name] for name in names])
+        values = pick(F.col("feature_values"), [place[name] for name in names])
+        return values if self.all_finite else F.transform(values, made_finite)
+
+    def finite(self, names: Sequence[str]) -> "Matrix":
+        """The matrix of those ``finite_values``, for models that would each work them out."""
+        rows = self.rows.withColumn("feature_values", self.finite_values(names))
+        return Matrix(rows, list(names), all_finite=True)
 
     def where(self, condition: Column) -> "Matrix":
         """The rows that meet a condition."""
-        return Matrix(self.rows.where(condition), self.names)
+        return replace(self, rows=self.rows.where(condition))
 
     def with_split(self) -> "Matrix":
         """Add the time ``split`` of each row."""
-        return Matrix(with_split(self.rows), self.names)
+        return replace(self, rows=with_split(self.rows))
 
     def in_splits(self, *splits: str) -> "Matrix":
         """The rows of the given splits."""
@@ -79,6 +86,12 @@ class Matrix:
         """One row per row and feature, with the feature's ``position`` and ``value``."""
         return self.rows.select("*", F.posexplode("feature_values").alias("position", "value"))
 
+    def varying(self) -> list[str]:
+        """The features that take at least two different finite values."""
+        finite = self.cells().where(is_finite(F.col("value")))
+        verdicts = dict(finite.groupBy("position").agg(varies(F.col("value"))).collect())
+        return [name for position, name in enumerate(self.names) if verdicts.get(position)]
+
     def _feature(self) -> Column:
         return F.get(constant(self.names, "string"), "position").alias("feature")
 

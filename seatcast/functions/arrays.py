@@ -12,14 +12,28 @@ def constant(values: Iterable, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{kind}>")
 
 
+def is_run(positions: Sequence[int]) -> bool:
+    """Whether the positions follow one another without gaps, so that a slice can take them."""
+    return bool(positions) and list(positions) == list(range(positions[0], positions[-1] + 1))
+
+
+def take(array: Column, positions: Column) -> Column:
+    """The elements at the 0-based positions that another array holds."""
+    # The outer step binds the array, so a computed one is evaluated once and not per element.
+    taken = F.transform(F.array(array), lambda a: F.transform(positions, lambda i: F.get(a, i)))
+    return taken[0]
+
+
 def pick(array: Column, positions: Sequence[int]) -> Column:
-    """The elements at the given 0-based positions, in that order."""
-    if positions and list(positions) == list(range(positions[0], positions[-1] + 1)):
+    """The elements at fixed 0-based positions, in that order."""
+    if is_run(positions):
         return F.slice(array, positions[0] + 1, len(positions))
-    wanted = constant(positions, "int")
-    # The outer step binds the array, so a computed one is evaluated once and not per element.
-    picked = F.transform(F.array(array), lambda held: F.transform(wanted, lambda i: F.get(held, i)))
-    return picked[0]
+    return take(array, constant(positions, "int"))
+
+
+def lookup(table: Mapping[str, object], kind: str, key: Column) -> Column:
+    """The entry of a small constant table, with values of the given type, under a key."""
+    return F.from_json(F.lit(json.dumps(table)), f"map<string, {kind}>")[key]
 
 
 def each_of(schema: str, rows: Iterable[Sequence]) -> Column:

@@ -54,7 +54,7 @@ def matrix_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
         "row_id",
         "split",
         F.col(LABEL).alias("label"),
-        F.transform(values, made_finite).alias("features"),
+        matrix.finite_values(matrix.names).alias("features"),
         (F.size(values) - F.size(F.filter(values, is_finite))).alias("replaced"),
     )
 
