@@ -4,6 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -109,24 +110,12 @@ class Matrix:
         scaled = self.cells().join(one_row_per_feature, "position")
         return scaled.select("row_id", self._feature(), z.alias("z"))
 
-    def standardised(self, fitted_on: "Matrix | None" = None) -> "Matrix":
-        """Z-scores in place of values, with 0 wherever the score is undefined.
-
-        The scales come from all rows unless another matrix of the same features is given.
-        """
-
-        def finite(column: str) -> Column:
-            return F.when(is_finite(F.col(column)), F.col(column)).alias(column)
-
-        scales = (fitted_on or self)._scales().select("position", finite("centre"), finite("scale"))
-        per_feature = sorted(scales.collect())
-        centres = constant((row.centre for row in per_feature), "double")
-        spreads = constant((row.scale for row in per_feature), "double")
-        z = F.transform(
-            "feature_values",
-            lambda x, at: F.coalesce((x - F.get(centres, at)) / F.get(spreads, at), F.lit(0.0)),
-        )
-        return Matrix(self.rows.withColumn("feature_values", z), self.names)
+    def scaling(self) -> np.ndarray:
+        """Two rows, each feature's centre and scale as in ``z_scores``; NaN where undefined."""
+        scaling = np.full((2, len(self.names)), np.nan)
+        for position, centre, scale in self._scales().collect():
+            scaling[:, position] = centre, scale
+        return scaling
 
     def drift(self) -> DataFrame:
         """Per feature, the level of its finite values and their link to the label in two splits.

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from seatcast.columns import COUNTS, HORIZON, JOURNEY, ROUTE, SEARCHES, SEATS
+from seatcast.columns import COUNTS, HORIZON, JOURNEY, REGIONS, ROUTE, SEARCHES, SEATS, SNAPSHOT
 from seatcast.functions.numeric import relative_change
 from seatcast.functions.windows import average_rank, last_known, running
 from seatcast.operators.ordering import with_average_ranks
@@ -220,6 +220,17 @@ def _lagged(counts: list[str], scope: str, series: WindowSpec, depth: int) -> di
     }
 
 
+def enriched(
+    ledger: DataFrame,
+    measures: Sequence[str] = tuple(MEASURES),
+    attributes: Sequence[str] = tuple(REGIONS),
+    horizon: int = HORIZON,
+) -> DataFrame:
+    """The table that profiles read: each snapshot's key, lead day, attributes and measures."""
+    rows = snapshots(ledger, [*attributes, *COUNTS, "dbd"], horizon)
+    return with_measures(rows, measures).select(*SNAPSHOT, "dbd", *attributes, *measures)
+
+
 def snapshot_counts(rows: DataFrame) -> DataFrame:
     """Per journey, ``SNAPSHOT_COUNTS``; a snapshot exactly at a threshold is on both sides."""
     dbd = F.col("dbd")

@@ -10,7 +10,7 @@ from seatcast.columns import COUNTS, JOURNEY, ROUTE
 from seatcast.functions.arrays import each_of
 from seatcast.functions.numeric import relative_change
 from seatcast.functions.windows import last_known
-from seatcast.operators import curves, history, journeys
+from seatcast.operators import curves, history
 from seatcast.sources.dataset import Dataset
 
 AGGREGATES = {"mean": F.avg, "std": F.stddev, "min": F.min, "max": F.max, "median": F.median}
@@ -70,6 +70,5 @@ def history_change_bank(spark: SparkSession, data_dir: str) -> DataFrame:
 def journey_vs_recent_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each journey's bookings stood at the horizon, beside the seven journeys before."""
     data = Dataset(spark, data_dir)
-    listed = journeys.listed(data.labelled, data.scoring).select(*JOURNEY)
     positions = curves.horizon_positions(curves.snapshots(data.ledger))
-    return history.with_recent_pace(listed, positions.drop("horizon_searches"))
+    return history.with_recent_pace(data.journeys, positions.drop("horizon_searches"))

@@ -10,10 +10,6 @@ from seatcast.sources.dataset import Dataset
 from seatcast.sources.tables import Outputs
 
 
-def _listed(data: Dataset) -> DataFrame:
-    return journeys.listed(data.labelled, data.scoring).select(*JOURNEY)
-
-
 def stack_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put labelled and scoring journeys under one schema, tagged so they can be parted again."""
     data = Dataset(spark, data_dir)
@@ -25,7 +21,7 @@ def temporal_split(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Assign each labelled journey to training, validation or holdout, and report their sizes."""
     data = Dataset(spark, data_dir)
     periods = journeys.Periods.of(data.labelled)
-    rows = journeys.labels(data.labelled).withColumns(
+    rows = data.labels.withColumns(
         {
             "split": periods.split(),
             "in_refit": F.col("doj") < periods.start(1),
@@ -55,36 +51,36 @@ def journey_route_attributes(spark: SparkSession, data_dir: str, strict: bool =
     """Give each journey the codes of both its ends, once per set of codes seen on its route."""
     data = Dataset(spark, data_dir)
     routes = categories.route_codes(data.ledger, categories.CODES, strict)
-    return _listed(data).join(routes, ROUTE, "left")
+    return data.journeys.join(routes, ROUTE, "left")
 
 
 def category_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multiply each journey's region and tier codes by the season and weekday of travel."""
     data = Dataset(spark, data_dir)
     codes = [code for code, _ in seasons.CATEGORY_PRODUCTS.values()]
-    coded = _listed(data).join(categories.route_codes(data.ledger, codes), ROUTE, "left")
+    coded = data.journeys.join(categories.route_codes(data.ledger, codes), ROUTE, "left")
     return seasons.with_category_seasons(coded).select(*coded.columns, *seasons.CATEGORY_PRODUCTS)
 
 
 def holiday_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe how close each journey is to holidays."""
     data = Dataset(spark, data_dir)
-    described = seasons.with_holidays(_listed(data), data.calendar)
+    described = seasons.with_holidays(data.journeys, data.calendar)
     return described.select(*JOURNEY, *seasons.HOLIDAY_FEATURES)
 
 
 def calendar_parts_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each travel date into calendar parts and their sines and cosines."""
-    described = seasons.with_calendar(_listed(Dataset(spark, data_dir)))
+    described = seasons.with_calendar(Dataset(spark, data_dir).journeys)
     return described.select(*JOURNEY, *dates.PARTS, *dates.CYCLES)
 
 
 def calendar_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive powers and products of each travel date's parts, and its progress through the year."""
-    described = seasons.with_calendar(_listed(Dataset(spark, data_dir)))
+    described = seasons.with_calendar(Dataset(spark, data_dir).journeys)
     return described.select(*JOURNEY, *seasons.CALENDAR_PRODUCTS, *seasons.PROGRESS)
 
 
 def route_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place each journey between the first and last dates on which its route runs."""
-    return seasons.with_timeline(_listed(Dataset(spark, data_dir)))
+    return seasons.with_timeline(Dataset(spark, data_dir).journeys)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructField, StructType
 
-from seatcast.sources import files
+from seatcast.sources import files, schemas
 
 # Text must come back exactly as it was written, outer spaces and quotes included.
 CSV_DIALECT = {
@@ -25,8 +25,6 @@ def read_csv(
     """
     reader = spark.read.options(**CSV_DIALECT, **STRICT, multiLine=multi_line)
     header = reader.csv(files.require(spark, path)).columns
-    absent = [name for name in columns if name not in header]
-    if absent:
-        raise ValueError(f"{path} has no column {', '.join(absent)}")
+    schemas.require_columns(path, header, columns)
     fields = [StructField(name, DataType.fromDDL(columns.get(name, "string"))) for name in header]
     return reader.schema(StructType(fields)).csv(path).select(*columns)

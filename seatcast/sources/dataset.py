@@ -5,6 +5,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatcast.columns import JOURNEY
+from seatcast.operators.journeys import labels, listed
 from seatcast.runtime import stacked
 from seatcast.sources import csv_feeds, files, schemas
 from seatcast.sources.csv_files import read_csv
@@ -33,6 +35,16 @@ class Dataset:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
+    @property
+    def journeys(self) -> DataFrame:
+        """Each labelled or scoring journey once."""
+        return listed(self.labelled, self.scoring).select(*JOURNEY)
+
+    @property
+    def labels(self) -> DataFrame:
+        """Each journey with a known final seat count once."""
+        return labels(self.labelled)
+
     def locate(self, name: str) -> str:
         """The path of a table, or an error if the folder lacks it."""
         for path in (f"{self.folder}/{name}.parquet", f"{self.folder}/{name}.csv"):
@@ -41,9 +53,11 @@ class Dataset:
         raise FileNotFoundError(f"Missing input table {name} in {self.folder}")
 
     def require(self, *names: str) -> None:
-        """Stop now if any of the tables is missing."""
+        """Stop now if any of the tables, or a declared column of one, is missing."""
         for name in names:
-            self.locate(name)
+            path = self.locate(name)
+            found = self.table(name) if path.endswith(".csv") else self.spark.read.parquet(path)
+            schemas.require_columns(path, found.columns, schemas.TABLES[name])
 
     def table(self, name: str) -> DataFrame:
         """A whole table, with its declared columns."""

@@ -54,6 +54,13 @@ TABLES = {
 FEEDS = {"ledger": LEDGER, "labelled": LABELLED, "scoring": SCORING}
 
 
+def require_columns(path: str, found: list[str], columns: dict[str, str]) -> None:
+    """Stop if a declared column is not among those found at a path."""
+    absent = [name for name in columns if name not in found]
+    if absent:
+        raise ValueError(f"{path} has no column {', '.join(absent)}")
+
+
 def ddl(columns: dict[str, str]) -> str:
     """The columns as a schema string."""
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())

@@ -82,7 +82,8 @@ def _matrix(random, labels):
         values[0] = (label or 500) + random.normal()
         values[1:4] = 0.1, None, 2.5 if not rows else None
         values[4] = random.choice([1.0, 2e6, math.inf, -math.inf])
-        values[5], values[7] = _sometimes(random, values[5], math.nan), _sometimes(random, 1.0 * doj)
+        values[5] = _sometimes(random, values[5], math.nan)
+        values[7] = _sometimes(random, float(doj))
         rows.append((day(doj), *route, label, *values))
     rows += [(day(374), 1, 2, None, *rows[3][4:]), rows[3], rows[3], rows[190], rows[200]]
     return [(1000 - 3 * number, *row) for number, row in enumerate(rows)]
@@ -124,12 +125,16 @@ def _forecast(random, extra):
 def _csv_lines():
     good = '2024-03-01,2024-02-01,1,2,"Hill, ""Old""", spaced ,"",town,3,4.50,29'
     header = ",".join(schemas.LEDGER)
-    spoilt = [("2024-03-01", text) for text in ("2023-02-29", "2024-3-01", "0000-01-01", '""')]
-    spoilt += [(",1,", f",{text},") for text in ("+1", " 1", "1.0", "١", "-007", 2**63, -(2**63), "")]
-    spoilt += [("4.50", text) for text in ("1e3", "4.", ".5", "NaN", "9" * 400, "-0.0", '"4"')]
-    spoilt += [(",29", f",{2**31}"), (",29", ",29,"), (",29", ""), ("town", '"' + 'x""' * 9000 + '"')]
+    variants = {
+        "2024-03-01": ["2023-02-29", "2024-3-01", "0000-01-01", '""'],
+        ",1,": [f",{text}," for text in ("+1", " 1", "1.0", "١", "-007", 2**63, -(2**63), "")],
+        "4.50": ["1e3", "4.", ".5", "NaN", "9" * 400, "-0.0", '"4"'],
+        ",29": [f",{2**31}", ",29,", ""],
+        "town": ['"' + 'x""' * 9000 + '"'],
+    }
+    altered = [good.replace(part, text) for part, texts in variants.items() for text in texts]
     files = {
-        ("ledger", "a.csv"): [header, good, good, "", header, *(good.replace(*s) for s in spoilt)],
+        ("ledger", "a.csv"): [header, good, good, "", header, *altered],
         ("ledger", "twice.csv"): [header + ",dbd", good + ",1"],
         ("labelled", "b.csv"): ['x,"destid",srcid,final_seatcount,doj,x', "!,2,1,,2024-01-31,"],
         ("labelled", "short.csv"): ["doj,srcid,destid", "2024-01-31,1,2"],

@@ -29,7 +29,8 @@ def test_whole_seats_clips_and_rounds_halves_to_even(spark):
 
 
 def test_made_finite_leaves_large_finite_values_alone(spark):
-    assert applied(spark, numeric.made_finite, [None, nan, inf, -inf, 2e6]) == [0, 0, 1e6, -1e6, 2e6]
+    cleaned = applied(spark, numeric.made_finite, [None, nan, inf, -inf, 2e6])
+    assert cleaned == [0, 0, 1e6, -1e6, 2e6]
 
 
 def test_change_from_zero_is_infinite_or_nan(spark):
@@ -73,4 +74,5 @@ def test_no_other_weights_beat_the_fitted_ones(seed, members):
     weights = least_error_weights(errors.T @ errors)
     rivals = np.vstack([random.dirichlet([0.3] * len(weights), 2000), np.eye(len(weights))])
     assert weights.min() >= 0 and weights.sum() == close_to(1)
-    assert np.linalg.norm(errors @ weights) <= np.linalg.norm(errors @ rivals.T, axis=0).min() + 1e-5
+    best_rival = np.linalg.norm(errors @ rivals.T, axis=0).min()
+    assert np.linalg.norm(errors @ weights) <= best_rival + 1e-5

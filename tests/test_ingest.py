@@ -35,7 +35,7 @@ def test_bad_lines_are_quarantined_and_a_rerun_adds_no_copy(spark, exports, tmp_
     out = Outputs(spark, tmp_path / "out")
     load_journey_csvs(spark, exports, out.folder)
     loaded = load_journey_csvs(spark, exports, out.folder).select("route", "route_key", "is_test")
-    assert sorted(map(tuple, loaded.collect())) == [("1_2", None, 0), ("3_4", None, 0), ("5_6", "k,1", 1)]
+    assert sorted(loaded.collect()) == [("1_2", None, 0), ("3_4", None, 0), ("5_6", "k,1", 1)]
     rejects = out.table("quarantine/typed_journeys").read().collect()
     assert {(row.file_name[-5:], row.line_no, row.reason, row.line) for row in rejects} == {
         ("a.csv", 3, "bad_value", "2024-02-30,1,2,7"),

@@ -4,15 +4,13 @@ from math import inf, nan
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from seatcast.columns import JOURNEY, SEATS
-from seatcast.features.builder import enriched
+from seatcast.columns import JOURNEY, REGIONS, SEATS
 from seatcast.operators import categories, curves, grains, history, journeys, ordering, seasons
 from seatcast.operators.profiles import by_measure, profile
-from seatcast.plans import curves as curve_jobs
-from seatcast.plans import profiles as profile_jobs
+from seatcast.plans.curves import approx_lead_day_ranks
 from seatcast.plans.journeys import journey_route_attributes, train_sample
+from seatcast.plans.profiles import approx_profile_quantiles, approx_unique_routes
 from seatcast.plans.shared_sql import SNAPSHOTS
 from seatcast.runtime import materialise
 from seatcast.sources.dataset import Dataset
@@ -40,7 +38,7 @@ def test_measures_of_one_worked_curve(spark):
 
 
 def test_holiday_distances_leave_out_the_day_itself(spark):
-    calendar = spark.createDataFrame([(day(10),), (day(10),), (day(11),), (None,)], ["holiday_date"])
+    calendar = spark.createDataFrame([day(10), day(10), day(11), None], "date").toDF("holiday_date")
     dates = spark.createDataFrame([(day(n),) for n in (-400, 8, 10, 12)], ["doj"])
     rows = seasons.with_holidays(dates, calendar).orderBy("doj").select(*seasons.FAR_FROM_HOLIDAYS)
     assert [tuple(row) for row in rows.collect()] == [
@@ -78,15 +76,17 @@ def test_training_sample_is_uniform_and_ignores_row_order(spark, model_dir):
 def test_oversize_groups_get_the_same_profiles(spark, awkward_dir, anchor, task_rows):
     data = Dataset(spark, awkward_dir)
     measures = [SEATS, "seatcount_diff", "seatcount_growth_rate", "momentum_score"]
-    rows = materialise(seasons.with_holiday_flag(enriched(data.ledger, measures), data.calendar))
+    measured = curves.enriched(data.ledger, measures)
+    rows = materialise(seasons.with_holiday_flag(measured, data.calendar))
     at = grains.anchored_at(anchor)
     spread, gathered = profile(rows, at, measures, task_rows=task_rows), profile(rows, at, measures)
     assert_same_rows(by_measure(spread, measures), by_measure(gathered, measures))
 
 
 def test_bucketed_ranks_are_exact_for_any_double(spark):
-    values = [-inf, -1e300, -5.0, -1e-300, *[0.0] * 50, 1e-9, 1.0, 1.0 + 1e-15, 1e300, inf, nan, None]
-    rows = spark.createDataFrame([(0, n, v) for n, v in enumerate(values)], "g int, n int, x double")
+    values = [-inf, -1e300, -5.0, -1e-300, *[0.0] * 50]
+    values += [1e-9, 1.0, 1.0 + 1e-15, 1e300, inf, nan, None]
+    rows = spark.createDataFrame([(0, n, v) for n, v in enumerate(values)], ["g", "n", "x"])
     ranked = ordering.with_average_ranks(rows, ["g"], {"rank": "x"}).orderBy("n").collect()
     assert [row["rank"] for row in ranked] == [1, 2, 3, 4, *[29.5] * 50, *range(55, 61), None]
 
@@ -98,7 +98,7 @@ def test_history_bank_matches_brute_force(spark):
     steps = [*history.ROLLING_STEPS, *history.LAG_STEPS, *history.CHANGE_STEPS]
     requests = [(source, step) for source in (1, 0) for step in steps]
     rows = [(1, 2, day(2 * n), list(values)) for n, values in enumerate(zip(*series))]
-    frame = spark.createDataFrame(rows[::-1], "srcid long, destid long, doj date, values array<double>")
+    frame = spark.createDataFrame(rows[::-1], [*JOURNEY, "values"])
     for n, row in enumerate(history.bank(frame, requests).orderBy("doj").collect(), start=1):
         expected = [brute_force.look_back(step, series[source][:n]) for source, step in requests]
         assert row["values"] == close_to(expected)
@@ -111,10 +111,11 @@ def snapshots(model_dir):
 
 
 def test_estimated_ranks_are_close_and_keep_order(spark, model_dir, snapshots):
-    rows = curve_jobs.approx_lead_day_ranks(spark, model_dir).toPandas().merge(snapshots)
+    rows = approx_lead_day_ranks(spark, model_dir).toPandas().merge(snapshots)
     assert len(rows) == len(snapshots)
     for value, kind in (("seats", "seat"), ("searches", "search")):
-        estimate, peers, values = f"{kind}count_rank", rows[f"{kind}_peers"], rows.groupby("dbd")[value]
+        estimate, peers = f"{kind}count_rank", rows[f"{kind}_peers"]
+        values = rows.groupby("dbd")[value]
         assert peers.equals(values.transform("count"))
         assert rows[estimate].isna().equals(rows[value].isna())
         assert not ((rows[estimate] - values.rank()).abs() > 1 + peers / 100).any()
@@ -124,13 +125,13 @@ def test_estimated_ranks_are_close_and_keep_order(spark, model_dir, snapshots):
 
 
 def test_estimated_quantiles_are_close(spark, model_dir, snapshots):
-    keys = {"src": ["srcid"], "dest": ["destid"], "src_dest_region": ["srcid_region", "destid_region"]}
+    keys = {"src": ["srcid"], "dest": ["destid"], "src_dest_region": REGIONS}
     groups = {
         (grain, *map(str, key), "")[:3]: rows
         for grain, columns in keys.items()
         for key, rows in snapshots.groupby(columns)
     }
-    estimates = profile_jobs.approx_profile_quantiles(spark, model_dir).collect()
+    estimates = approx_profile_quantiles(spark, model_dir).collect()
     assert len(estimates) == 3 * len(groups)
     for row in estimates:
         values = np.sort(groups[row.grain, row.key1, row.key2][row.measure].dropna())
@@ -148,7 +149,7 @@ def test_estimated_route_counts_are_close(spark, model_dir, snapshots):
         for period in (months, months * 0)
         for key, rows in snapshots.groupby(["srcid_region", "destid_region", period])
     }
-    estimates = {row[:3]: row[3:] for row in profile_jobs.approx_unique_routes(spark, model_dir).collect()}
+    estimates = {row[:3]: row[3:] for row in approx_unique_routes(spark, model_dir).collect()}
     assert estimates.keys() == exact.keys()
     for key, (count, routes) in exact.items():
         assert estimates[key] == (count, pytest.approx(routes, rel=0.05))
