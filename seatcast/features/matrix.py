@@ -1,6 +1,5 @@
 """The feature matrix that models read: one array of values per row, and one list of names."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -15,12 +14,10 @@ from seatcast.functions.keys import route_name
 from seatcast.functions.numeric import correlation, is_finite, made_finite, varies
 from seatcast.operators.journeys import with_split
 from seatcast.operators.rankings import NEVER_FEATURES
-from seatcast.sources.tables import Table
+from seatcast.sources.tables import Table, array_format
 
 # Added to a standard deviation so that a constant feature does not divide by zero.
 EPSILON = 1e-8
-# Parquet readers size their batches in rows, so wide rows need short row groups.
-ROW_GROUP_VALUES = 4_000_000
 STORED_COLUMNS = ["row_id", "doj", "route", LABEL, *ROUTE]
 
 
@@ -53,9 +50,8 @@ class Matrix:
     def save(self, table: Table) -> "Matrix":
         """Store the matrix with its names and return it as read back."""
         rows = self.rows.withColumn("route", route_name()).select(*STORED_COLUMNS, "feature_values")
-        group_rows = math.ceil(ROW_GROUP_VALUES / max(len(self.names), 1))
-        options = {"parquet.block.row.count.limit": group_rows}
-        return Matrix(table.replace(rows, {"features": self.names}, options), self.names)
+        stored = table.replace(rows, {"features": self.names}, array_format(len(self.names)))
+        return Matrix(stored, self.names)
 
     def finite_values(self, names: Sequence[str]) -> Column:
         """The array of the named features in that order, with finite stand-ins where needed."""

@@ -8,6 +8,7 @@ previous version readable. A table has one writer at a time.
 import hashlib
 import json
 import logging
+import math
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -24,6 +25,7 @@ log = logging.getLogger(__name__)
 
 VERSION_NAME = re.compile(r"v(\d{8})(-patch)?")
 MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+ROW_GROUP_VALUES = 500_000
 
 
 @dataclass
@@ -194,6 +196,19 @@ class Outputs:
         self.document(f"reports/{name}").replace({**figures, "reported_at": reported_at})
 
 
+def array_format(width: int) -> dict:
+    """Writer options for rows that each hold an array of ``width`` numbers.
+
+    Readers size their batches in rows, so row groups are kept short. Single numbers seldom repeat
+    but runs of them do, which suits a wide-window codec rather than a dictionary.
+    """
+    return {
+        "parquet.block.row.count.limit": math.ceil(ROW_GROUP_VALUES / max(width, 1)),
+        "parquet.enable.dictionary": False,
+        "compression": "zstd",
+    }
+
+
 def fingerprint(*settings) -> str:
     """A short digest of settings, to tell whether a stored output was made with the same ones."""
     return hashlib.sha256(json.dumps(settings).encode()).hexdigest()

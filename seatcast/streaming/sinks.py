@@ -5,6 +5,7 @@ as ``"5 minutes"`` it keeps running. No stream has a watermark, because snapshot
 late and must still count, so state is kept on disk.
 """
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -21,19 +22,21 @@ STATE_ON_DISK = {
     f"{STATE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{STATE}.rocksdb.trackTotalNumberOfRows": "false",
 }
+_SETTINGS_LOCK = threading.Lock()
 
 
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply, for a moment, those settings that the session has not chosen itself."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
+    with _SETTINGS_LOCK:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def _run(writer: DataStreamWriter, out: Outputs, name: str, every: str | None) -> None:
