@@ -49,6 +49,12 @@ def materialise(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Cut lineage in the shared folder while keeping the rows' partitions and order."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def stacked(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, matched by column name; a column that one lacks is null there."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)

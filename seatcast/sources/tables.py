@@ -25,6 +25,7 @@ log = logging.getLogger(__name__)
 
 VERSION_NAME = re.compile(r"v(\d{8})(-patch)?")
 MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+NO_DICTIONARY = {"parquet.enable.dictionary": "false"}
 ROW_GROUP_VALUES = 500_000
 
 
@@ -202,11 +203,8 @@ def array_format(width: int) -> dict:
     Readers size their batches in rows, so row groups are kept short. Single numbers seldom repeat
     but runs of them do, which suits a wide-window codec rather than a dictionary.
     """
-    return {
-        "parquet.block.row.count.limit": math.ceil(ROW_GROUP_VALUES / max(width, 1)),
-        "parquet.enable.dictionary": False,
-        "compression": "zstd",
-    }
+    group_rows = math.ceil(ROW_GROUP_VALUES / max(width, 1))
+    return {"parquet.block.row.count.limit": group_rows, "compression": "zstd", **NO_DICTIONARY}
 
 
 def fingerprint(*settings) -> str:
