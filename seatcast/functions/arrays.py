@@ -6,6 +6,9 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Up to this many elements, generated code picks them faster than an interpreted loop.
+MAX_SPELT_OUT = 16
+
 
 def constant(values: Iterable, kind: str) -> Column:
     """A constant array with elements of the given type, made in one call however long it is."""
@@ -28,6 +31,8 @@ def pick(array: Column, positions: Sequence[int]) -> Column:
     """The elements at fixed 0-based positions, in that order."""
     if is_run(positions):
         return F.slice(array, positions[0] + 1, len(positions))
+    if 0 < len(positions) <= MAX_SPELT_OUT:
+        return F.array(*(array[position] for position in positions))
     return take(array, constant(positions, "int"))
 
 

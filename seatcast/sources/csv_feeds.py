@@ -5,12 +5,10 @@ column order from file to file, so here each line is bound to its own file's hea
 expressions only. Fields do not span lines, which lets a large file be split over many tasks.
 """
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from seatcast.functions.arrays import take
 from seatcast.functions.numeric import is_finite
 from seatcast.functions.windows import running
 from seatcast.runtime import materialise
@@ -34,21 +32,29 @@ def split_fields(line: Column) -> Column:
     """The fields of a line, with enclosing quotes removed and doubled quotes undone."""
 
     def unquoted(field: Column) -> Column:
-        inner = F.substring(field, F.lit(2), F.length(field) - 2)
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(
-            field
-        )
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
 
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD), 1)
     return F.when(line.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(line, ","))
 
 
-def typed(text: Column, kind: str) -> Column:
-    """The value that a field spells, or null if it does not spell one of this type exactly."""
-    if kind == "string":
-        return text
-    value = F.when(text.rlike(rf"\A{SPELLINGS[kind]}\z"), text.try_cast(kind))
-    return F.when(is_finite(value), value) if kind == "double" else value
+def _typed(text: Column, kind: str) -> Column:
+    return F.nullif(text, F.lit("")) if kind == "string" else text.try_cast(kind)
+
+
+def _all_fit(texts: dict[str, Column], columns: dict[str, str]) -> Column:
+    """Whether every typed field is empty, or is spelt exactly and gave a value within range.
+
+    No spelling allows a comma, so one pattern checks the fields joined by commas.
+    """
+    kinds = {name: kind for name, kind in columns.items() if kind != "string"}
+    pattern = ",".join(f"(?:{SPELLINGS[kind]})?" for kind in kinds.values())
+    fit = F.concat_ws(",", *(texts[name] for name in kinds)).rlike(rf"\A{pattern}\z")
+    for name, kind in kinds.items():
+        value = F.when(is_finite(F.col(name)), True) if kind == "double" else F.col(name)
+        fit &= value.isNotNull() | (texts[name] == "")
+    return fit
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -98,21 +104,19 @@ def check_lines(lines: DataFrame, headers: DataFrame, columns: dict[str, str]) -
     layouts = headers.select(
         "file_name", F.size(header).alias("width"), positions.alias("positions")
     ).where(F.forall("positions", lambda position: position.isNotNull()))
-    bound = (
+    fields = F.col("fields")
+    texts = {name: F.get("texts", index) for index, name in enumerate(columns)}
+    parsed = (
         lines.where(F.col("line_no") != 1)
         .join(layouts, "file_name", "left")
         .withColumn("fields", split_fields(F.col("line")))
+        .withColumn("texts", take(fields, F.col("positions")))
+        .withColumns({name: _typed(texts[name], kind) for name, kind in columns.items()})
     )
-    texts = {
-        name: F.nullif(F.get("fields", F.get("positions", index)), F.lit(""))
-        for index, name in enumerate(columns)
-    }
-    parsed = bound.withColumns({name: typed(texts[name], kind) for name, kind in columns.items()})
-    misspelt = reduce(or_, (texts[name].isNotNull() & F.col(name).isNull() for name in columns))
     reason = (
         F.when(F.col("width").isNull(), "bad_header")
-        .when(F.size("fields") != F.col("width"), "field_count")
-        .when(misspelt, "bad_value")
+        .when(F.size(fields) != F.col("width"), "field_count")
+        .when(~_all_fit(texts, columns), "bad_value")
     )
     return parsed.select(*lines.columns, *columns, reason.alias("reason"))
 
