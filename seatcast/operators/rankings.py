@@ -18,7 +18,7 @@ TIER_SIZES = (1000, 2000, 3000, 6000)
 NEVER_FEATURES = [*JOURNEY, "route", "year", LABEL]
 # Trees would use these to memorise dates.
 DATE_LIKE = ["day_of_year", "week"]
-# Features known to mislead the trees on later periods.
+# Features known to mislead the trees on later periods; the last two are stored-matrix columns.
 DENY_LIST = (
     "days_since_route_start",
     "quarter_week_interaction",
