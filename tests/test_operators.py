@@ -72,7 +72,9 @@ def test_training_sample_is_uniform_and_ignores_row_order(spark, model_dir):
     assert shares[0].sub(shares[1], fill_value=0).abs().max() < 0.03
 
 
-@pytest.mark.parametrize("anchor, task_rows", [("regions", 150), ("origin", 0)])
+@pytest.mark.parametrize(
+    "anchor, task_rows", [("regions", 150), ("origin", 0), ("route", 150), ("travel_date", 9)]
+)
 def test_oversize_groups_get_the_same_profiles(spark, awkward_dir, anchor, task_rows):
     data = Dataset(spark, awkward_dir)
     measures = [SEATS, "seatcount_diff", "seatcount_growth_rate", "momentum_score"]
