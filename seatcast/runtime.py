@@ -35,6 +35,13 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{shared_folder(spark).rstrip('/')}/seatcast-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder in the shared folder that is removed when the application ends."""
+    folder = scratch_path(spark)
+    files.claim_scratch(spark, folder)
+    return folder
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder, for as long as the application runs, and read them back.
 
@@ -42,9 +49,7 @@ def materialise(rows: DataFrame) -> DataFrame:
     that size is small, and otherwise shuffles it in a form whose hot keys can be split.
     """
     spark = rows.sparkSession
-    folder = scratch_path(spark)
-    files.claim_scratch(spark, folder)
-    path = f"{folder}/rows"
+    path = f"{scratch_folder(spark)}/rows"
     rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -37,6 +37,13 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file another name, which must be free."""
+    system, location = _locate(spark, path)
+    if exists(spark, new_path) or not system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"Cannot rename {path} to {new_path}")
+
+
 def claim_scratch(spark: SparkSession, path: str) -> None:
     """Make a new folder that is removed when this application ends. It must not exist yet."""
     system, location = _locate(spark, path)
