@@ -119,15 +119,16 @@ class _Windows:
         self.index = HammingIndex(hasher.fingerprints(begin, begin + self.size), radius)
 
     def candidates(self, words: Words, hasher: SimHasher) -> Iterator[np.ndarray]:
-        """Batches of rows (text, item, the word at which the item would begin)."""
+        """Batches of rows (text, item, the word at which the item would begin, to one step)."""
         last = np.maximum(words.counts - self.size, 0)
         text, turn = expand(np.where(words.counts > 0, -(-last // self.step) + 1, 0))
         begin = words.offsets[text] + np.minimum(turn * self.step, last[text])
         end = np.minimum(begin + self.size, words.offsets[text + 1])
         for window, stored in self.index.search(hasher.fingerprints(begin, end)):
             if len(window):
-                found = text[window], self.item[stored], begin[window] - self.place[stored]
-                yield np.unique(np.stack(found, axis=1), axis=0)
+                start = begin[window] - self.place[stored]
+                start -= (start - words.offsets[text[window]]) % self.step
+                yield np.unique(np.stack([text[window], self.item[stored], start], axis=1), axis=0)
 
 
 class _ItemIndex:
@@ -160,7 +161,7 @@ class _ItemIndex:
         text, item, start = candidates.T
         margin = self.lengths[item] // 8 + 1
         begin = np.maximum(start - margin, words.offsets[text])
-        end = np.minimum(start + self.lengths[item] + margin, words.offsets[text + 1])
+        end = np.minimum(start + self.lengths[item] + 2 * margin, words.offsets[text + 1])
         candidate, place = expand(np.maximum(end - begin - self.search.shingle_words + 1, 0))
         keys = self._keys(words, begin[candidate] + place, item[candidate])
         entry = np.searchsorted(self.shingles, keys) % len(self.shingles)

@@ -2,7 +2,8 @@
 
 Pages close to each other in a site's URL tree come from one template. Each page is paired with the
 two of its host whose paths are nearest, their lines are aligned by longest common subsequence, and
-the lines that line up in both pairs are deleted. Only hashes of lines are sorted and compared.
+the lines that line up in both pairs are deleted. Only hashes of lines are sorted and compared. A
+host may mix several templates, so pages that end in the same recurring line pair among themselves.
 
 Differencing cannot see adverts or comments that change from page to page, and has nothing to go by
 on a host with one page. Whatever the markup itself sets apart from the article is therefore
@@ -15,7 +16,7 @@ from os.path import commonprefix
 from zlib import crc32
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatcast.llm.frames import attach, running_total, stage, utf8, with_fields
@@ -53,8 +54,9 @@ def extract_main_text(
         F.arrow_udf(_outlines, "lines array<int>, is_text array<boolean>")(markup).alias("outline"),
     )
     outlines = stage(outlines.where("host != ''").dropDuplicates(list(keys)))
-    ordered = running_total(outlines, "host", ["path", "version", "address"], F.lit(1))
-    shared = F.arrow_udf(_shared_lines, "array<int>")("path", "outline", "nearby")
+    order = ["ending", "path", "version", "address"]
+    ordered = running_total(_with_recurring_ending(outlines), "host", order, F.lit(1))
+    shared = F.arrow_udf(_shared_lines, "array<int>")(_place(), "outline", "nearby")
     templates = _with_nearby(ordered, block_pages).select(*keys, shared.alias("shared_lines"))
 
     marked = attach(pages, stage(templates), **keys)
@@ -63,14 +65,28 @@ def extract_main_text(
     return with_fields(marked, extract(markup, "shared_lines"))
 
 
+def _with_recurring_ending(pages: DataFrame) -> DataFrame:
+    """Add ``ending``: the page's last line, if a different page of its host ends the same way."""
+    lines = F.col("outline.lines")
+    pages = pages.withColumn("last", F.try_element_at(lines, F.lit(-1)))
+    recurs = F.min(F.xxhash64(lines)) != F.max(F.xxhash64(lines))
+    endings = pages.groupBy("host", "last").agg(F.when(recurs, F.col("last")).alias("ending"))
+    return pages.join(stage(endings.dropna()), ["host", "last"], "left").drop("last")
+
+
+def _place() -> Column:
+    """A text that has the longer prefix in common with another page's, the nearer that page is."""
+    return F.concat_ws(" ", "ending", "path").alias("place")
+
+
 def _with_nearby(pages: DataFrame, block_pages: int) -> DataFrame:
     """Add the pages on either side in path order. A block also gets those just beyond its ends."""
 
-    def block(shift: int):
+    def block(shift: int) -> Column:
         return F.floor((F.col("through") + shift) / block_pages)
 
     in_block = Window.partitionBy("host", "block").orderBy("through")
-    other = F.struct("path", "outline.lines")
+    other = F.struct(_place(), "outline.lines")
     steps = [sign * distance for distance in range(1, PARTNERS + 1) for sign in (1, -1)]
     nearby = F.array_compact(F.array(*(F.lag(other, step).over(in_block) for step in steps)))
     copied = pages.withColumn("block", F.explode(F.sequence(block(-PARTNERS), block(PARTNERS))))
@@ -91,16 +107,15 @@ def _outlines(markups: pa.Array) -> pa.Array:
     return pa.array(outlines, pa.struct(fields))
 
 
-def _shared_lines(paths: pa.Array, outlines: pa.Array, nearby: pa.Array) -> pa.Array:
-    rows = zip(paths, outlines, nearby)
-    shared = [_template(path.as_py(), outline.as_py(), near.as_py()) for path, outline, near in rows]
+def _shared_lines(places: pa.Array, outlines: pa.Array, nearby: pa.Array) -> pa.Array:
+    shared = [_template(*(part.as_py() for part in page)) for page in zip(places, outlines, nearby)]
     return pa.array(shared, pa.list_(pa.int32()))
 
 
-def _template(path: str, outline: dict, nearby: list[dict]) -> list[int]:
+def _template(place: str, outline: dict, nearby: list[dict]) -> list[int]:
     """The lines that a page shares with each of its nearest partners."""
     text = {number for number, is_text in enumerate(outline["is_text"]) if is_text}
-    nearest = sorted(nearby, key=lambda other: -len(commonprefix([path, other["path"]])))
+    nearest = sorted(nearby, key=lambda other: -len(commonprefix([place, other["place"]])))
     aligned = []
     for other in nearest:
         shared = set(common_subsequence(outline["lines"], other["lines"]))

@@ -113,7 +113,7 @@ def identify_language(
         names = np.full(len(texts), UNDETERMINED, object)
         score, ambiguous = np.zeros(len(texts)), np.ones(len(texts), bool)
         if known.any():
-            losses = model.losses(model.margins(texts.filter(known)))
+            losses = model.losses(model.margins(texts.filter(known)).round(9))
             best, second = np.sort(np.c_[losses, np.full(len(losses), np.inf)])[:, :2].T
             names[known] = np.array(model.languages, object)[losses.argmin(axis=1)]
             score[known] = 1 / ((best[:, None] / losses) ** 4).sum(axis=1)
