@@ -42,7 +42,7 @@ def _parser(available: dict[str, Callable]) -> argparse.ArgumentParser:
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         options = [p for p in list(inspect.signature(job).parameters)[2:] if p != "out_dir"]
-        command.add_argument("data_dir", help="folder of input tables")
+        command.add_argument("data_dir", nargs="+", help="folders of input tables; the first wins")
         command.add_argument("out_dir", help="folder for everything that the job stores")
         command.add_argument(
             "--set",

@@ -11,9 +11,10 @@ from pyspark.sql.types import NumericType
 from seatcast.columns import JOURNEY, LABEL, ROUTE
 from seatcast.functions.arrays import constant, pick
 from seatcast.functions.keys import route_name
-from seatcast.functions.numeric import correlation, is_finite, made_finite, varies
+from seatcast.functions.numeric import correlation, is_finite, varies
 from seatcast.operators.journeys import with_split
 from seatcast.operators.rankings import NEVER_FEATURES
+from seatcast.sources.dataset import Dataset
 from seatcast.sources.tables import Table, array_format
 
 # Added to a standard deviation so that a constant feature does not divide by zero.
@@ -33,7 +34,6 @@ class Matrix:
 
     rows: DataFrame
     names: list[str]
-    all_finite: bool = False
 
     @classmethod
     def from_columns(cls, table: DataFrame, names: Sequence[str] | None = None) -> "Matrix":
@@ -47,25 +47,30 @@ class Matrix:
         """A matrix stored by ``save``."""
         return cls(table.read(), table.note()["features"])
 
+    @classmethod
+    def of(cls, data: Dataset) -> "Matrix":
+        """The data's matrix: one that selection stored, or a table with a column per feature."""
+        source = data.locate("stored_matrix")
+        return cls.load(source) if isinstance(source, Table) else cls.from_columns(data.matrix)
+
     def save(self, table: Table) -> "Matrix":
         """Store the matrix with its names and return it as read back."""
         rows = self.rows.withColumn("route", route_name()).select(*STORED_COLUMNS, "feature_values")
         stored = table.replace(rows, {"features": self.names}, array_format(len(self.names)))
         return Matrix(stored, self.names)
 
-    def finite_values(self, names: Sequence[str]) -> Column:
-        """The array of the named features in that order, with finite stand-ins where needed."""
+    def positions(self, names: Sequence[str]) -> list[int]:
+        """Where the named features lie in ``feature_values``; an unknown one is an error."""
         place = {name: index for index, name in enumerate(self.names)}
         absent = [name for name in names if name not in place]
         if absent:
             raise ValueError(f"The matrix lacks the features {absent}")
-        values = pick(F.col("feature_values"), [place[name] for name in names])
-        return values if self.all_finite else F.transform(values, made_finite)
+        return [place[name] for name in names]
 
-    def finite(self, names: Sequence[str]) -> "Matrix":
-        """The matrix of those ``finite_values``, for models that would each work them out."""
-        rows = self.rows.withColumn("feature_values", self.finite_values(names))
-        return Matrix(rows, list(names), all_finite=True)
+    def only(self, names: Sequence[str]) -> "Matrix":
+        """The matrix of the named features, in that order."""
+        values = pick(F.col("feature_values"), self.positions(names))
+        return Matrix(self.rows.withColumn("feature_values", values), list(names))
 
     def where(self, condition: Column) -> "Matrix":
         """The rows that meet a condition."""
@@ -83,12 +88,6 @@ class Matrix:
         """One row per row and feature, with the feature's ``position`` and ``value``."""
         return self.rows.select("*", F.posexplode("feature_values").alias("position", "value"))
 
-    def varying(self) -> list[str]:
-        """The features that take at least two different finite values."""
-        finite = self.cells().where(is_finite(F.col("value")))
-        verdicts = dict(finite.groupBy("position").agg(varies(F.col("value"))).collect())
-        return [name for position, name in enumerate(self.names) if verdicts.get(position)]
-
     def _feature(self) -> Column:
         return F.get(constant(self.names, "string"), "position").alias("feature")
 

@@ -14,6 +14,7 @@ from seatcast.columns import COUNTS, HORIZON, JOURNEY, REGIONS, ROUTE, SEARCHES,
 from seatcast.functions.numeric import relative_change
 from seatcast.functions.windows import average_rank, last_known, running
 from seatcast.operators.ordering import with_average_ranks
+from seatcast.runtime import materialise
 
 
 def snapshots(
@@ -198,7 +199,7 @@ def with_measures(rows: DataFrame, measures: Sequence[str] = tuple(MEASURES)) ->
         return to.withColumns({name: make() for name, make in wanted(family).items()})
 
     if wanted(LEAD_DAY_RANKS):
-        rows = with_average_ranks(rows, ["dbd"], wanted(LEAD_DAY_RANKS))
+        rows = with_average_ranks(materialise(rows), ["dbd"], wanted(LEAD_DAY_RANKS))
     if wanted(ROUTE_RANKS | SAME_DAY | _ALONG_ROUTE):
         rows = rows.repartition(*ROUTE)
     rows = add(rows, ROUTE_RANKS | JOURNEY_RANKS | SAME_DAY)

@@ -1,4 +1,4 @@
-"""Exact positions, ranks and quantiles in groups too large for one task to sort.
+"""Exact positions and ranks in groups too large for one task to sort.
 
 A group is cut into buckets by an order-preserving function of the value. Bucket sizes say where
 each bucket starts, so the buckets can be sorted independently. Equal values are counted before
@@ -33,15 +33,9 @@ def tally(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def with_positions(
-    counted: DataFrame,
-    keys: list[str],
-    bucket: Callable[[Column], Column] = magnitude_bucket,
-    needed: Callable[[Column, Column], Column] | None = None,
+    counted: DataFrame, keys: list[str], bucket: Callable[[Column], Column] = magnitude_bucket
 ) -> DataFrame:
-    """Add to a tally ``below``, the copies of smaller values in the group, and its ``total``.
-
-    ``needed(start, end)`` limits the work to buckets whose range of positions is of interest.
-    """
+    """Add to a tally ``below``, the copies of smaller values in the group, and its ``total``."""
     bucketed = counted.withColumn("bucket", bucket(F.col("value")))
     group = Window.partitionBy(*keys)
     starts = (
@@ -54,8 +48,6 @@ def with_positions(
             }
         )
     )
-    if needed:
-        starts = starts.where(needed(F.col("start"), F.col("start") + F.col("size")))
     in_bucket = Window.partitionBy(*keys, "bucket").orderBy("value")
     below = F.col("start") + running(F.sum("copies"), in_bucket) - F.col("copies")
     placed = bucketed.join(starts, [*keys, "bucket"])
@@ -80,20 +72,3 @@ def with_average_ranks(rows: DataFrame, keys: list[str], ranks: Mapping[str, str
         )
         rows = rows.join(lookup, [*keys, column], "left")
     return rows
-
-
-def order_statistics(
-    rows: DataFrame, keys: list[str], indexes: Mapping[str, Callable[[Column], Column]]
-) -> DataFrame:
-    """Per group, the sorted non-null ``value`` at each index, given as a function of the count."""
-    wanted = {name: index(F.col("total")) for name, index in indexes.items()}
-
-    def holds_any(start: Column, end: Column) -> Column:
-        return F.greatest(F.lit(False), *((start <= at) & (at < end) for at in wanted.values()))
-
-    placed = with_positions(tally(rows, keys), keys, needed=holds_any)
-    picks = [
-        F.max(F.when(F.col("below") <= at, F.col("value"))).alias(name)
-        for name, at in wanted.items()
-    ]
-    return placed.groupBy(*keys).agg(*picks)

@@ -89,8 +89,3 @@ def tier_names(tiers: DataFrame, sizes: Sequence[int]) -> dict[int, list[str]]:
     """Each tier's feature names, best first."""
     members = sorted(tiers.select("position", "tier", "feature").collect())
     return {size: [row.feature for row in members if row.tier == size] for size in sizes}
-
-
-def scaled_sizes(width: int) -> list[int]:
-    """The standard tiers in proportion, for a matrix that keeps ``width`` features."""
-    return [max(place, size * width // KEEP) for place, size in enumerate(TIER_SIZES, start=1)]

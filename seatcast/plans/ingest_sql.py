@@ -55,3 +55,10 @@ REJECTED_LINES = f"""
 WITH {_VERDICTS}
 SELECT line_id, file_name, line_no, reason FROM verdicts WHERE reason IS NOT NULL
 """
+
+LEDGER_WITH_EXPORTS = f"""
+SELECT * EXCLUDE (line_id, route)
+FROM (FROM booking_ledger UNION ALL BY NAME FROM ({TYPED_LEDGER}))
+WHERE COLUMNS(['doj', 'doi', 'srcid', 'destid', 'dbd']) IS NOT NULL
+QUALIFY row_number() OVER (
+    PARTITION BY srcid, destid, doj, doi ORDER BY line_id DESC NULLS FIRST) = 1"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatcast.columns import LABEL, ROUTE
-from seatcast.features.matrix import STORED_COLUMNS, Matrix, feature_columns
+from seatcast.features.matrix import STORED_COLUMNS, Matrix
 from seatcast.features.selection import store_ranking
 from seatcast.functions.arrays import constant
 from seatcast.functions.numeric import is_finite, made_finite
@@ -38,10 +38,11 @@ def matrix_project_store(
 ) -> DataFrame:
     """Store the matrix with only those features that are among the ranking's first ``keep``."""
     data = Dataset(spark, data_dir)
-    available = set(feature_columns(data.matrix))
+    matrix = Matrix.of(data)
+    available = set(matrix.names)
     names = [name for name in rankings.best_names(data.ranking, keep) if name in available]
     table = Outputs(spark, out_dir).table("selected_matrix")
-    stored = Matrix.from_columns(data.matrix, names).save(table)
+    stored = matrix.only(names).save(table)
     listed = constant(stored.names, "string").alias("feature_names")
     return stored.rows.select(*STORED_COLUMNS, listed, "feature_values")
 
@@ -49,19 +50,19 @@ def matrix_project_store(
 def matrix_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each matrix row into a finite feature vector, a label and a time split."""
     values = F.col("feature_values")
-    matrix = Matrix.from_columns(Dataset(spark, data_dir).matrix).with_split()
+    matrix = Matrix.of(Dataset(spark, data_dir)).with_split()
     return matrix.rows.select(
         "row_id",
         "split",
         F.col(LABEL).alias("label"),
-        matrix.finite_values(matrix.names).alias("features"),
+        F.transform(values, made_finite).alias("features"),
         (F.size(values) - F.size(F.filter(values, is_finite))).alias("replaced"),
     )
 
 
 def matrix_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardise every matrix value, and give the finite input that distance models use."""
-    scores = Matrix.from_columns(Dataset(spark, data_dir).matrix).z_scores()
+    scores = Matrix.of(Dataset(spark, data_dir)).z_scores()
     return scores.withColumn("model_input", made_finite(F.col("z")))
 
 
@@ -74,4 +75,4 @@ def recover_route_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_shift_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find deny-list candidates: features that behave differently in training and validation."""
-    return Matrix.from_columns(Dataset(spark, data_dir).matrix).with_split().drift()
+    return Matrix.of(Dataset(spark, data_dir)).with_split().drift()

@@ -42,7 +42,7 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def materialise(rows: DataFrame) -> DataFrame:
+def materialise(rows: DataFrame, options: dict | None = None) -> DataFrame:
     """Write rows to the shared folder, for as long as the application runs, and read them back.
 
     The copy survives lost executors and has a known size. Spark broadcasts it in a join when
@@ -50,14 +50,15 @@ def materialise(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.option("parquet.enable.dictionary", False).parquet(path)
+    rows.write.option("parquet.enable.dictionary", False).options(**options or {}).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Cut lineage in the shared folder while keeping the rows' partitions and order."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows to all cores by their keys, ahead of work that costs far more than their size."""
+    spark = rows.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
 
 
 def stacked(tables: Iterable[DataFrame]) -> DataFrame:

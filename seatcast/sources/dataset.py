@@ -1,23 +1,45 @@
-"""The folder of input tables."""
+"""The folders of input tables."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatcast.columns import JOURNEY
+from seatcast.columns import JOURNEY, SNAPSHOT
 from seatcast.operators.journeys import labels, listed
 from seatcast.runtime import stacked
 from seatcast.sources import csv_feeds, files, schemas
 from seatcast.sources.csv_files import read_csv
+from seatcast.sources.tables import CsvTable, Outputs, Table
+
+Folders = str | Sequence[str]
 
 
 def _input(name: str) -> cached_property:
     return cached_property(lambda dataset: dataset.table(name))
 
 
+def _stored_forms(out: Outputs, name: str) -> list[Table | CsvTable]:
+    """The outputs of other jobs that can serve as an input table, the preferred one first."""
+    others = {
+        "booking_ledger": [out.keyed_table("ledger", SNAPSHOT)],
+        "stored_matrix": [out.table("selected_matrix")],
+        "feature_ranking": [out.csv("feature_ranking")],
+    }
+    return [*others.get(name, []), out.table(name)]
+
+
 class Dataset:
-    """Input tables kept as ``<name>.parquet`` or ``<name>.csv``, each a file or a folder."""
+    """Input tables kept as ``<name>.parquet`` or ``<name>.csv``, or stored by an earlier job.
+
+    With several folders, each table comes from the first that has it. Putting a job's output folder
+    in front of the raw data thus hands its loaded or corrected ledger, its selected matrix and
+    ranking, or its models on to the next job.
+
+    CSV files are read in parallel splits, so a line break inside a field is an error. ``multi_line``
+    allows it, at the price of one task per file.
+    """
 
     ledger = _input("booking_ledger")
     updates = _input("ledger_updates")
@@ -30,10 +52,13 @@ class Dataset:
     predictions = _input("member_predictions")
     forecast_a = _input("forecast_a")
     forecast_b = _input("forecast_b")
+    models = _input("stored_models")
+    trees = _input("stored_trees")
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = str(folder).rstrip("/")
+    def __init__(self, spark: SparkSession, folders: Folders, multi_line: bool = False):
+        self.spark, self.multi_line = spark, multi_line
+        several = folders if isinstance(folders, list | tuple) else [folders]
+        self.folders = [str(folder).rstrip("/") for folder in several]
 
     @property
     def journeys(self) -> DataFrame:
@@ -45,44 +70,71 @@ class Dataset:
         """Each journey with a known final seat count once."""
         return labels(self.labelled)
 
-    def locate(self, name: str) -> str:
-        """The path of a table, or an error if the folder lacks it."""
-        for path in (f"{self.folder}/{name}.parquet", f"{self.folder}/{name}.csv"):
-            if files.exists(self.spark, path):
-                return path
-        raise FileNotFoundError(f"Missing input table {name} in {self.folder}")
+    def preferring(self, out: Outputs) -> "Dataset":
+        """These tables, except for those that are stored in an output folder."""
+        return Dataset(self.spark, [out.folder, *self.folders], self.multi_line)
+
+    def find(self, name: str) -> str | Table | CsvTable | None:
+        """The path of a table or the stored output that stands for it, if there is either."""
+        for folder in self.folders:
+            for path in (f"{folder}/{name}.parquet", f"{folder}/{name}.csv"):
+                if files.exists(self.spark, path):
+                    return path
+            for stored in _stored_forms(Outputs(self.spark, folder), name):
+                if stored.exists():
+                    return stored
+        return None
+
+    def locate(self, name: str) -> str | Table | CsvTable:
+        """Like ``find``, but a missing table is an error."""
+        if (source := self.find(name)) is None:
+            raise FileNotFoundError(f"Missing input table {name} in {', '.join(self.folders)}")
+        return source
 
     def require(self, *names: str) -> None:
         """Stop now if any of the tables, or a declared column of one, is missing."""
         for name in names:
-            path = self.locate(name)
-            found = self.table(name) if path.endswith(".csv") else self.spark.read.parquet(path)
-            schemas.require_columns(path, found.columns, schemas.TABLES[name])
+            self.table(name)
 
     def table(self, name: str) -> DataFrame:
-        """A whole table, with its declared columns."""
-        path, columns = self.locate(name), schemas.TABLES.get(name)
+        """A whole table with its declared columns. A missing column is an error."""
+        source, columns = self.locate(name), schemas.TABLES.get(name)
+        if isinstance(source, CsvTable):
+            return source.read(columns, self.multi_line)
+        if isinstance(source, Table):
+            return source.read().select(*columns or "*")
+        if source.endswith(".csv"):
+            return read_csv(self.spark, source, columns, self.multi_line)
+        rows = self.spark.read.parquet(source)
         if columns is None:
-            return self.spark.read.parquet(path)
-        if path.endswith(".csv"):
-            # The feeds can be huge files, which only stay splittable at one row per line.
-            is_feed = columns in schemas.FEEDS.values()
-            return read_csv(self.spark, path, columns, multi_line=not is_feed)
-        return self.spark.read.schema(schemas.ddl(columns)).parquet(path)
+            return rows
+        schemas.require_columns(source, rows.columns, columns)
+        return self.spark.read.schema(schemas.ddl(columns)).parquet(source)
+
+    def version(self, *names: str) -> int:
+        """A number that changes with the name, size or time of any file of these tables."""
+        paths = [getattr(source, "path", source) for source in map(self.locate, names)]
+        found = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        return found.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
     def stream(self, name: str, bytes_per_batch: int = 64 << 30) -> DataFrame:
         """A Parquet table as a stream of its files, those there now and those that arrive."""
-        path = files.require(self.spark, f"{self.folder}/{name}.parquet")
+        path = self.locate(name)
+        if not (isinstance(path, str) and path.endswith(".parquet")):
+            raise ValueError(f"Only Parquet files named {name}.parquet can be streamed")
+        is_empty = not files.names_in(self.spark, path)
+        schema = schemas.ddl(schemas.TABLES[name]) if is_empty else self.table(name).schema
         if files.is_file(self.spark, path):
             # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
-            path = f"{self.folder}/{{{name}.parquet}}"
-        reader = self.spark.readStream.schema(self.table(name).schema)
+            path = f"{path.rpartition('/')[0]}/{{{name}.parquet}}"
+        reader = self.spark.readStream.schema(schema)
         return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(path)
 
     def export_lines(self, feeds: list[str]) -> DataFrame:
         """Unparsed CSV lines: the files in ``exports/<feed>``, or else the ``csv_lines`` table."""
-        exports = f"{self.folder}/exports"
-        if not files.exists(self.spark, exports):
+        places = [f"{folder}/exports" for folder in self.folders]
+        exports = next((place for place in places if files.exists(self.spark, place)), None)
+        if exports is None:
             return self.table("csv_lines").where(F.col("feed").isin(feeds))
         per_feed = [
             csv_feeds.read_lines(self.spark, f"{exports}/{feed}").withColumn("feed", F.lit(feed))

@@ -17,6 +17,21 @@ _JOURNEY = {"doj": "date", "srcid": "bigint", "destid": "bigint"}
 LABELLED = {**_JOURNEY, "final_seatcount": "double"}
 SCORING = {"route_key": "string", **_JOURNEY}
 FORECAST = {"route_key": "string", "final_seatcount": "bigint"}
+STORED_MODELS = {
+    "model": "string",
+    "base": "double",
+    "clean_inputs": "boolean",
+    "features": "array<string>",
+}
+STORED_TREES = {
+    "model": "string",
+    "tree": "bigint",
+    "node": "bigint",
+    "slot": "int",
+    "threshold": "double",
+    "missing_left": "boolean",
+    "value": "double",
+}
 
 # The stored matrix is absent here because its feature columns differ from run to run.
 TABLES = {
@@ -50,6 +65,8 @@ TABLES = {
     },
     "forecast_a": FORECAST,
     "forecast_b": FORECAST,
+    "stored_models": STORED_MODELS,
+    "stored_trees": STORED_TREES,
 }
 FEEDS = {"ledger": LEDGER, "labelled": LABELLED, "scoring": SCORING}
 

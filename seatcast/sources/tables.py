@@ -10,12 +10,13 @@ import json
 import logging
 import math
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from seatcast.runtime import scratch_path
 from seatcast.sources import files
@@ -102,37 +103,73 @@ class Table(Versions):
 class KeyedTable(Table):
     """A table with one row per key, where changing a few rows writes only those rows.
 
-    After ``max_patches`` such writes the table is written whole again. With ``ordered_by``, a read
-    that filters on that column can skip most of each file.
+    If the key holds the travel date, rows are kept by month and sorted by date, so a read that
+    filters on it skips most of them. After ``max_patches`` small writes, the months that they touch
+    are written anew and all other months stay where they are.
     """
 
     key: list[str]
-    ordered_by: str | None = None
     max_patches: int = 32
 
-    def replace(self, rows: DataFrame, note=None, options: dict | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame) -> DataFrame:
         """Store rows as a new full version."""
-        ordered = rows.sortWithinPartitions(self.ordered_by) if self.ordered_by else rows
-        return super().replace(ordered, note, options)
+        self._write_months(rows, unchanged={})
+        return self.read()
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert rows, or replace those with the same key. Repeating the call changes nothing."""
         if not self.exists():
-            self.replace(rows)
+            self._write_months(rows, unchanged={})
             return
         folder = self.upcoming()
         patch = rows.withColumn("_version", F.lit(folder.rpartition("/")[2]))
         patch.write.options(**MARK_FINISHED).parquet(f"{folder}-patch")
         if len(self._layers()[1]) >= self.max_patches:
-            self.replace(self.read())
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold all patches into the months that they touch."""
+        base, patches = self._layers()
+        if patches:
+            touched = self.spark.read.parquet(*patches).select(self._month()).distinct().collect()
+            months = self._months(base)
+            outdated = [months.pop(month) for (month,) in touched if month in months]
+            self._write_months(self._patched(base, outdated, patches), unchanged=months)
 
     def read(self) -> DataFrame:
         """The last full version with all later patches applied."""
         base, patches = self._layers()
-        rows = self.spark.read.parquet(base)
+        return self._patched(base, self._months(base).values(), patches)
+
+    def unused(self) -> list[str]:
+        """The folders of the finished versions that no read needs any more, for their owner to expire."""
+        base, patches = self._layers()
+        holders = {f"{self.path}/{part.partition('/')[0]}" for part in self._months(base).values()}
+        return sorted(set(self.finished()) - {base, *patches, *holders})
+
+    def _month(self) -> Column:
+        return F.date_format("doj", "yyyy-MM") if "doj" in self.key else F.lit("all")
+
+    def _write_months(self, rows: DataFrame, unchanged: dict[str, str]) -> None:
+        folder = self.upcoming()
+        note = {"schema": rows.schema.jsonValue(), "unchanged": unchanged}
+        files.write_json(self.spark, f"{folder}.json", note)
+        order = ["_month", *({"doj"} & set(self.key))]
+        by_month = rows.withColumn("_month", self._month()).sortWithinPartitions(order)
+        by_month.write.options(**MARK_FINISHED).partitionBy("_month").parquet(folder)
+
+    def _months(self, base: str) -> dict[str, str]:
+        """Where each month of a full version lies, relative to the table."""
+        version, entries = base.rpartition("/")[2], files.names_in(self.spark, base)
+        own = {name.partition("=")[2]: f"{version}/{name}" for name in entries if "=" in name}
+        return files.read_json(self.spark, f"{base}.json")["unchanged"] | own
+
+    def _patched(self, base: str, parts: Iterable[str], patches: list[str]) -> DataFrame:
+        schema = StructType.fromJson(files.read_json(self.spark, f"{base}.json")["schema"])
+        rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/{part}" for part in parts))
         if not patches:
             return rows
-        changed = self.spark.read.parquet(*patches)
+        changed = self.spark.read.schema(schema.add("_version", "string")).parquet(*patches)
         untouched = rows.join(changed, self.key, "left_anti")
         if len(patches) > 1:
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
@@ -158,9 +195,9 @@ class CsvTable(Versions):
         rows.write.options(**MARK_FINISHED, **CSV_DIALECT).csv(folder)
         return folder
 
-    def read(self, columns: dict[str, str]) -> DataFrame:
-        """The given columns of the current rows."""
-        return read_csv(self.spark, self.current(), columns, multi_line=True)
+    def read(self, columns: dict[str, str], multi_line: bool = False) -> DataFrame:
+        """The given columns of the current rows; see ``read_csv`` for ``multi_line``."""
+        return read_csv(self.spark, self.current(), columns, multi_line)
 
 
 class Outputs:

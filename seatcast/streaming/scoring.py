@@ -1,5 +1,7 @@
 """Streams that apply a stored model and watch the error of stored predictions."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,26 +9,23 @@ from seatcast.columns import JOURNEY, LABEL
 from seatcast.features.matrix import Matrix
 from seatcast.functions.dates import week_start
 from seatcast.functions.numeric import whole_seats
-from seatcast.models import boosting
-from seatcast.models.boosting import BoostedModel, Settings
+from seatcast.models import grid, trees
+from seatcast.models.boosting import PRESETS, Settings
 from seatcast.operators import ensembles
-from seatcast.operators.journeys import Periods
+from seatcast.operators.journeys import Periods, labels
 from seatcast.sources.dataset import Dataset
-from seatcast.sources.tables import Document, Outputs
+from seatcast.sources.tables import Outputs
 from seatcast.streaming import sinks
-from seatcast.streaming.repeats import first_sightings
 
-# A small model that is quick to fit when the stream first starts.
-STARTER_MODEL = Settings(rate=0.3, depth=5, rounds=10, bins=64, min_leaf_rows=5)
+MODEL_NAME = "stream"
 
 
-def _store_starter_model(matrix: Matrix, settings: Settings, document: Document) -> None:
+def _store_first_model(matrix: Matrix, settings: Settings, out: Outputs) -> None:
     """Fit on the labels before the holdout, and note the date from which rows are scored."""
-    first_day = Periods.of(matrix.rows).start(1)
-    earlier = matrix.where(F.col(LABEL).isNotNull() & (F.col("doj") < first_day))
-    count, baseline, scores_from = earlier.rows.agg(F.count("*"), F.avg(LABEL), first_day).first()
-    model = boosting.fit(boosting.training_set(earlier, count), settings)
-    model.save(document, baseline=baseline, scores_from=scores_from)
+    periods = Periods.of(matrix.rows)
+    earlier = matrix.where(F.col(LABEL).isNotNull() & (F.col("doj") < periods.start(1)))
+    models = {MODEL_NAME: grid.fit_one(earlier, settings)}
+    trees.store(out, models, {"scores_from": periods.latest - timedelta(periods.days)})
 
 
 def stream_score_journeys(
@@ -34,20 +33,22 @@ def stream_score_journeys(
     data_dir: str,
     out_dir: str | None = None,
     every: str | None = None,
-    settings: Settings = STARTER_MODEL,
+    settings: Settings = PRESETS["c"],
 ) -> DataFrame:
     """Forecast matrix rows as they arrive, with a model that is fitted and stored on first use."""
     data, out = Dataset(spark, data_dir), Outputs(spark, out_dir)
-    document = out.document("stream_model")
-    if not document.exists():
-        _store_starter_model(Matrix.from_columns(data.matrix), settings, document)
-    model, details = BoostedModel.load(document), document.read()
-    due = data.stream("stored_matrix").where(F.col("doj") >= details["scores_from"])
-    forecasts = model.predict(Matrix.from_columns(due, model.features)).select(
+    kept = Outputs(spark, out.path("stream_model"))
+    listed = kept.table("stored_models")
+    if not listed.exists():
+        _store_first_model(Matrix.of(data), settings, kept)
+    model = trees.load_all(kept)[MODEL_NAME]
+    arriving = data.stream("stored_matrix").where(F.col("doj") >= listed.note()["scores_from"])
+    due = Matrix.from_columns(arriving, model.features)
+    forecasts = due.rows.withColumn("prediction", model.prediction(due)).select(
         "row_id",
         F.col(LABEL).alias("label"),
         whole_seats(F.col("prediction")).alias("forecast"),
-        F.lit(details["baseline"]).alias("baseline"),
+        F.lit(model.base).alias("baseline"),
     )
     return sinks.append(forecasts, out, "stream_forecasts", every)
 
@@ -59,15 +60,32 @@ def stream_error_monitor(
     every: str | None = None,
     target: float = ensembles.TARGET_RMSE,
 ) -> DataFrame:
-    """Keep each model's weekly bias and RMSE as final seat counts come in; alert above target."""
-    data = Dataset(spark, data_dir)
-    labels = first_sightings(data.stream("labelled_journeys").dropna(subset=[LABEL]), JOURNEY)
+    """Keep each model's weekly bias and RMSE as final seat counts come in; alert above target.
+
+    The labels are kept in a table. A batch scores only the weeks that it spans again, and reads
+    only those weeks' labels and predictions.
+    """
+    data, out = Dataset(spark, data_dir), Outputs(spark, out_dir)
     key = ["experiment", "phase", "week_start"]
-    weeks = (
-        labels.join(ensembles.usable(data.predictions), JOURNEY)
-        .withColumn("week_start", week_start(F.col("doj")))
-        .groupBy(*key)
-        .agg(*ensembles.error_summary(F.col("prediction") - F.col(LABEL)))
-        .withColumn("alert", F.col("rmse") > target)
-    )
-    return sinks.upsert(weeks, Outputs(spark, out_dir), "weekly_errors", key, every)
+    known, errors = out.keyed_table("known_labels", JOURNEY), out.keyed_table("weekly_errors", key)
+
+    def by_week(labelled: DataFrame, predictions: DataFrame) -> DataFrame:
+        return (
+            labelled.join(ensembles.usable(predictions), JOURNEY)
+            .withColumn("week_start", week_start(F.col("doj")))
+            .groupBy(*key)
+            .agg(*ensembles.error_summary(F.col("prediction") - F.col(LABEL)))
+            .withColumn("alert", F.col("rmse") > target)
+        )
+
+    def take_in(batch: DataFrame) -> None:
+        known.upsert(labels(batch))
+        weeks = batch.agg(week_start(F.min("doj")), F.date_add(week_start(F.max("doj")), 6))
+        spanned = F.col("doj").between(*weeks.first())
+        errors.upsert(by_week(known.read().where(spanned), data.predictions.where(spanned)))
+
+    arriving = data.stream("labelled_journeys")
+    sinks.each_batch(arriving, take_in, out, "weekly_errors", every)
+    if not errors.exists():
+        errors.replace(by_week(spark.createDataFrame([], arriving.schema), data.predictions))
+    return errors.read()

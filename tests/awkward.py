@@ -116,6 +116,25 @@ def _predictions(random):
     yield "only scores", "score", day(370), 1, 2, 5.0
 
 
+def _stored_models():
+    features = ["f05", "f06", "f02", "f08"]
+    yield from (("raw", 0.5, False, features), ("clean", -20.0, True, features))
+    yield from (("bare", 2.5, False, []), ("misnamed", 1.0, False, ["f01", "F02"]))
+
+
+def _stored_trees():
+    """Splits on infinities, NaN, nulls and a value equal to the threshold; and half-null leaves."""
+    splits = [(0, 1e6, False), (0, -1e7, True), (1, 0.0, False), (2, 0.1, False), (3, -1.0, True)]
+    for model in ("raw", "clean", "RAW"):
+        for tree, split in enumerate(splits, start=-1):
+            yield model, 7 * tree, 1, *split, 999.0
+            yield model, 7 * tree, 2, 1, None, True, 2.0**tree
+            yield model, 7 * tree, 3, 3, 300.0, False, 999.0
+            yield model, 7 * tree, 6, None, 5.0, False, 10.0
+            yield model, 7 * tree, 7, None, None, True, -3.0
+        yield model, 100, 1, None, None, False, 0.25
+
+
 def _forecast(random, extra):
     shared = [(f"key {number}", int(random.integers(-3, 12))) for number in range(40)]
     odd_keys = [(None, 1), ("", 2), ('a,"b"', 3), (" padded ", 4), ("back\\slash", 5)]
@@ -168,6 +187,7 @@ def write_all(folder: Path) -> None:
         "scoring_journeys": [*scoring, ("key 1", *scoring[-3][1:])],
         "holiday_calendar": [(day(-190),), (day(304),), (day(305),), (day(359),), (None,)],
         "member_predictions": list(_predictions(random)),
+        "stored_trees": list(_stored_trees()),
         "forecast_a": _forecast(random, [("KEY 1", 7), ("only a", 1)]),
         "forecast_b": _forecast(random, [("key 2 ", 7), ("aaa", 5)]),
     }
@@ -176,6 +196,7 @@ def write_all(folder: Path) -> None:
         "feature_ranking": _ranking(),
         "experiments": list(_experiments()),
         "csv_lines": _csv_lines(),
+        "stored_models": list(_stored_models()),
     }
     for name, rows in tables.items():
         shuffled = [rows[index] for index in random.permutation(len(rows))]

@@ -11,12 +11,23 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from seatcast.features.matrix import Matrix
+from seatcast.functions.arrow import to_lists
+
 
 def day(offset: int) -> date:
     """A date counted from the first day of 2024."""
     return date(2024, 1, 1) + timedelta(days=int(offset))
 
 
+def matrix_of(spark, values: np.ndarray, labels: np.ndarray) -> Matrix:
+    """A matrix of one route, with a journey a day and the features x0, x1 and so on."""
+    ids = np.arange(len(values))
+    keys = {"row_id": ids, "srcid": 0 * ids, "destid": 0 * ids, "doj": list(map(day, ids))}
+    rows = pa.table(keys | {"final_seatcount": labels, "feature_values": to_lists(values)})
+    return Matrix(spark.createDataFrame(rows), [f"x{n}" for n in range(values.shape[1])])
+
+
 def run_sql(folder, sql: str) -> pa.Table:
     """Run SQL in DuckDB with each Parquet table of the folder as a view."""
     with duckdb.connect() as connection:

@@ -9,6 +9,8 @@ from seatcast.plans import (
     audits_sql,
     blending,
     blending_sql,
+    boosting,
+    boosting_sql,
     context,
     context_sql,
     corrections,
@@ -36,6 +38,7 @@ from tests.support import assert_same_rows, run_sql
 STATED_IN_SQL = {
     ingest.load_ledger_csv: ingest_sql.TYPED_LEDGER,
     ingest.load_journey_csvs: ingest_sql.TYPED_JOURNEYS,
+    ingest.merge_csv_exports: ingest_sql.LEDGER_WITH_EXPORTS,
     ingest.csv_reject_report: ingest_sql.REJECTED_LINES,
     audits.ledger_audit: audits_sql.LEDGER_FAULTS,
     audits.journey_coverage_audit: audits_sql.JOURNEY_COVERAGE,
@@ -83,6 +86,7 @@ STATED_IN_SQL = {
     matrices.matrix_zscore: matrices_sql.STANDARD_SCORES,
     matrices.recover_route_keys: matrices_sql.KEYED_ROWS,
     matrices.feature_shift_screen: matrices_sql.FEATURE_SHIFTS,
+    boosting.score_with_stored_model: boosting_sql.STORED_MODEL_SCORES,
     context.context_retrieval: context_sql.CONTEXT_SUMMARIES,
     context.context_regression_backtest: context_sql.HOLDOUT_PREDICTIONS,
     ensembles.horizon_baseline_backtest: ensembles_sql.PICKUP_ERRORS,

@@ -7,6 +7,7 @@ import pytest
 
 from seatcast.columns import JOURNEY, REGIONS, SEATS
 from seatcast.operators import categories, curves, grains, history, journeys, ordering, seasons
+from seatcast.operators.lookups import salted_join
 from seatcast.operators.profiles import by_measure, profile
 from seatcast.plans.curves import approx_lead_day_ranks
 from seatcast.plans.journeys import journey_route_attributes, train_sample
@@ -85,6 +86,20 @@ def test_oversize_groups_get_the_same_profiles(spark, awkward_dir, anchor, task_
     assert_same_rows(by_measure(spread, measures), by_measure(gathered, measures))
 
 
+def test_crowded_group_is_joined_in_several_tasks(spark):
+    rows = [(min(n, 9) if n % 10 else n, n, day(0)) for n in range(300)]
+    journeys = spark.createDataFrame(rows, JOURNEY)
+    wide = spark.createDataFrame([(city, [1.0 * city]) for city in range(100)], ["srcid", "values"])
+    joined = salted_join(journeys, wide, ["srcid"], per_copy=10)
+    assert_same_rows(joined, journeys.join(wide, "srcid"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        tasks = joined.selectExpr("srcid", "spark_partition_id()").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len({task for city, task in tasks if city == 9}) > 1
+
+
 def test_bucketed_ranks_are_exact_for_any_double(spark):
     values = [-inf, -1e300, -5.0, -1e-300, *[0.0] * 50]
     values += [1e-9, 1.0, 1.0 + 1e-15, 1e300, inf, nan, None]
