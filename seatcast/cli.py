@@ -7,22 +7,33 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
+
+from pyspark.sql import DataFrame
 
 from seatcast import plans, streaming
 from seatcast.session import cluster_session, local_session
 from seatcast.sources.tables import Outputs
 
 
+def jobs_in(module: ModuleType) -> dict[str, Callable]:
+    """A module's public functions that need a session and a data folder and return a DataFrame."""
+    found = {}
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        signature = inspect.signature(function)
+        required = [p.name for p in signature.parameters.values() if p.default is p.empty]
+        is_job = required == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+        if is_job and not name.startswith("_"):
+            found[name] = function
+    return found
+
+
 def jobs() -> dict[str, Callable]:
-    """Every public function of the job packages that takes a session and a data folder."""
+    """All forecasting jobs, batch and streaming."""
     found = {}
     for package in (plans, streaming):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(entry.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                parameters = list(inspect.signature(function).parameters)
-                if parameters[:2] == ["spark", "data_dir"] and not name.startswith("_"):
-                    found[name] = function
+            found |= jobs_in(importlib.import_module(entry.name))
     return found
 
 
@@ -57,11 +68,11 @@ def _parser(available: dict[str, Callable]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, available: dict | None = None) -> None:
     """Run one job, store its result under ``results/<job>`` and show the first rows."""
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("seatcast").setLevel(logging.INFO)
-    available = jobs()
+    available = available or jobs()
     parser = _parser(available)
     request = parser.parse_args(arguments)
     job, options = available[request.job], dict(request.options)

@@ -8,6 +8,7 @@ shuffle. Both are checkpointed in the shared folder, so a lost executor costs no
 import math
 import operator
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import closing
 from dataclasses import dataclass
 
 import numpy as np
@@ -68,7 +69,7 @@ class TrainingSet:
         bins: int = MAX_BINS,
         block_rows: int = BLOCK_ROWS,
     ) -> "TrainingSet":
-        """Lay out labelled rows. Those that are not ``in_fit`` serve to validate, and nothing else."""
+        """Lay out labelled rows. Those that are not ``in_fit`` serve only to validate."""
         rows = matrix.rows.select(
             F.xxhash64(F.lit(SEED), "row_id").alias("row_hash"),
             F.col(LABEL).alias("label"),
@@ -99,54 +100,62 @@ class TrainingSet:
         """Call ``learn`` with the residuals of all rows, which start as their labels.
 
         Each question that it asks of them is a Spark job over all blocks. If there is only one
-        block, ``learn`` is sent to it instead, which gives the same answers without the round trips.
+        block, ``learn`` is sent to it instead, which gives the same answers without round trips.
         """
         if self.blocks.getNumPartitions() == 1:
-            [result] = self.blocks.map(lambda block: learn(Residuals(block, block.labels))).collect()
-            return result
-        residuals = _SpreadResiduals(self.blocks)
-        try:
+            return self.blocks.map(lambda block: learn(Residuals(block, block.labels))).collect()[0]
+        with closing(_SpreadResiduals(self.blocks)) as residuals:
             return learn(residuals)
-        finally:
-            residuals.values.unpersist()
 
 
 class _SpreadResiduals:
-    """What ``Residuals`` is to one block, for all blocks together."""
+    """What ``Residuals`` is to one block, for all blocks together.
+
+    The blocks are read in full once per tree. Its levels read a cached copy of its own columns.
+    """
 
     def __init__(self, blocks: RDD):
-        self.blocks, self.pending = blocks, ()
+        self.blocks, self.pending, self.tree = blocks, (), None
         self.values = _kept(blocks.map(lambda block: block.labels))
+        self.narrowed = blocks.context.emptyRDD()
 
-    def _on_each_block(self, measure: Callable[[Residuals], np.ndarray]) -> RDD:
+    def _current(self) -> RDD:
         pending = self.pending
 
-        def visit(pair: tuple[Block, np.ndarray]) -> np.ndarray:
+        def caught_up(pair: tuple[Block, np.ndarray]) -> Residuals:
             residuals = Residuals(*pair)
             for tree in pending:
                 residuals.subtract(tree)
-            return measure(residuals)
+            return residuals
 
-        return self.blocks.zip(self.values).map(visit)
+        return self.blocks.zip(self.values).map(caught_up)
 
-    def _total(self, measure: Callable[[Residuals], np.ndarray]) -> np.ndarray:
-        """Add up the blocks' arrays in a tree, so that no task receives more than about eight."""
-        depth = math.ceil(math.log(self.blocks.getNumPartitions(), 8))
-        return self._on_each_block(measure).treeReduce(operator.add, depth)
+    def _total(self, tree: Tree, measure: Callable[[Residuals], np.ndarray]) -> np.ndarray:
+        """Add up the blocks' arrays in stages, so that no task receives more than about eight."""
+        if tree is not self.tree:
+            self.narrowed.unpersist()
+            self.tree, self.narrowed = tree, self._current().map(lambda own: own.narrowed(tree))
+            self.narrowed.persist(StorageLevel.MEMORY_AND_DISK)
+        stages = math.ceil(math.log(self.blocks.getNumPartitions(), 8))
+        return self.narrowed.map(measure).treeReduce(operator.add, stages)
 
     def histograms(self, tree: Tree, nodes: np.ndarray) -> np.ndarray:
-        return self._total(lambda own: widened(own.histograms(tree, nodes)))
+        return self._total(tree, lambda own: widened(own.histograms(tree, nodes)))
 
     def moments(self, tree: Tree) -> np.ndarray:
-        return self._total(lambda own: own.moments(tree))
+        return self._total(tree, lambda own: own.moments(tree))
 
     def subtract(self, tree: Tree) -> None:
         self.pending += (tree,)
         if len(self.pending) == _TREES_PER_CHECKPOINT:
-            updated = _kept(self._on_each_block(lambda own: own.values))
+            updated = _kept(self._current().map(lambda own: own.values))
             self.values.unpersist()
             self.values, self.pending = updated, ()
 
+    def close(self) -> None:
+        self.values.unpersist()
+        self.narrowed.unpersist()
+
 
 def _kept(rdd: RDD) -> RDD:
     rdd.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()

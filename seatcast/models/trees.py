@@ -26,10 +26,10 @@ _ROWS_AT_ONCE, _TREES_AT_ONCE = 256, 64
 class BoostedModel:
     """A ``base`` prediction and trees that add to it, over some named ``features``.
 
-    ``nodes`` is sorted by ``tree`` and ``node``. The root is node 1, and a split ``n`` sends a row to
-    ``2n`` if the feature at its ``slot`` is at most its ``threshold``, or is null or NaN and
-    ``missing_left`` is set; otherwise to ``2n + 1``. A node without a slot or threshold is a leaf and
-    adds its ``value``. A freshly fitted model also has each node's ``row_count`` and ``gain``.
+    ``nodes`` is sorted by ``tree`` and ``node``. The root is node 1, and a split ``n`` sends a row
+    to ``2n`` if the feature at its ``slot`` is at most its ``threshold``, or is null or NaN and
+    ``missing_left`` is set; otherwise to ``2n + 1``. A node without a slot or threshold is a leaf
+    and adds its ``value``. A freshly fitted model also has each node's ``row_count`` and ``gain``.
 
     With ``clean_inputs``, null and NaN are first read as 0 and the infinities as a million.
     """
@@ -44,7 +44,7 @@ class BoostedModel:
         return predictions([self], matrix)[0]
 
     def gains(self) -> dict[str, float]:
-        """The fall in summed squared error that the splits on each feature bring, over all trees."""
+        """The fall in summed squared error that all splits on each feature bring."""
         splits = self.nodes.select(["slot", "gain"]).drop_null()
         totals = np.bincount(splits["slot"], splits["gain"], len(self.features))
         return dict(zip(self.features, map(float, totals)))
@@ -62,7 +62,7 @@ class BoostedModel:
 
     @classmethod
     def load(cls, models: DataFrame, trees: DataFrame, name: str) -> "BoostedModel":
-        """A model from the tables ``stored_models`` and ``stored_trees``; copied rows count once."""
+        """A model from the tables ``stored_models`` and ``stored_trees``; copies count once."""
         own = F.col("model") == name
         if (listed := models.where(own).first()) is None:
             raise ValueError(f"No model is stored as {name}")
@@ -75,9 +75,11 @@ class BoostedModel:
 
 def store(out: Outputs, models: Mapping[str, BoostedModel], note=None) -> None:
     """Write models, by name, as the tables ``stored_trees`` and ``stored_models``."""
-    nodes = (model.node_table(out.spark).withColumn("model", F.lit(n)) for n, model in models.items())
+    nodes, rows = [], []
+    for name, model in models.items():
+        nodes.append(model.node_table(out.spark).withColumn("model", F.lit(name)))
+        rows.append((name, model.base, model.clean_inputs, model.features))
     out.table("stored_trees").replace(stacked(nodes).select(*schemas.STORED_TREES))
-    rows = [(name, model.base, model.clean_inputs, model.features) for name, model in models.items()]
     listed = small_table(out.spark, rows, schemas.ddl(schemas.STORED_MODELS))
     # The list names its version of the trees, so a write that stops in between mixes nothing up.
     trees = out.table("stored_trees").current().removeprefix(f"{out.folder}/")
@@ -107,7 +109,8 @@ class _Walk:
         key = np.cumsum(node == 1) * (2 << self.depth) + node
         self.right = np.where(splits, np.searchsorted(key, key + node + 1), np.arange(len(node)))
         self.threshold = np.where(splits, threshold, np.nan)
-        self.column = np.where(splits, 2 * slot + nodes["missing_left"].to_numpy(), 0).astype(np.int32)
+        column = 2 * slot + nodes["missing_left"].to_numpy()
+        self.column = np.where(splits, column, 0).astype(np.int32)
         self.value = nodes["value"].to_numpy()
 
     def __call__(self, values: np.ndarray) -> np.ndarray:

@@ -27,4 +27,5 @@ added AS (
     FROM walk JOIN nodes USING (model, tree, node) WHERE is_leaf GROUP BY ALL)
 SELECT model, row_id, base + coalesce(seats, 0) AS prediction,
        round_even(greatest(prediction, 0), 0)::BIGINT AS published
-FROM (SELECT model, base, row_id FROM usable, stored_matrix) LEFT JOIN added USING (model, row_id)"""
+FROM (SELECT model, base, row_id FROM usable, stored_matrix)
+LEFT JOIN added USING (model, row_id)"""

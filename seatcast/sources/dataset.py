@@ -37,8 +37,8 @@ class Dataset:
     in front of the raw data thus hands its loaded or corrected ledger, its selected matrix and
     ranking, or its models on to the next job.
 
-    CSV files are read in parallel splits, so a line break inside a field is an error. ``multi_line``
-    allows it, at the price of one task per file.
+    CSV files are read in parallel splits, so a line break inside a field is an error.
+    ``multi_line`` allows it, at the price of one task per file.
     """
 
     ledger = _input("booking_ledger")
@@ -100,7 +100,7 @@ class Dataset:
         """A whole table with its declared columns. A missing column is an error."""
         source, columns = self.locate(name), schemas.TABLES.get(name)
         if isinstance(source, CsvTable):
-            return source.read(columns, self.multi_line)
+            return source.read(columns, multi_line=True)
         if isinstance(source, Table):
             return source.read().select(*columns or "*")
         if source.endswith(".csv"):

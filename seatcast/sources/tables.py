@@ -142,7 +142,7 @@ class KeyedTable(Table):
         return self._patched(base, self._months(base).values(), patches)
 
     def unused(self) -> list[str]:
-        """The folders of the finished versions that no read needs any more, for their owner to expire."""
+        """The folders of finished versions that no read needs any more, which may be expired."""
         base, patches = self._layers()
         holders = {f"{self.path}/{part.partition('/')[0]}" for part in self._months(base).values()}
         return sorted(set(self.finished()) - {base, *patches, *holders})

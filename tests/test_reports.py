@@ -40,7 +40,8 @@ def test_best_experiments(spark, awkward_dir, tmp_path, report):
 
 def test_ensemble_importances_file(spark, awkward_dir, tmp_path):
     shares = ensembles.ensemble_importances(spark, awkward_dir, tmp_path, "x").drop("members")
-    assert_same_rows(Outputs(spark, tmp_path).csv("importances_x").read(dict(shares.dtypes)), shares)
+    written = Outputs(spark, tmp_path).csv("importances_x").read(dict(shares.dtypes))
+    assert_same_rows(written, shares)
 
 
 def test_upsert_counts(spark, awkward_dir, tmp_path, report):
