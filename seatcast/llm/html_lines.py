@@ -9,7 +9,9 @@ from typing import NamedTuple
 FURNITURE, BODY, MAIN, ARTICLE = range(4)
 
 # HTML elements, by the part they play in a page's text.
-PROSE_TAGS = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
+PROSE_TAGS = frozenset(
+    "blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split()
+)
 _BLOCK_TAGS = PROSE_TAGS | frozenset(
     "address article aside body center details dialog div dl fieldset figure footer form header"
     " hr html main menu nav ol section summary table tr ul".split()

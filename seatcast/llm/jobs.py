@@ -41,7 +41,7 @@ def _in_fold(fold: int, folds: int) -> Column:
 
 
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in 200-byte strings that occur twice, and a hash of the rest."""
+    """How much of each document lies in repeated 200-byte strings, and a hash of the rest."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     size = F.length(utf8("text")).cast("long")
     return remove_repeats(docs, keep_first=False).select(

@@ -46,7 +46,7 @@ def codewords(languages: int, seed: int = 0) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Codewords by language, n-gram ``weights`` by bit, and the ``trust`` in each bit by language."""
+    """A codeword per language, n-gram ``weights`` per bit, and the ``trust`` in each code bit."""
 
     ngrams: Ngrams
     languages: list[str]
@@ -152,7 +152,7 @@ def _bit_classifiers(profiles: np.ndarray, code: np.ndarray) -> np.ndarray:
 
 
 def _trust(rows: DataFrame, model: LanguageModel) -> np.ndarray:
-    """How often each classifier is right on each language's texts, scaled to sum to 1 by language."""
+    """How often each classifier is right on each language's texts, as shares that add up to 1."""
 
     @F.arrow_udf("array<boolean>")
     def right_bits(texts: pa.Array, labels: pa.Array) -> pa.Array:

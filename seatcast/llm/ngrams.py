@@ -86,12 +86,13 @@ class Ngrams:
                         np.add.at(counts[label], find(texts[chunk])[1], 1)
             yield from _emptied(counts)
 
-        return rows.select("label", "text").mapInArrow(tally, "label long, feature long, count long")
+        schema = "label long, feature long, count long"
+        return rows.select("label", "text").mapInArrow(tally, schema)
 
 
 def _emptied(counts: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
     while counts:
         label, count = counts.popitem()
         seen = np.flatnonzero(count)
-        table = pa.table({"label": np.full(len(seen), label), "feature": seen, "count": count[seen]})
-        yield from table.to_batches(_EMITTED_AT_ONCE)
+        columns = {"label": np.full(len(seen), label), "feature": seen, "count": count[seen]}
+        yield from pa.table(columns).to_batches(_EMITTED_AT_ONCE)

@@ -27,8 +27,8 @@ class Training:
     """How to learn the classifier.
 
     The ratios are counted over all labelled texts. Of the n-grams whose G-test score reaches
-    ``least_evidence``, the ``max_features`` best are kept. The regression is then fitted on a seeded
-    sample of those texts: at most ``max_rows``, which hold at most ``max_entries`` features in all.
+    ``least_evidence``, the ``max_features`` best are kept. The regression is then fitted on a
+    seeded sample of those texts: at most ``max_rows``, with ``max_entries`` features in all.
     """
 
     ngrams: Ngrams = Ngrams(sizes=(3, 4, 5), bits=22)
@@ -97,8 +97,8 @@ def train_toxicity(
     gives every text the smoothed share of toxic rows: one half if there are no rows at all.
     """
     label = F.col(label_col).cast("int")
-    rows = labelled.where(label.isin(0, 1)).select(utf8(text_col).alias("text"), label.alias("label"))
-    rows = stage(rows)
+    rows = labelled.select(utf8(text_col).alias("text"), label.alias("label"))
+    rows = stage(rows.where("label IN (0, 1)"))
     features, ratios = _log_count_ratios(rows, training)
     row, column, labels = _sample(rows, features, training)
     weights, bias = _fit_logistic(row, column, ratios, labels, training.penalty)

@@ -27,7 +27,9 @@ log = logging.getLogger(__name__)
 PAGE_ID_HEADER = "Page-ID"
 RECORDS_PER_FILE = 5_000
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _BATCH_BYTES = 8 << 20
 _SCANNED = (
     "path string, offset long, length long, problem string, record_type string, record_id string,"

@@ -120,7 +120,8 @@ def _stretch_at(data: bytes, offset: int, max_member_bytes: int) -> Stretch:
     # A member within a member is never unpacked, since nothing fits into 0 bytes.
     inner = list(salvage(content, max_member_bytes=0))
     records = [record for stretch in inner for record in stretch.records]
-    return Stretch(offset, end - offset, records, next((s.problem for s in inner if s.problem), None))
+    problem = next((stretch.problem for stretch in inner if stretch.problem), None)
+    return Stretch(offset, end - offset, records, problem)
 
 
 def salvage(data: bytes, max_member_bytes: int = MAX_MEMBER_BYTES) -> Iterator[Stretch]:

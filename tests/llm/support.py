@@ -3,6 +3,9 @@
 import random
 from collections.abc import Iterable
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 SYLLABLES = "ba de fi go hu ja ke li mo nu pa re si to vu wa xe yi zo".split()
 
 
@@ -25,6 +28,11 @@ def edited(text: str, changes: int, seed: object) -> str:
     return " ".join(parts)
 
 
+def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
+    """Add columns that hold "x" under names which an operator uses itself."""
+    return rows.withColumns(dict.fromkeys(names, F.lit("x")))
+
+
 def smallest_reachable(nodes: Iterable[int], edges: Iterable[tuple[int, int]]) -> dict[int, int]:
     """Each node with the smallest node that it is connected to."""
     members = {node: {node} for node in nodes}

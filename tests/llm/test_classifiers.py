@@ -38,7 +38,7 @@ def insult_model(spark):
 
 
 def test_one_insult_is_enough_wherever_it_stands(spark, insult_model):
-    toxic = [f"{prose(50_000, 'long')} {INSULTS[1]}", f"{INSULTS[2].upper()}!", INSULTS[0], INSULTS[0]]
+    toxic = [f"{prose(50_000, 'long')} {INSULTS[1]}", f"{INSULTS[2].upper()}!", *INSULTS[:1] * 2]
     clean = [prose(50_000, "long"), prose(9, "short"), "", None]
     docs = spark.createDataFrame([(t, "x") for t in toxic + clean], "text string, score string")
     scored = score_toxicity(docs, insult_model).collect()
@@ -59,12 +59,14 @@ def test_toxicity_job_ranks_held_out_documents_without_seeing_their_labels(
     spark, model_dir, tmp_path
 ):
     scores = jobs.rate_toxicity(spark, model_dir)
-    held = scores.join(jobs.table(spark, model_dir, "labels"), "doc_id").where("held_out").toPandas()
+    labels = jobs.table(spark, model_dir, "labels")
+    held = scores.join(labels, "doc_id").where("held_out").toPandas()
     toxic, clean = held[held.toxic == 1], held[held.toxic == 0]
     assert (toxic.score.to_numpy()[:, None] > clean.score.to_numpy()).mean() > 0.9
     assert toxic.predicted.mean() > 0.6 and clean.predicted.mean() < 0.02
 
-    flipped = f"SELECT doc_id, if(doc_id IN {list(held.doc_id)}, 1 - toxic, toxic) toxic FROM labels"
+    flipped = f"""SELECT doc_id, if(doc_id IN {list(held.doc_id)}, 1 - toxic, toxic) AS toxic
+                  FROM labels"""
     again = jobs.rate_toxicity(spark, altered_copy(model_dir, tmp_path / "data", labels=flipped))
     assert sorted(again.collect()) == sorted(scores.collect())
 

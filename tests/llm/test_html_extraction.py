@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from seatcast.llm import jobs
 from seatcast.llm.html_extraction import common_subsequence, extract_main_text
-from tests.llm.support import prose
+from tests.llm.support import prose, with_clashes
 
 PAGES = "url string, html string"
 
@@ -48,7 +48,8 @@ def test_differencing_alone_removes_the_template_of_each_section(spark, block_pa
     for section in ("news", "sport", "travel"):
         for number in range(7):
             article = [prose(20, (section, number, part)) for part in range(3)]
-            pages.append((f"https://Site.example/{section}/{number}#top", unmarked_page(section, *article)))
+            url = f"https://Site.example/{section}/{number}#top"
+            pages.append((url, unmarked_page(section, *article)))
             expected.append("\n\n".join(article))
     pages.append(("http://site.example:80/news/3?print=1", pages[3][1]))
     assert texts_of(spark, pages, block_pages=block_pages) == [*expected, expected[3]]
@@ -105,7 +106,7 @@ def test_shared_paragraphs_of_an_article_stay_but_its_shared_widgets_go(spark):
 def test_repeated_rows_clashing_columns_and_an_empty_table(spark):
     pages = [("http://a.example/1", unmarked_page("news", word)) for word in ("one", "one", "two")]
     pages += [("http://a.example/2", None), ("not a url", "<p>three")]
-    rows = spark.createDataFrame([(*p, "x", 0) for p in pages], f"{PAGES}, version string, text int")
+    rows = with_clashes(spark.createDataFrame(pages, PAGES), "version", "text", "row", "packed")
     found = extract_main_text(rows).select("version", "text").collect()
     assert Counter(found) == Counter(("x", text) for text in ("one", "one", "two", "", "three"))
     assert texts_of(spark, []) == []

@@ -7,7 +7,7 @@ import pytest
 
 from seatcast.llm import jobs
 from seatcast.llm.jaccard_join import ChosenPaths, drop_near_duplicates, jaccard_classes
-from tests.llm.support import edited, prose, smallest_reachable, words
+from tests.llm.support import edited, prose, smallest_reachable, with_clashes, words
 
 DOCS = "doc_id long, text string"
 
@@ -63,10 +63,10 @@ def test_higher_recall_takes_more_runs():
 def test_one_row_of_each_class_stays_despite_repeated_rows_and_null_ids(spark):
     a, b, c = (prose(100, seed) for seed in "abc")
     rows = [(5, a), (5, a), (7, edited(a, 1, 0)), (None, a), (None, b), (None, b), (5, c)]
-    docs = spark.createDataFrame([(*row, "x", "y") for row in rows], f"{DOCS}, key string, row string")
+    docs = with_clashes(spark.createDataFrame(rows, DOCS), "key", "row", "digest", "n_links")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert Counter(kept.collect()) == Counter([(5, a, "x", "y"), (None, b, "x", "y"), (5, c, "x", "y")])
+    assert Counter(row[:2] for row in kept.collect()) == Counter([(5, a), (None, b), (5, c)])
     found = jaccard_classes(docs).select("doc_id", "class_id", "n_links").collect()
     expected = [(5, 5, 3), (5, 5, 3), (7, 5, 3), (None, 5, 3), *[(None, None, 1)] * 2, (5, 5, 0)]
     assert Counter(found) == Counter(expected)

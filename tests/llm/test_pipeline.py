@@ -14,7 +14,7 @@ from tests.support import altered_copy
 
 def test_each_stage_acts_on_its_own_cases_and_passes_odd_rows_on(spark, model_dir):
     documents, labels = (jobs.table(spark, model_dir, name) for name in ("documents", "labels"))
-    toxic = " ".join(row.text for row in documents.join(labels, "doc_id").where("toxic = 1").take(9))
+    toxic = " ".join(r.text for r in documents.join(labels, "doc_id").where("toxic = 1").take(9))
     item, story = jobs.table(spark, model_dir, "benchmark").first().text, prose(300, "story")
     texts = {
         1: toxic,

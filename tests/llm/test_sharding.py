@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from seatcast.llm import jobs
 from seatcast.llm.sharding import assign_shards, write_shards
+from tests.llm.support import with_clashes
 
 ROWS = "doc_id long, size long, x double, tag string"
 
@@ -34,7 +35,7 @@ def test_sizes_stay_even_with_a_hot_group_nulls_and_identical_rows(spark):
     odd = [None, float("nan"), float("inf"), 1.0, 2.0]
     rows = [(n, draw.randrange(100), draw.choice(odd), f"g{n // 3}") for n in range(1000)]
     rows += [(7, 50, 1.0, "hot")] * 500 + [(None, None, None, None)] * 3
-    table = spark.createDataFrame([(*row, "x", "y") for row in rows], f"{ROWS}, shard string, row string")
+    table = with_clashes(spark.createDataFrame(rows, ROWS), "shard", "row", "row_id", "weight")
 
     def place(docs):
         return assign_shards(docs, F.col("size"), ["x", "tag"], shards=5, group=F.col("tag"))
@@ -42,7 +43,8 @@ def test_sizes_stay_even_with_a_hot_group_nulls_and_identical_rows(spark):
     placed = place(table)
     found = placed.toPandas()
     sizes = found.groupby("shard")["size"].sum()
-    assert len(found) == len(rows) and set(found.row) == {"y"} and list(sizes.index) == [0, 1, 2, 3, 4]
+    assert len(found) == len(rows) and set(found.row) == {"x"}
+    assert list(sizes.index) == [0, 1, 2, 3, 4]
     assert (sizes - sizes.mean()).abs().max() <= 300
     assert set(found[found.tag != "hot"].groupby("tag").shard.nunique()) == {1}
     assert_slots_are_gapless(found)

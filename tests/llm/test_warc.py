@@ -120,5 +120,5 @@ def test_empty_table(spark, tmp_path):
 
 def test_job_reads_back_every_sample_page(spark, sample_dir):
     pages = jobs.table(spark, sample_dir, "pages").collect()
-    expected = [(n, len(html.encode()), sha1(html), "response", None, url) for n, url, html in pages]
+    expected = [(n, len(h.encode()), sha1(h), "response", None, url) for n, url, h in pages]
     assert sorted(jobs.archive_pages(spark, sample_dir).collect()) == sorted(expected)
