@@ -56,12 +56,12 @@ class LanguageModel:
 
     def margins(self, texts: pa.Array) -> np.ndarray:
         """Each classifier's output for each text: its mean weight over the text's n-grams."""
-        result = np.empty((len(texts), len(self.weights)))
+        result = np.zeros((len(texts), len(self.weights)))
         for chunk in text_chunks(texts):
             row, feature, count = self.ngrams.counted(texts[chunk])
             starts = np.flatnonzero(np.diff(row, prepend=-1))
             sums = [np.add.reduceat(weights[feature] * count, starts) for weights in self.weights]
-            result[chunk] = (sums / np.add.reduceat(count, starts)).T
+            result[chunk.start + row[starts]] = (sums / np.add.reduceat(count, starts)).T
         return result
 
     def losses(self, margins: np.ndarray) -> np.ndarray:

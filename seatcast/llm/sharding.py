@@ -30,7 +30,7 @@ def assign_shards(
     id_col: str = "doc_id",
     whole_group_share: float = 0.25,
 ) -> DataFrame:
-    """Add ``shard`` and ``slot``, the row's place in it, both gapless from 0.
+    """Add ``shard``, from 0, and ``slot``: the row's place in it, gapless from 0.
 
     The tree is split until its leaves hold about ``target_bytes`` of ``size``, or into ``shards``
     leaves if that is given. Numbers and times spread by their range, other ``dimensions`` by their

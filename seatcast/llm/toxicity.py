@@ -31,13 +31,13 @@ class Training:
     seeded sample of those texts: at most ``max_rows``, with ``max_entries`` features in all.
     """
 
-    ngrams: Ngrams = Ngrams(sizes=(3, 4, 5), bits=22)
+    ngrams: Ngrams = Ngrams(sizes=(4, 5, 6), bits=22)
     smoothing: float = 1.0
     least_evidence: float = 10.0
     max_features: int = 8192
     max_rows: int = 50_000
     max_entries: int = 10_000_000
-    penalty: float = 1.0
+    penalty: float = 5.0
     seed: int = 0
 
 
@@ -93,8 +93,9 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from texts labelled 1 (toxic) or 0. Rows with any other label, or null, are ignored.
 
-    Repeated rows count each time. Unless both classes have text, the model has no features and
-    gives every text the smoothed share of toxic rows: one half if there are no rows at all.
+    Both classes weigh the same in all, so a threshold means the same however rare toxic labels
+    are. Repeated rows count each time. With only one class, the model has no features and gives
+    every text the smoothed share of toxic rows: one half if there are no rows at all.
     """
     label = F.col(label_col).cast("int")
     rows = labelled.select(utf8(text_col).alias("text"), label.alias("label"))
@@ -167,15 +168,17 @@ def _fit_logistic(
     row: np.ndarray, column: np.ndarray, scales: np.ndarray, labels: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, float]:
     """L2-penalised weights and a free bias. A featureless row of each class keeps that finite."""
+    sizes = np.bincount(labels, minlength=2)
+    importance = np.r_[len(labels) / (np.count_nonzero(sizes) * sizes[labels]), 1, 1]
     labels = np.r_[labels, 0, 1]
 
     def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, bias = point[:-1], point[-1]
         margins = np.bincount(row, (weights * scales)[column], len(labels)) + bias
-        errors = _sigmoid(margins) - labels
-        loss = np.logaddexp(0, margins).sum() - margins @ labels + penalty / 2 * weights @ weights
+        errors = importance * (_sigmoid(margins) - labels)
+        loss = importance @ (np.logaddexp(0, margins) - margins * labels)
         slopes = np.bincount(column, errors[row], len(scales)) * scales + penalty * weights
-        return loss, np.r_[slopes, errors.sum()]
+        return loss + penalty / 2 * weights @ weights, np.r_[slopes, errors.sum()]
 
     point = _minimise(loss_and_gradient, np.zeros(len(scales) + 1))
     return point[:-1], float(point[-1])
