@@ -71,11 +71,10 @@ def link_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
-    """The classifier learnt from two thirds of the labels. Of conflicting labels, toxic wins."""
-    labels = table(spark, data_dir, "labels").where(~_in_fold(1, 3) & F.col("toxic").isin(0, 1))
-    known = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    docs = table(spark, data_dir, "documents").select("doc_id", "text").where(~_in_fold(1, 3))
-    return toxicity.train_toxicity(docs.join(known, "doc_id"))
+    """The classifier learnt from two thirds of the labels."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = table(spark, data_dir, "labels").where(~_in_fold(1, 3))
+    return toxicity.train_toxicity(toxicity.with_labels(docs, labels))
 
 
 def rate_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

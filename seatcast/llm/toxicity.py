@@ -20,6 +20,8 @@ from seatcast.llm.ngrams import Ngrams
 from seatcast.llm.text import text_chunks
 
 THRESHOLD = 0.7
+# Labels are an id and a digit each, and so many of them may be broadcast.
+BROADCAST_LABELS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -28,7 +30,7 @@ class Training:
 
     The ratios are counted over all labelled texts. Of the n-grams whose G-test score reaches
     ``least_evidence``, the ``max_features`` best are kept. The regression is then fitted on a
-    seeded sample of those texts: at most ``max_rows``, with ``max_entries`` features in all.
+    seeded sample of the distinct texts: at most ``max_rows``, with ``max_entries`` features in all.
     """
 
     ngrams: Ngrams = Ngrams(sizes=(4, 5, 6), bits=22)
@@ -85,6 +87,19 @@ def drop_toxic(
     return docs.where(model.probability(text_col) < threshold)
 
 
+def with_labels(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: str = "toxic"
+) -> DataFrame:
+    """The documents that have a label of 0 or 1, with that label. Of conflicting ones, 1 wins.
+
+    The corpus is only shuffled for this if there are more than ``BROADCAST_LABELS``.
+    """
+    usable = labels.where(F.col(label_col).isin(0, 1))
+    known = stage(usable.groupBy(id_col).agg(F.max(label_col).alias(label_col)))
+    is_small = known.count() <= BROADCAST_LABELS
+    return docs.drop(label_col).join(F.broadcast(known) if is_small else known, id_col)
+
+
 def train_toxicity(
     labelled: DataFrame,
     training: Training = Training(),
@@ -94,8 +109,9 @@ def train_toxicity(
     """Learn from texts labelled 1 (toxic) or 0. Rows with any other label, or null, are ignored.
 
     Both classes weigh the same in all, so a threshold means the same however rare toxic labels
-    are. Repeated rows count each time. With only one class, the model has no features and gives
-    every text the smoothed share of toxic rows: one half if there are no rows at all.
+    are. Repeated rows count each time in the ratios and once in the regression. With only one
+    class, the model has no features and gives every text the smoothed share of toxic ones: one half
+    if there are no rows at all.
     """
     label = F.col(label_col).cast("int")
     rows = labelled.select(utf8(text_col).alias("text"), label.alias("label"))
@@ -148,10 +164,11 @@ def _sample(
                 np.bitwise_or.at(bits[chunk], (row[known], byte), (128 >> bit).astype(np.uint8))
             yield pa.array(map(bytes, bits), pa.binary())
 
-    lot = F.xxhash64(F.lit(training.seed), "text") / 2.0**64 + 0.5
-    drawn = rows.withColumn("lot", lot).where(F.col("lot") * rows.count() <= 2 * training.max_rows)
+    rows = rows.withColumn("lot", F.xxhash64(F.lit(training.seed), "text", "label"))
+    lowest = rows.select("lot").distinct().orderBy("lot").limit(training.max_rows)
+    drawn = rows.where(F.col("lot") <= lowest.agg(F.max("lot")).first()[0])
     encoded = drawn.select("lot", "label", feature_bits("text").alias("bits"))
-    sample = encoded.orderBy("lot", "label").limit(training.max_rows).toArrow()
+    sample = encoded.distinct().toArrow().sort_by("lot")
 
     bits = binary_parts(sample["bits"].combine_chunks())[0].reshape(-1, width)
     bits = bits[np.bitwise_count(bits).sum(axis=1).cumsum() <= training.max_entries]
