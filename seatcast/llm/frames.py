@@ -1,15 +1,33 @@
 """DataFrame steps that the corpus operators share: staging, joining back and running totals."""
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seatcast.runtime import scratch_folder
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Per session, a stack of the values that this setting had before each write in progress.
+_writing: dict[SparkSession, list[str]] = {}
+_writing_lock = threading.Lock()
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files when it ends, for as long as any thread stages."""
+    with _writing_lock:
+        _writing.setdefault(spark, []).append(spark.conf.get(_FREE_SHUFFLES))
+        spark.conf.set(_FREE_SHUFFLES, True)
+    try:
+        yield
+    finally:
+        with _writing_lock:
+            spark.conf.set(_FREE_SHUFFLES, _writing[spark].pop())
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -20,12 +38,8 @@ def stage(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, True)
-    try:
+    with _freeing_shuffles(spark):
         rows.write.option("parquet.block.size", 16 << 20).parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -39,13 +53,14 @@ def digest(content: Column) -> Column:
     return F.unhex(F.md5(content))
 
 
-def _unused_name(rows: DataFrame) -> str:
+def unused_name(rows: DataFrame) -> str:
+    """A name for a passing column that clashes with none of the caller's."""
     return "_" * (1 + max(map(len, rows.columns)))
 
 
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     """Add each field of a struct as a column, replacing any column of the same name."""
-    name = _unused_name(rows)
+    name = unused_name(rows)
     rows = rows.withColumn(name, fields)
     added = {field: F.col(name)[field] for field in rows.schema[name].dataType.names}
     return rows.withColumns(added).drop(name)
@@ -56,7 +71,7 @@ def attach(rows: DataFrame, results: DataFrame, **keys: Column) -> DataFrame:
 
     Null keys match each other. A row without a result gets nulls.
     """
-    found = _unused_name(rows)
+    found = unused_name(rows)
     own = {f"{found}own_{name}": key for name, key in keys.items()}
     theirs = {f"{found}{name}": F.col(name) for name in keys}
     values = F.struct(*(name for name in results.columns if name not in keys))
@@ -95,7 +110,8 @@ def running_total(rows: DataFrame, group: str, order: Sequence[str], weight: Col
     summed separately. At most one group runs on into each range, so the broadcast table of sums
     carried over has no more rows than there are partitions.
     """
-    ranged = stage(rows.repartitionByRange(group, *order).withColumn("part", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(group, *order)
+    ranged = stage(ranged.withColumn("part", F.spark_partition_id()))
     earlier = Window.partitionBy(group).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         ranged.groupBy("part", group)
@@ -139,4 +155,5 @@ def map_groups(
 
     # An explicit count keeps Spark from merging partitions that are small but slow to process.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(tasks, *keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
+    grouped = rows.repartition(tasks, *keys).sortWithinPartitions(*keys, *order)
+    return grouped.mapInArrow(run, schema)

@@ -33,6 +33,7 @@ from seatcast.runtime import stacked
 MIN_BYTES = 200
 BUCKET_SUFFIXES = 100_000
 _SORTED_AT_ONCE = 8_000
+_FRAGMENT_WINDOWS = 1 << 18
 
 # Documents are ordered by these columns. A fragment is the part of one that begins at ``base``.
 _DOCUMENT = ["owner", "fingerprint"]
@@ -73,14 +74,8 @@ def remove_repeats(
         "owner": F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1)),
         "fingerprint": F.xxhash64(content),
     }
-    fragments = docs.select(
-        *(key.alias(name) for name, key in keys.items()),
-        F.lit(0).alias("base"),
-        content.alias("content"),
-    )
-    spans = _repeated_spans(
-        fragments.where(F.length("content") >= min_bytes), min_bytes, bucket_suffixes
-    )
+    texts = docs.select(*(key.alias(name) for name, key in keys.items()), content.alias("content"))
+    spans = _repeated_spans(_fragments(texts, min_bytes), min_bytes, bucket_suffixes)
     if keep_first:
         spans = spans.where("seen_before")
     listed = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed_spans")
@@ -90,6 +85,14 @@ def remove_repeats(
     return result.withColumn("kept_text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
 
 
+def _fragments(texts: DataFrame, length: int) -> DataFrame:
+    """Texts in parts of bounded size, which overlap so that each window lies in exactly one."""
+    last = F.length("content") - length
+    bases = F.explode(F.sequence(F.lit(0), last, F.lit(_FRAGMENT_WINDOWS)))
+    part = F.substring("content", F.col("base") + 1, F.lit(_FRAGMENT_WINDOWS + length - 1))
+    return texts.where(last >= 0).withColumn("base", bases).withColumn("content", part)
+
+
 def _repeated_spans(fragments: DataFrame, length: int, bucket_suffixes: int) -> DataFrame:
     """Possibly overlapping spans of repeated windows, and whether those were seen before."""
     copies, sortable = [], []
