@@ -8,11 +8,13 @@ the original vectors.
 
 A pair belongs to the first subspace whose budget it meets and, there, to the cell that holds its
 midpoint. The union of the candidates thus needs no shuffle and every link is counted once.
+Copies, and near copies close to a common original, cost linear time however many there are.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -24,6 +26,7 @@ from seatcast.functions.arrow import to_matrix
 from seatcast.llm import links
 from seatcast.llm.arrays import scramble
 from seatcast.llm.frames import attach, digest, map_groups, stage
+from seatcast.llm.links import Tally, tile_sides
 
 # Rotated coordinates are multiples of this step. Sums of their products are then exact in double
 # precision, so all tasks agree on which subspace and cell a pair belongs to.
@@ -58,7 +61,7 @@ class Subspace:
         return cell
 
     def cells_near(self, points: np.ndarray, halvings: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each point with every cell that could hold the midpoint of one of its pairs."""
+        """Each point with its own cell, then the others that could hold a pair's midpoint."""
         row, cell = np.arange(len(points)), np.zeros(len(points), np.int64)
         room = np.full(len(points), 1.001 * self.budget / 4)
         for axis, width in enumerate(self.cell_widths(halvings)):
@@ -96,8 +99,7 @@ class Pigeonholes:
         if length not in self._rotations:
             noise = np.random.default_rng(self.seed).normal(size=(length, length))
             self._rotations[length] = _on_lattice(np.linalg.qr(noise)[0])
-        units = _on_lattice(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
-        return _on_lattice(units @ self._rotations[length])
+        return _on_lattice(_on_lattice(_units(vectors)) @ self._rotations[length])
 
     def subspaces(self, length: int) -> list[Subspace]:
         """The subspaces of vectors of some length. Their budgets allow for the lattice rounding."""
@@ -138,13 +140,8 @@ def near_duplicate_vectors(
     keyed = keyed.dropna(subset="digest").select("id", "digest", "content.*")
     nodes = links.distinct_nodes(keyed, "label", "vector")
 
-    def compare(tiles: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
-        yield pa.concat_batches([_exact_links(tiles[a:b], search) for a, b in pairwise(bounds)])
-
-    tallies = map_groups(
-        _tiles(nodes, search), [*_CELL, *links.TILE], compare, links.TALLY_SCHEMA, order=["block"]
-    )
-    found = links.classes(nodes, tallies).withColumnRenamed("class_id", "component_id")
+    found = links.classes(nodes, _tallies(nodes, search))
+    found = found.withColumnRenamed("class_id", "component_id")
     component = F.coalesce("component_id", id_col)
     return attach(rows, found.select("digest", "n_links", "component_id"), digest=key).withColumns(
         {
@@ -159,8 +156,28 @@ def _halvings(vectors: Column, cell_rows: int) -> Column:
     return F.greatest(F.ceil(F.log2(vectors / cell_rows)), F.lit(0))
 
 
-def _tiles(nodes: DataFrame, search: Pigeonholes) -> DataFrame:
-    """Each vector in every tile of every cell where it may meet a partner."""
+def _tallies(nodes: DataFrame, search: Pigeonholes) -> DataFrame:
+    """The links of every cell. Crowds of near copies show in the cells of the first subspace."""
+    places, vectors = _places(nodes, search), nodes.select("node", "copies", "vector")
+    load = F.lit(1 / (2 * search.cell_rows))
+    homes = places.where("subspace = 0 AND is_home")
+    sizes = homes.groupBy(*_CELL).agg(
+        F.min("node").alias("core"), F.count("*").alias("size"), F.ceil(F.sum(load)).alias("blocks")
+    )
+    crowds = homes.join(stage(sizes.where("blocks > 1")), _CELL).join(vectors, "node")
+    cores = links.cores(crowds, partial(_near_median, search))
+    members = links.dealt(places.join(cores.drop("copies"), "node", "left"), _CELL, load)
+
+    def compare(tiles: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+        yield pa.concat_batches([_exact_links(tiles[a:b], search) for a, b in pairwise(bounds)])
+
+    tiles = links.tiled(members.join(vectors, "node"))
+    compared = map_groups(tiles, [*_CELL, *links.TILE], compare, links.TALLY_SCHEMA, ["block"])
+    return compared.union(links.core_tallies(cores))
+
+
+def _places(nodes: DataFrame, search: Pigeonholes) -> DataFrame:
+    """Each node with every cell where it may meet a partner; one per subspace ``is_home``."""
     nodes = nodes.withColumn("length", F.size("vector"))
     groups = nodes.groupBy("label", "length").agg(
         F.min("node").alias("group"), _halvings(F.count("*"), search.cell_rows).alias("halvings")
@@ -175,16 +192,13 @@ def _tiles(nodes: DataFrame, search: Pigeonholes) -> DataFrame:
                 points = search.rotated(_vectors(alike))
                 for number, subspace in enumerate(search.subspaces(length)):
                     row, cell = subspace.cells_near(points[:, subspace.axes], halvings)
-                    placed = alike.select(["node", "group", "halvings"]).take(row)
-                    placed = placed.append_column("subspace", pa.repeat(number, len(row)))
-                    yield placed.append_column("cell", pa.array(cell))
+                    own = {name: alike[name].take(row) for name in ("node", "group", "halvings")}
+                    own |= {"subspace": np.full(len(row), number), "cell": cell}
+                    yield pa.record_batch(own | {"is_home": np.arange(len(row)) < len(alike)})
 
-    schema = "node long, group long, halvings long, subspace long, cell long"
+    schema = "node long, group long, halvings long, subspace long, cell long, is_home boolean"
     inputs = grouped.select("node", "group", "halvings", "length", "vector")
-    places = stage(inputs.mapInArrow(place, schema))
-    sizes = stage(places.groupBy(*_CELL).count().where("count > 1"))
-    members = places.join(sizes, _CELL).join(nodes.select("node", "copies", "vector"), "node")
-    return links.tiled(members, F.ceil(F.col("count") / (2 * search.cell_rows))).drop("count")
+    return stage(inputs.mapInArrow(place, schema))
 
 
 def _vectors(rows: pa.RecordBatch) -> np.ndarray:
@@ -193,17 +207,30 @@ def _vectors(rows: pa.RecordBatch) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
+def _units(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def _near_median(
+    search: Pigeonholes, members: pa.RecordBatch, sample: pa.RecordBatch
+) -> np.ndarray:
+    """Who is within half the linking angle of the sample's median direction."""
+    centre = np.median(_units(_vectors(sample)), axis=0)
+    least = math.sqrt((1 + search.threshold) / 2) + 1e-9
+    return _units(_vectors(members)) @ centre > least * np.linalg.norm(centre)
+
+
 def _exact_links(tile: pa.RecordBatch, search: Pigeonholes) -> pa.RecordBatch:
     """Range-join one tile in its subspace, and verify the candidates that belong to it."""
     number, cell, halvings = (tile[name][0].as_py() for name in ("subspace", "cell", "halvings"))
-    left, right = links.tile_sides(tile)
+    left, right = tile_sides(tile)
     vectors = _vectors(tile)
     norms, rotated = np.linalg.norm(vectors, axis=1), search.rotated(vectors)
     *earlier, subspace = search.subspaces(vectors.shape[1])[: number + 1]
     points = np.ascontiguousarray(rotated[:, subspace.axes])
     squares = (points**2).sum(axis=1)
 
-    tally = links.Tally(tile["node"].to_numpy(), tile["copies"].to_numpy())
+    tally = Tally.of(tile)
     height = max(1, _VALUES_AT_ONCE // vectors.size)
     for top in left[::height]:
         strip, facing = slice(top, min(top + height, left.stop)), slice(max(top, right.start), None)

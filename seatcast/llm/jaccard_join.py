@@ -8,13 +8,15 @@
 4. The texts that this connects form *neighbourhoods*. Each is compared once on its true shingle
    sets, in tiles, so every link is exact and is counted once however many runs came across it.
 
-The comparisons grow with the square of a neighbourhood's distinct texts, as its links can. They
-are spread over bounded tasks and no pair leaves a task.
+Copies, and near copies close to a common original, cost linear time however many there are. For
+the other texts of a neighbourhood, counting links exactly takes comparisons that grow with its
+square. They are spread over bounded tasks and no pair leaves a task.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import count, pairwise
 
 import numpy as np
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 from seatcast.llm import links
 from seatcast.llm.arrays import binary_parts, distinct, expand, offsets_of, scramble
 from seatcast.llm.frames import attach, digest, map_groups, stage, utf8
+from seatcast.llm.links import Tally, tile_sides
 from seatcast.llm.text import Words, text_chunks
 from seatcast.runtime import stacked
 
@@ -205,7 +208,7 @@ def _brute_force(members: DataFrame, least_agreement: int) -> DataFrame:
     def compare(buckets: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
         tokens = _token_matrix(buckets["tokens"])
         nodes, index = np.unique(buckets["node"].to_numpy(), return_inverse=True)
-        tally = links.Tally(nodes, np.ones_like(nodes))
+        tally = Tally(nodes, copies=np.ones_like(nodes), core=nodes)
         for a, b in _pairs_within(expand(np.diff(bounds))[0]):
             alike = (tokens[a] == tokens[b]).sum(axis=1, dtype=np.uint8) >= least_agreement
             tally.add(index[a[alike]], index[b[alike]])
@@ -220,28 +223,51 @@ def _verify(
     """Tally the exact links inside each neighbourhood."""
     centres = neighbourhoods.select(F.col("root").alias("node"), "root").distinct()
     key = _row_key(F.col("first_id"), F.col("digest"))
-    details = nodes.select("node", "copies", "bytes", key)
-    members = stage(neighbourhoods.union(centres).join(details, "node"))
-    blocks = F.ceil(F.greatest(F.count("*") / search.tile_rows, F.sum("bytes") / _TILE_BYTES))
-    sizes = stage(members.groupBy("root").agg(F.least(blocks, F.count("*")).alias("blocks")))
+    load = F.greatest(F.lit(1 / search.tile_rows), F.least(F.col("bytes") / _TILE_BYTES, F.lit(1)))
+    details = nodes.select("node", "copies", load.alias("load"), key)
     texts = rows.select(_row_key(F.col("id"), F.col("digest")), "text").dropDuplicates(["key"])
-    placed = members.join(sizes, "root").join(texts, "key")
+    members = neighbourhoods.union(centres).join(details, "node")
+    members = stage(members.join(texts, "key").drop("key"))
+
+    sizes = members.groupBy("root").agg(
+        F.count("*").alias("size"), F.ceil(F.sum("load")).alias("blocks")
+    )
+    crowds = members.join(stage(sizes.where("blocks > 1")), "root")
+    cores = links.cores(crowds.withColumnRenamed("root", "core"), partial(_near_consensus, search))
+    members = members.join(cores.drop("copies"), "node", "left")
 
     def compare(tiles: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches([_exact_links(tiles[a:b], search) for a, b in pairwise(bounds)])
 
-    tiles = links.tiled(placed, F.col("blocks")).drop("key", "bytes", "blocks")
-    return map_groups(tiles, ["root", *links.TILE], compare, links.TALLY_SCHEMA, order=["block"])
+    tiles = links.tiled(links.dealt(members, ["root"], F.col("load")))
+    compared = map_groups(tiles, ["root", *links.TILE], compare, links.TALLY_SCHEMA, ["block"])
+    return compared.union(links.core_tallies(cores))
+
+
+def _shingle_sets(texts: pa.Array, search: ChosenPaths) -> tuple[np.ndarray, np.ndarray]:
+    """Each (shingle, text) once, in that order. Shingles are numbered from 0."""
+    row, hashes = Words.of(texts).shingles(search.shingle_words)
+    held, _ = distinct(np.unique(hashes, return_inverse=True)[1] * len(texts) + row)
+    return np.divmod(held, len(texts))
+
+
+def _near_consensus(
+    search: ChosenPaths, members: pa.RecordBatch, sample: pa.RecordBatch
+) -> np.ndarray:
+    """Who is within half the linking distance of the shingles that most of the sample has."""
+    shingle, row = _shingle_sets(pa.concat_arrays([members["text"], sample["text"]]), search)
+    in_centre = 2 * np.bincount(shingle, row >= len(members)) > len(sample)
+    shared = np.bincount(row, in_centre[shingle])
+    distances = 1 - shared / (np.bincount(row) + in_centre.sum() - shared)
+    return distances[: len(members)] < (1 - search.threshold) / 2 - 1e-9
 
 
 def _exact_links(tile: pa.RecordBatch, search: ChosenPaths) -> pa.RecordBatch:
-    left, right = links.tile_sides(tile)
-    row, hashes = Words.of(tile["text"]).shingles(search.shingle_words)
-    held, _ = distinct(np.unique(hashes, return_inverse=True)[1] * len(tile) + row)
-    shingle, row = np.divmod(held, len(tile))
+    left, right = tile_sides(tile)
+    shingle, row = _shingle_sets(tile["text"], search)
     shared, sizes = _shared_shingles(shingle, row, left, right), np.bincount(row)
 
-    tally = links.Tally(tile["node"].to_numpy(), tile["copies"].to_numpy())
+    tally = Tally.of(tile)
     for top in left[::_STRIP]:
         strip = shared[top : top + _STRIP]
         union = sizes[top : top + len(strip), None] + sizes[right.start :] - strip

@@ -2,21 +2,26 @@
 
 Rows with identical content are first reduced to one *node*. Tasks compare bounded tiles of nodes
 and report one row per node: how many links it has there, and one node that it is connected to.
+
+In a crowd of near copies, the nodes within half the linking distance of its centre form a *core*.
+By the triangle inequality they are all linked, so they are counted and never compared.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatcast.llm.frames import stage
+from seatcast.llm.frames import map_groups, stage
 
 TILE = ["low_block", "high_block"]
 TALLY_SCHEMA = "node long, n_links long, root long"
 TASK_EDGES = 1_000_000
+_CENTRE_SAMPLE = 12
 
 
 def distinct_nodes(rows: DataFrame, *carried: str) -> DataFrame:
@@ -29,15 +34,63 @@ def distinct_nodes(rows: DataFrame, *carried: str) -> DataFrame:
     return stage(merged.withColumn("node", F.monotonically_increasing_id()))
 
 
-def tiled(members: DataFrame, blocks: Column) -> DataFrame:
-    """Deal a group's nodes into ``blocks`` blocks, and copy each to every tile of two blocks.
+def cores(crowds: DataFrame, near_centre: Callable) -> DataFrame:
+    """The ``node, core, copies`` of the members that lie close to the centre of their crowd.
 
-    Any two nodes of a group then face each other in exactly one tile.
+    Members have ``node, copies``, their content, and of their crowd its number ``core``, its
+    ``size`` and into how many ``blocks`` it must be cut. Every block gets the same small sample,
+    which fixes the centre: ``near_centre(members, sample)`` tells who is close to it.
     """
-    dealt = members.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-    paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    ends = F.least("block", "other"), F.greatest("block", "other")
-    return paired.withColumns(dict(zip(TILE, ends))).drop("other")
+    own = crowds.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    sample = crowds.where(F.pmod(F.xxhash64("node", "core"), F.col("size")) < _CENTRE_SAMPLE)
+    copied = sample.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    both = own.withColumn("drawn", F.lit(False)).union(copied.withColumn("drawn", F.lit(True)))
+
+    def select(blocks: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for block in (blocks[a:b] for a, b in pairwise(bounds)):
+            drawn = block["drawn"].to_numpy(zero_copy_only=False)
+            if drawn.any() and len(members := block.filter(~drawn)):
+                near = near_centre(members, block.filter(drawn))
+                yield members.select(["node", "core", "copies"]).filter(near)
+
+    return stage(map_groups(both, ["core", "block"], select, "node long, core long, copies long"))
+
+
+def core_tallies(members: DataFrame) -> DataFrame:
+    """The links inside the ``cores``, in ``TALLY_SCHEMA``."""
+    totals = members.groupBy("core").agg(F.sum("copies").alias("all"), F.min("node").alias("root"))
+    others = (F.col("all") - F.col("copies")).alias("n_links")
+    return members.join(stage(totals), "core").select("node", others, "root")
+
+
+def dealt(members: DataFrame, group: list[str], load: Column) -> DataFrame:
+    """Deal the nodes of each group into blocks, of which one takes up the share ``load``.
+
+    A node has to meet the first ``rivals`` blocks. The group's largest ``core`` has the last ones
+    to itself, and those need not meet each other. Nodes that have nobody to meet are left out.
+    """
+    parts = members.groupBy(*group, "core").agg(F.sum(load).alias("load"), F.count("*").alias("n"))
+    main = F.max(F.when(F.col("core").isNotNull(), F.struct("load", "core")))
+    shapes = parts.groupBy(*group).agg(
+        main["core"].alias("main"),
+        F.ceil(F.zeroifnull(main["load"])).alias("inner"),
+        F.ceil(F.sum("load") - F.zeroifnull(main["load"])).alias("outer"),
+        F.sum("n").alias("n"),
+    )
+    in_main, lot = F.col("core") == F.col("main"), F.xxhash64("node")
+    inner, outer = F.col("inner"), F.col("outer")
+    block = F.when(in_main, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
+    rivals = F.when(in_main, outer).otherwise(outer + inner)
+    joined = members.join(stage(shapes.where("n > 1")), group)
+    placed = joined.select(*members.columns, block.alias("block"), rivals.alias("rivals"))
+    return placed.where("rivals > 0")
+
+
+def tiled(members: DataFrame) -> DataFrame:
+    """Copy ``dealt`` nodes to their tiles. Two that have to meet do so in exactly one tile."""
+    paired = members.withColumn("rivals", F.explode(F.sequence(F.lit(0), F.col("rivals") - 1)))
+    ends = F.least("block", "rivals"), F.greatest("block", "rivals")
+    return paired.withColumns(dict(zip(TILE, ends))).drop("rivals")
 
 
 def tile_sides(tile: pa.RecordBatch) -> tuple[range, range]:
@@ -60,13 +113,21 @@ def _merge(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 class Tally:
     """The links found among the rows of one batch, kept as a count and a root per row."""
 
-    def __init__(self, nodes: np.ndarray, copies: np.ndarray):
-        self.nodes, self.copies = nodes, copies
+    def __init__(self, nodes: np.ndarray, copies: np.ndarray, core: np.ndarray):
+        self.nodes, self.copies, self.core = nodes, copies, core
         self.links = np.zeros(len(nodes), np.int64)
         self.roots = np.arange(len(nodes))
 
+    @classmethod
+    def of(cls, tile: pa.RecordBatch) -> "Tally":
+        """An empty tally for a tile. A row outside all cores stands in one of its own."""
+        nodes, core = tile["node"].to_numpy(), tile["core"].fill_null(-1).to_numpy()
+        return cls(nodes, tile["copies"].to_numpy(), np.where(core < 0, ~nodes, core))
+
     def add(self, a: np.ndarray, b: np.ndarray) -> None:
-        """Record that row ``a[i]`` is linked to row ``b[i]``."""
+        """Record that row ``a[i]`` is linked to row ``b[i]``, unless their core has counted it."""
+        uncounted = self.core[a] != self.core[b]
+        a, b = a[uncounted], b[uncounted]
         np.add.at(self.links, a, self.copies[b])
         np.add.at(self.links, b, self.copies[a])
         self.roots = _merge(self.roots, a, b)
@@ -80,11 +141,11 @@ class Tally:
 def components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """For edges ``(node, root)``, each node with the smallest one it can reach, if not itself.
 
-    Tasks first contract the edges that they hold, about ``task_edges`` at a time. What spans
+    Tasks first reduce their own edges to stars, about ``task_edges`` at a time. What spans
     several tasks is joined by large-star and small-star steps (Kiveris et al., 2014).
     """
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def reduce_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
             held.append(batch)
@@ -97,7 +158,7 @@ def components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     while True:
         edges = stage(edges.select("node", "root").where("node != root").distinct())
         tasks = max(1, math.ceil(edges.count() / task_edges))
-        edges = stage(edges.coalesce(tasks).mapInArrow(contract, "node long, root long"))
+        edges = stage(edges.coalesce(tasks).mapInArrow(reduce_edges, "node long, root long"))
         if _only_stars(edges):
             return edges
         edges = _small_star(stage(_large_star(edges)))
