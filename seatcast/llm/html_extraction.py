@@ -10,16 +10,17 @@ on a host with one page. Whatever the markup itself sets apart from the article
 deleted afterwards.
 """
 
+import json
+import zlib
 from collections.abc import Collection, Iterator, Sequence
 from itertools import accumulate
 from os.path import commonprefix
-from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seatcast.llm.frames import attach, running_total, stage, utf8, with_fields
+from seatcast.llm.frames import attach, running_total, stage, unused_name, utf8, with_fields
 from seatcast.llm.html_lines import ARTICLE, BODY, MAIN, PROSE_TAGS, Line, lines_of
 
 PARTNERS = 2
@@ -56,13 +57,16 @@ def extract_main_text(
     outlines = stage(outlines.where("host != ''").dropDuplicates(list(keys)))
     order = ["ending", "path", "version", "address"]
     ordered = running_total(_with_recurring_ending(outlines), "host", order, F.lit(1))
-    shared = F.arrow_udf(_shared_lines, "array<int>")(_place(), "outline", "nearby")
+    shared = F.arrow_udf(_shared_lines, "array<int>")("path", "outline", "nearby")
     templates = _with_nearby(ordered, block_pages).select(*keys, shared.alias("shared_lines"))
 
-    marked = attach(pages, stage(templates), **keys)
+    # Pages meet their shared lines as compressed text, so that no markup is shuffled.
+    packed = unused_name(pages)
+    parsed = pages.withColumn(packed, F.arrow_udf(_packed_lines, "binary")(markup))
+    marked = attach(parsed, stage(templates), **keys)
     marked = marked.withColumn("shared_lines", F.coalesce("shared_lines", F.array()))
     extract = F.arrow_udf(_main_texts, "text string, n_differenced int, n_marked int")
-    return with_fields(marked, extract(markup, "shared_lines"))
+    return with_fields(marked, extract(packed, "shared_lines")).drop(packed)
 
 
 def _with_recurring_ending(pages: DataFrame) -> DataFrame:
@@ -74,19 +78,14 @@ def _with_recurring_ending(pages: DataFrame) -> DataFrame:
     return pages.join(stage(endings.dropna()), ["host", "last"], "left").drop("last")
 
 
-def _place() -> Column:
-    """A text that has the longer prefix in common with another page's, the nearer that page is."""
-    return F.concat_ws(" ", "ending", "path").alias("place")
-
-
 def _with_nearby(pages: DataFrame, block_pages: int) -> DataFrame:
     """Add the pages on either side in path order. A block also gets those just beyond its ends."""
 
     def block(shift: int) -> Column:
         return F.floor((F.col("through") + shift) / block_pages)
 
-    in_block = Window.partitionBy("host", "block").orderBy("through")
-    other = F.struct(_place(), "outline.lines")
+    in_block = Window.partitionBy("host", "ending", "block").orderBy("through")
+    other = F.struct("path", "outline.lines")
     steps = [sign * distance for distance in range(1, PARTNERS + 1) for sign in (1, -1)]
     nearby = F.array_compact(F.array(*(F.lag(other, step).over(in_block) for step in steps)))
     copied = pages.withColumn("block", F.explode(F.sequence(block(-PARTNERS), block(PARTNERS))))
@@ -100,7 +99,10 @@ def _parsed(markups: pa.Array) -> Iterator[list[Line]]:
 def _outlines(markups: pa.Array) -> pa.Array:
     """For each line of each page, a hash and whether it could belong to the main text."""
     outlines = [
-        ([crc32(line.text.encode()) >> 1 for line in lines], [line.zone >= BODY for line in lines])
+        {
+            "lines": [zlib.crc32(line.text.encode()) >> 1 for line in lines],
+            "is_text": [line.zone >= BODY for line in lines],
+        }
         for lines in _parsed(markups)
     ]
     fields = {"lines": pa.list_(pa.int32()), "is_text": pa.list_(pa.bool_())}
@@ -112,10 +114,10 @@ def _shared_lines(places: pa.Array, outlines: pa.Array, nearby: pa.Array) -> pa.
     return pa.array(shared, pa.list_(pa.int32()))
 
 
-def _template(place: str, outline: dict, nearby: list[dict]) -> list[int]:
+def _template(path: str, outline: dict, nearby: list[dict]) -> list[int]:
     """The lines that a page shares with each of its nearest partners."""
     text = {number for number, is_text in enumerate(outline["is_text"]) if is_text}
-    nearest = sorted(nearby, key=lambda other: -len(commonprefix([place, other["place"]])))
+    nearest = sorted(nearby, key=lambda other: -len(commonprefix([path, other["path"]])))
     aligned = []
     for other in nearest:
         shared = set(common_subsequence(outline["lines"], other["lines"]))
@@ -161,9 +163,14 @@ def _common_lengths(own: list[int], other: list[int]) -> list[int]:
     return list(accumulate((bit == "0" for bit in f"{row:0{len(other)}b}"[::-1]), initial=0))
 
 
-def _main_texts(markups: pa.Array, shared_lines: pa.Array) -> pa.Array:
-    pages = zip(_parsed(markups), shared_lines)
-    results = [_main_text(lines, set(shared.as_py())) for lines, shared in pages]
+def _packed_lines(markups: pa.Array) -> pa.Array:
+    listed = (json.dumps(lines, ensure_ascii=False).encode() for lines in _parsed(markups))
+    return pa.array([zlib.compress(lines, level=1) for lines in listed], pa.binary())
+
+
+def _main_texts(packed: pa.Array, shared_lines: pa.Array) -> pa.Array:
+    pages = ([Line(*line) for line in json.loads(zlib.decompress(page.as_py()))] for page in packed)
+    results = [_main_text(lines, set(shared.as_py())) for lines, shared in zip(pages, shared_lines)]
     fields = {"text": pa.string(), "n_differenced": pa.int32(), "n_marked": pa.int32()}
     return pa.array(results, pa.struct(fields))
 
