@@ -113,8 +113,12 @@ class _Windows:
     def __init__(self, items: Words, hasher: SimHasher, own: np.ndarray, length: int, radius: int):
         self.step = math.ceil(length / 8)
         self.size = length - self.step + 1
-        member, self.place = expand(items.counts[own] - self.size + 1)
-        self.item = own[member]
+        member, place = expand(items.counts[own] - self.size + 1)
+        # One step's worth of places meets every alignment. Three cover an item of ordinary length
+        # whole; of a longer one they are its start, middle and end.
+        from_end = items.counts[own[member]] - self.size - place
+        indexed = (np.minimum(place, from_end) < self.step) | (abs(place - from_end) <= self.step)
+        self.item, self.place = own[member[indexed]], place[indexed]
         begin = items.offsets[self.item] + self.place
         self.index = HammingIndex(hasher.fingerprints(begin, begin + self.size), radius)
 
