@@ -84,5 +84,6 @@ def main(arguments: Sequence[str] | None = None, available: dict | None = None)
 
     spark = local_session(request.local) if request.local else cluster_session()
     table = Outputs(spark, request.out_dir).table(f"results/{request.job}")
-    table.replace(job(spark, request.data_dir, **options)).show()
+    folders = request.data_dir if len(request.data_dir) > 1 else request.data_dir[0]
+    table.replace(job(spark, folders, **options)).show()
     print(f"Stored in {table.current()}")
