@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from seatcast.features.matrix import Matrix
 from seatcast.functions.arrow import to_matrix
 from seatcast.functions.numeric import INFINITY_STAND_IN
+from seatcast.models.histograms import gather
 from seatcast.runtime import small_table, stacked
 from seatcast.sources import schemas
 from seatcast.sources.tables import Outputs
@@ -108,6 +109,10 @@ class _Walk:
         # A leaf is its own right child, and no value is at most its threshold.
         key = np.cumsum(node == 1) * (2 << self.depth) + node
         self.right = np.where(splits, np.searchsorted(key, key + node + 1), np.arange(len(node)))
+        left, right = gather(key, self.right - 1), gather(key, self.right)
+        has_children = (left == key + node) & (right == left + 1)
+        if (splits & ~(has_children & (slot >= 0) & (slot < len(self.positions)))).any():
+            raise ValueError("A split of the model lacks its children or its feature")
         self.threshold = np.where(splits, threshold, np.nan)
         column = 2 * slot + nodes["missing_left"].to_numpy()
         self.column = np.where(splits, column, 0).astype(np.int32)
@@ -124,9 +129,9 @@ class _Walk:
         for first in range(0, len(self.roots), _TREES_AT_ONCE):
             at = np.tile(self.roots[first : first + _TREES_AT_ONCE], (len(values), 1))
             for _ in range(self.depth):
-                seen = both.take(self.column.take(at) + row_starts)
-                at = self.right.take(at) - (seen <= self.threshold.take(at))
-            total += self.value.take(at).sum(axis=1)
+                seen = gather(both, gather(self.column, at) + row_starts)
+                at = gather(self.right, at) - (seen <= gather(self.threshold, at))
+            total += gather(self.value, at).sum(axis=1)
         return total
 
 
