@@ -105,11 +105,13 @@ class Dataset:
             return source.read().select(*columns or "*")
         if source.endswith(".csv"):
             return read_csv(self.spark, source, columns, self.multi_line)
-        rows = self.spark.read.parquet(source)
         if columns is None:
-            return rows
-        schemas.require_columns(source, rows.columns, columns)
-        return self.spark.read.schema(schemas.ddl(columns)).parquet(source)
+            return self.spark.read.parquet(source)
+        rows = self.spark.read.schema(schemas.ddl(columns)).parquet(source)
+        if set(columns) - set(files.parquet_columns(rows) or columns):
+            # What the files lack may still be in the names of partition folders.
+            schemas.require_columns(source, self.spark.read.parquet(source).columns, columns)
+        return rows
 
     def version(self, *names: str) -> int:
         """A number that changes with the name, size or time of any file of these tables."""
@@ -122,12 +124,10 @@ class Dataset:
         path = self.locate(name)
         if not (isinstance(path, str) and path.endswith(".parquet")):
             raise ValueError(f"Only Parquet files named {name}.parquet can be streamed")
-        is_empty = not files.names_in(self.spark, path)
-        schema = schemas.ddl(schemas.TABLES[name]) if is_empty else self.table(name).schema
         if files.is_file(self.spark, path):
             # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
             path = f"{path.rpartition('/')[0]}/{{{name}.parquet}}"
-        reader = self.spark.readStream.schema(schema)
+        reader = self.spark.readStream.schema(self.table(name).schema)
         return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(path)
 
     def export_lines(self, feeds: list[str]) -> DataFrame:

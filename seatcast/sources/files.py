@@ -1,8 +1,9 @@
 """Small file operations on whatever file system a path names."""
 
 import json
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -37,6 +38,17 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def parquet_columns(rows: DataFrame) -> list[str] | None:
+    """The columns in the first file of a Parquet scan, if it has one, without a Spark job."""
+    spark, paths = rows.sparkSession, rows._jdf.inputFiles()
+    if not len(paths):
+        return None
+    _, location = _locate(spark, unquote(paths[0]))
+    reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), location)
+    return [field.getName() for field in footer.getFileMetaData().getSchema().getFields()]
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file another name, which must be free."""
     system, location = _locate(spark, path)
