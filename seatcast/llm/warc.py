@@ -8,8 +8,10 @@ import gzip
 import hashlib
 import logging
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from seatcast.llm import warc_format
 from seatcast.llm.frames import stage, utf8
-from seatcast.runtime import concurrently
+from seatcast.runtime import concurrently, stacked
 from seatcast.sources import files
 
 log = logging.getLogger(__name__)
@@ -31,6 +33,8 @@ _HTTP_HEAD = (
     b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 )
 _BATCH_BYTES = 8 << 20
+_STREAMED_SUFFIXES = (".gz", ".warc")
+_LINE_END = "\r\n"
 _SCANNED = (
     "path string, offset long, length long, problem string, record_type string, record_id string,"
     " target_uri string, headers map<string, string>, payload_bytes long, payload_digest string,"
@@ -149,28 +153,28 @@ def read_warc(
 
     A record is intact if its gzip checksum, version line, mandatory headers, length and digest are
     right. After a failure the reader searches for the next member or version line that passes.
-    A member that inflates beyond ``max_member_bytes`` is quarantined as a possible gzip bomb.
+    A member that inflates beyond ``max_member_bytes`` is quarantined as a possible gzip bomb, and
+    a plain record that claims to be longer has a wrong length.
 
-    A task holds one whole file at a time, so files must be under 2 GB and fit in its memory. Empty
-    files and folders give no rows, a file that is no archive is one gap, and repeated records are
-    all returned.
+    Files named ``*.gz`` or ``*.warc`` are streamed, each by one task, and may be of any size. Their
+    offsets leave out a leading byte order mark. A file with another name must fit in a task's
+    memory. Empty files and folders give no rows, a file that is no archive is one gap, and repeated
+    records are all returned.
     """
     fields = to_arrow_schema(StructType.fromDDL(_SCANNED))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
-        for batch in batches:
-            for name, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for row in _scanned_rows(name, content.as_py(), max_member_bytes):
-                    rows.append(row if with_payloads else row | {"payload": None})
-                    held += row.get("payload_bytes", 0) + 1000
-                    if held >= _BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, fields)
-                        rows, held = [], 0
+        for name, parts in _by_file(batches):
+            for row in _scanned_rows(name, parts, max_member_bytes):
+                rows.append(row if with_payloads else row | {"payload": None})
+                held += row.get("payload_bytes", 0) + 1000
+                if held >= _BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, fields)
+                    rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, fields)
 
-    archives = spark.read.format("binaryFile").load(path).select("path", "content")
-    scanned = stage(archives.mapInArrow(scan, _SCANNED))
+    scanned = stage(_file_parts(spark, path).mapInArrow(scan, _SCANNED))
     gaps = scanned.where("problem IS NOT NULL").select("path", "offset", "length", "problem")
     count, lost = gaps.agg(F.count("*"), F.sum("length")).first()
     if count:
@@ -178,8 +182,44 @@ def read_warc(
     return Salvaged(scanned.where("problem IS NULL").drop("problem"), gaps)
 
 
-def _scanned_rows(path: str, data: bytes, max_member_bytes: int) -> Iterator[dict]:
-    for offset, length, records, problem in warc_format.salvage(data, max_member_bytes):
+def _file_parts(spark: SparkSession, path: str) -> DataFrame:
+    """Each file's raw bytes, as consecutive rows of one task: ``file_path, file_size, part``."""
+    name, file = F.col("_metadata.file_name"), ["_metadata.file_path", "_metadata.file_size"]
+    line = F.concat(F.col("value").cast("binary"), F.lit(_LINE_END.encode()))
+    others, streamed = spark.read.format("binaryFile").load(path), []
+    for suffix in _STREAMED_SUFFIXES:
+        streamed.append(_raw_lines(spark, path, suffix).select(*file, line.alias("part")))
+        others = others.where(~name.endswith(suffix))
+    return stacked([*streamed, others.select(*file, F.col("content").alias("part"))])
+
+
+def _raw_lines(spark: SparkSession, path: str, suffix: str) -> DataFrame:
+    """The files with a suffix under Hadoop's passthrough codec: neither unpacked nor split."""
+    passthrough = {
+        "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+        "io.compress.passthrough.extension": suffix,
+        # The shaded Hadoop client that comes with Spark knows the option by this name.
+        "org.apache.hadoop.shaded.io.compress.passthrough.extension": suffix,
+    }
+    reader = spark.read.options(**passthrough)
+    return reader.text(path, lineSep=_LINE_END, pathGlobFilter=f"*{suffix}")
+
+
+def _by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[bytes]]]:
+    """Each file's path and parts, less the final line end if the file had none."""
+
+    def parts(rows: Iterator[dict], size: int) -> Iterator[bytes]:
+        for row in rows:
+            yield row["part"][:size]
+            size -= len(row["part"])
+
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for (name, size), own in groupby(rows, itemgetter("file_path", "file_size")):
+        yield name, parts(own, size)
+
+
+def _scanned_rows(path: str, parts: Iterable[bytes], max_member_bytes: int) -> Iterator[dict]:
+    for offset, length, records, problem in warc_format.salvage(parts, max_member_bytes):
         place = {"path": path, "offset": offset, "length": length}
         if problem:
             yield place | {"problem": problem}

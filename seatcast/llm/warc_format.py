@@ -5,15 +5,17 @@ import gzip
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 MAX_MEMBER_BYTES = 256 << 20
+READ_AHEAD = 1 << 20
 _MAX_HEADER_BYTES = 16 << 20
 _READ_BYTES = 1 << 14
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b\x08"
-_VERSION_LINE = re.compile(rb"WARC/[01]\.[0-9]+\r\n")
+_VERSION_LINE = re.compile(rb"WARC/[01]\.[0-9]{1,2}\r\n")
+_LONGEST_START = len(b"WARC/0.18\r\n")
 _POSSIBLE_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
 _FOLDED_LINE = re.compile(r"\r\n[ \t]+")
 _CONTROL = re.compile(r"[\x00-\x1f\x7f]")
@@ -24,6 +26,10 @@ class Damage(ValueError):
     """Bytes that fail a check."""
 
 
+class Unfinished(Damage):
+    """Bytes that fail a check which more of them might still pass."""
+
+
 class Record(NamedTuple):
     """A checked record. Header names are in lower case."""
 
@@ -66,13 +72,13 @@ def _check_digest(label: str | None, content: bytes, what: str) -> None:
             raise Damage(f"wrong {what} digest")
 
 
-def _record_at(data: bytes, offset: int) -> tuple[Record, int]:
-    """The uncompressed record that starts at an offset, and where it ends."""
+def _record_at(data: bytes, offset: int, max_bytes: int) -> Stretch:
+    """The uncompressed record that starts at an offset."""
     if not (version := _VERSION_LINE.match(data, offset)):
         raise Damage("no version line")
     head_end = data.find(_BLANK_LINE, offset, offset + _MAX_HEADER_BYTES)
     if head_end < 0:
-        raise Damage("unfinished header")
+        raise Unfinished("unfinished header")
     head = _FOLDED_LINE.sub(" ", data[version.end() : head_end].decode(errors="replace"))
     fields = [line.partition(":") for line in head.split("\r\n")]
     names = [name.strip().lower() for name, _, _ in fields]
@@ -84,7 +90,9 @@ def _record_at(data: bytes, offset: int) -> tuple[Record, int]:
 
     start = head_end + len(_BLANK_LINE)
     end = start + int(headers["content-length"])
-    if not data.startswith(_BLANK_LINE, end):
+    if end - start <= max_bytes and len(data) < end + len(_BLANK_LINE):
+        raise Unfinished("wrong length")
+    if end - start > max_bytes or not data.startswith(_BLANK_LINE, end):
         raise Damage("wrong length")
     payload = block = data[start:end]
     _check_digest(headers.get("warc-block-digest"), block, "block")
@@ -92,7 +100,7 @@ def _record_at(data: bytes, offset: int) -> tuple[Record, int]:
         payload = block.partition(_BLANK_LINE)[2]
     if headers["warc-type"] != "revisit" and "warc-block-digest" not in headers:
         _check_digest(headers.get("warc-payload-digest"), payload, "payload")
-    return Record(headers, payload), end + len(_BLANK_LINE)
+    return Stretch(offset, end + len(_BLANK_LINE) - offset, [Record(headers, payload)])
 
 
 def _inflated(data: bytes, offset: int, max_bytes: int) -> tuple[bytes, int]:
@@ -100,7 +108,7 @@ def _inflated(data: bytes, offset: int, max_bytes: int) -> tuple[bytes, int]:
     inflater, content = zlib.decompressobj(wbits=31), bytearray()
     while not inflater.eof:
         if not (chunk := data[offset : offset + _READ_BYTES]):
-            raise Damage("unfinished gzip member")
+            raise Unfinished("unfinished gzip member")
         try:
             content += inflater.decompress(chunk)
         except zlib.error as error:
@@ -111,38 +119,84 @@ def _inflated(data: bytes, offset: int, max_bytes: int) -> tuple[bytes, int]:
     return bytes(content), offset - len(inflater.unused_data)
 
 
-def _stretch_at(data: bytes, offset: int, max_member_bytes: int) -> Stretch:
-    """The gzip member or plain record that starts at an offset."""
+def _member_or_record_at(data: bytes, offset: int, max_bytes: int) -> Stretch:
+    """The gzip member or plain record that starts at an offset. Members do not nest."""
     if not data.startswith(_GZIP_MAGIC, offset):
-        record, end = _record_at(data, offset)
-        return Stretch(offset, end - offset, [record])
-    content, end = _inflated(data, offset, max_member_bytes)
-    # A member within a member is never unpacked, since nothing fits into 0 bytes.
-    inner = list(salvage(content, max_member_bytes=0))
+        return _record_at(data, offset, max_bytes)
+    content, end = _inflated(data, offset, max_bytes)
+    inner = list(_stretches(_Window([content], READ_AHEAD), _record_at, max_bytes))
     records = [record for stretch in inner for record in stretch.records]
     problem = next((stretch.problem for stretch in inner if stretch.problem), None)
     return Stretch(offset, end - offset, records, problem)
 
 
-def salvage(data: bytes, max_member_bytes: int = MAX_MEMBER_BYTES) -> Iterator[Stretch]:
-    """Stretches that cover a whole file, in order.
-
-    After a failed check, reading goes on at the next gzip member or version line that passes all
-    checks, and the bytes up to there are one stretch with a ``problem``. An intact member with
-    damaged content has a problem too, beside the records that could be saved from it.
-    """
-    offset, gap = 0, None
-    while offset < len(data):
+class _Window:
+    """Some ``data`` of a file that arrives in parts, and the place ``at`` which it is read."""
+
+    def __init__(self, parts: Iterable[bytes], read_ahead: int):
+        self._parts, self._read_ahead, self._forgotten = iter(parts), read_ahead, 0
+        self.data, self.at = b"", 0
+
+    @property
+    def offset(self) -> int:
+        return self._forgotten + self.at
+
+    @property
+    def unread(self) -> int:
+        return len(self.data) - self.at
+
+    def widen(self) -> bool:
+        """Forget what was read and at least double the rest. False at the end of the file."""
+        fresh, size, wanted = [], 0, max(self.unread, self._read_ahead)
+        for part in self._parts:
+            fresh.append(part)
+            if (size := size + len(part)) >= wanted:
+                break
+        if size:
+            self.data = b"".join([self.data[self.at :], *fresh])
+            self._forgotten, self.at = self.offset, 0
+        return size > 0
+
+    def skip_to_next_start(self) -> None:
+        """Move on to the next gzip member or version line, or else to the end of the file."""
+        self.at += 1
+        while not (found := _POSSIBLE_START.search(self.data, self.at)):
+            self.at = max(self.at, len(self.data) - _LONGEST_START)
+            if not self.widen():
+                break
+        self.at = found.start() if found else len(self.data)
+
+
+def _stretches(
+    window: _Window, read: Callable[[bytes, int, int], Stretch], max_bytes: int
+) -> Iterator[Stretch]:
+    gap = None
+    while window.unread or window.widen():
         try:
-            stretch = _stretch_at(data, offset, max_member_bytes)
+            stretch = read(window.data, window.at, max_bytes)
         except Damage as damage:
-            gap = gap or Stretch(offset, len(data) - offset, [], str(damage))
-            following = _POSSIBLE_START.search(data, offset + 1)
-            offset = following.start() if following else len(data)
+            enough = max_bytes + _MAX_HEADER_BYTES if type(damage) is Unfinished else _LONGEST_START
+            if window.unread >= enough or not window.widen():
+                gap = gap or Stretch(window.offset, 0, [], str(damage))
+                window.skip_to_next_start()
             continue
         if gap:
-            yield gap._replace(length=offset - gap.offset)
-        yield stretch
-        offset, gap = offset + stretch.length, None
+            yield gap._replace(length=window.offset - gap.offset)
+        yield stretch._replace(offset=window.offset)
+        window.at, gap = window.at + stretch.length, None
     if gap:
-        yield gap
+        yield gap._replace(length=window.offset - gap.offset)
+
+
+def salvage(
+    parts: Iterable[bytes], max_member_bytes: int = MAX_MEMBER_BYTES, read_ahead: int = READ_AHEAD
+) -> Iterator[Stretch]:
+    """Stretches that cover a whole file, in order, however it is cut into ``parts``.
+
+    After a failed check, reading goes on at the next gzip member or version line that passes all
+    checks, and the bytes up to there are one stretch with a ``problem``. An intact member with
+    damaged content has a problem too, beside the records that could be saved from it.
+
+    Parts are fetched ``read_ahead`` bytes at a time, and more only to finish a longer record.
+    """
+    return _stretches(_Window(parts, read_ahead), _member_or_record_at, max_member_bytes)

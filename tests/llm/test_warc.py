@@ -3,15 +3,16 @@
 import base64
 import gzip
 import hashlib
+import random
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, chain, repeat
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from seatcast.llm import jobs, warc, warc_format
-from tests.llm.support import prose
+from tests.llm.support import peak_bytes, prose
 
 PAGES = "page_id long, url string, html string"
 
@@ -35,7 +36,7 @@ def test_damage_costs_only_the_records_that_it_touches(zipped, start, removed, i
     parts = [record(number, zipped) for number in range(8)]
     whole, bounds = b"".join(parts), list(accumulate(map(len, parts), initial=0))
     data = whole[:start] + inserted + whole[start + removed :]
-    stretches = list(warc_format.salvage(data))
+    stretches = list(warc_format.salvage([data]))
 
     ends = list(accumulate((stretch.length for stretch in stretches), initial=0))
     assert [stretch.offset for stretch in stretches] == ends[:-1] and ends[-1] == len(data)
@@ -59,11 +60,48 @@ DAMAGED = {
 @pytest.mark.parametrize("problem", DAMAGED)
 def test_each_check_names_its_gap(problem):
     data = record(0) + DAMAGED[problem] + record(2, False) + record(3)
-    stretches = list(warc_format.salvage(data, max_member_bytes=5000))
+    stretches = list(warc_format.salvage([data], max_member_bytes=5000))
     assert numbers_in(stretches) == [0, 2, 3]
     assert stretches[1] == (len(record(0)), len(DAMAGED[problem]), [], problem)
 
 
+@given(
+    st.lists(st.sampled_from([*DAMAGED.values(), record(0), record(2, False)]), max_size=8),
+    st.integers(1, 300),
+)
+def test_result_does_not_depend_on_how_the_bytes_arrive(pieces, size):
+    data = b"".join(pieces)
+    parts = [data[start : start + size] for start in range(0, len(data), size)]
+    at_once = list(warc_format.salvage([data], 5000))
+    assert list(warc_format.salvage(parts, 5000, read_ahead=1)) == at_once
+
+
+def test_a_long_gap_is_crossed_without_holding_it():
+    parts = chain([record(0)], repeat(bytes(1 << 16), 500), [record(1)])
+    stretches = []
+    peak = peak_bytes(lambda: stretches.extend(warc_format.salvage(parts)))
+    assert numbers_in(stretches) == [0, 1] and stretches[1].length == 500 << 16
+    assert peak < 4 * warc_format.READ_AHEAD
+
+
+def test_files_larger_than_a_partition_arrive_byte_for_byte(spark, tmp_path):
+    noise = b"\r\r\n\n\r" + random.Random(0).randbytes(200_000) + b"\r"
+    body = b"".join(record(n, n % 2 == 0) + noise * (n % 40 == 0) for n in range(200))
+    endings = {"a.warc.gz": b"", "b.warc.gz": b"\r\n", "c d.warc": b"\r", "e.warc": b"", "f": b"?"}
+    for name, ending in endings.items():
+        (tmp_path / name).write_bytes(body + ending)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 100_000)
+    try:
+        salvaged = warc.read_warc(spark, str(tmp_path))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    stretches = [s for ending in endings.values() for s in warc_format.salvage([body + ending])]
+    gaps = Counter((s.offset, s.length, s.problem) for s in stretches if s.problem)
+    assert Counter(salvaged.gaps.drop("path").collect()) == gaps
+    found = Counter(int(row.record_id) for row in salvaged.records.collect())
+    assert found == dict.fromkeys(range(200), len(endings))
+
+
 def test_reader_returns_records_and_gaps_of_all_files(spark, tmp_path, caplog):
     contents = {
         "cut.warc.gz": record(0) + record(1)[:50],
