@@ -1,6 +1,6 @@
 """NumPy helpers for ragged data and hashing, used inside tasks."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -33,6 +33,24 @@ def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(values, return_counts=True)
 
 
+def distinct_across(batches: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """``distinct`` for one or more batches together, holding little more than its result."""
+    held = []
+    for batch in batches:
+        held.append(distinct(batch))
+        if sum(len(values) for values, _ in held[1:]) > len(held[0][0]):
+            held = [_added(held)]
+    return _added(held) if len(held) > 1 else held[0]
+
+
+def _added(tallies: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    values, counts = map(np.concatenate, zip(*tallies))
+    order = values.argsort(kind="stable")
+    values = values[order]
+    starts = np.flatnonzero(np.r_[True, values[1:] != values[:-1]][: len(values)])
+    return values[starts], np.add.reduceat(counts[order], starts)
+
+
 def binary_parts(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a binary column without nulls, and the offsets of its values in them."""
     values = values.cast(pa.large_binary())

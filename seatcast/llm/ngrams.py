@@ -7,7 +7,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from seatcast.llm.text import SPACE, folded, is_alphanumeric, text_chunks
+from seatcast.llm.arrays import distinct_across
+from seatcast.llm.text import SPACE, folded, is_alphanumeric, text_chunks, text_pieces
 
 # A prime near the 32-bit golden ratio.
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -31,35 +32,43 @@ class Ngrams:
         """The number of possible features."""
         return 1 << self.bits
 
-    def _keys(self, texts: pa.Array) -> np.ndarray:
-        """Every occurrence of an n-gram as one integer: the text's number, then the feature."""
-        codes, starts = folded(texts, self.keep)
-        wanted = codes != SPACE
-        wanted[1:] |= codes[:-1] != SPACE
-        wanted[starts[:-1]] = True
+    def _keys(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Batches of every n-gram as one integer: the text's number, then the feature."""
         numbers = np.arange(len(texts), dtype=np.min_scalar_type(len(texts) << self.bits))
-        codes, owner = codes[wanted], np.repeat(numbers << self.bits, np.diff(starts))[wanted]
-
+        codes, owner, longest = np.zeros(0, np.uint32), numbers[:0], max(self.sizes)
+        for pieces, text in text_pieces(texts):
+            # The end of the chunk before is carried over, for the n-grams that span a cut.
+            (fresh, starts), carried = folded(pieces, self.keep), min(len(codes), longest)
+            codes = np.r_[codes[-longest:], fresh]
+            owner = np.r_[owner[-longest:], np.repeat(numbers[text] << self.bits, np.diff(starts))]
+            wanted = np.r_[True, (codes[:-1] != SPACE) | (owner[:-1] != owner[1:])]
+            wanted |= codes != SPACE
+            codes, owner = codes[wanted], owner[wanted]
+            yield self._hashed(codes, owner, carried)
+
+    def _hashed(self, codes: np.ndarray, owner: np.ndarray, carried: int) -> np.ndarray:
+        """The keys of the n-grams that lie in one text and end after the ``carried`` codes."""
         keys, hashes = [], np.zeros(len(codes) + 1, np.uint32)
         for size in range(1, max(self.sizes) + 1):
             hashes = ((hashes ^ (hashes >> 15))[:-1] + codes[size - 1 :]) * _MULTIPLIER
             if size in self.sizes:
-                first, last = owner[: len(hashes)], owner[size - 1 :]
-                keys.append((first | hashes >> (32 - self.bits))[first == last])
+                first = owner[: len(hashes)]
+                wanted = first == owner[size - 1 :]
+                wanted[: max(carried - size + 1, 0)] = False
+                keys.append((first | hashes >> (32 - self.bits))[wanted])
         return np.concatenate(keys)
 
     def _parts(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return (keys >> self.bits).astype(np.intp), (keys & (self.features - 1)).astype(np.intp)
 
-    def occurrences(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The text and the feature of every n-gram."""
-        return self._parts(self._keys(texts))
+    def occurrences(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Batches of the text and the feature of every n-gram."""
+        return map(self._parts, self._keys(texts))
 
     def counted(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text, feature and count of each feature that a text has, ordered by text."""
-        keys = np.sort(self._keys(texts))
-        starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
-        return *self._parts(keys[starts]), np.diff(starts, append=len(keys))
+        keys, counts = distinct_across(self._keys(texts))
+        return *self._parts(keys), counts
 
     def present(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The text and feature of each feature that a text has, however often."""
@@ -70,7 +79,11 @@ class Ngrams:
 
         Each task sums what it reads, so the shuffle behind this grows with tasks and not with text.
         """
-        find = self.present if once_per_text else self.occurrences
+
+        def find(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            if once_per_text:
+                return (self.present(texts[chunk]) for chunk in text_chunks(texts))
+            return self.occurrences(texts)
 
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts = {}
@@ -81,9 +94,8 @@ class Ngrams:
                         if len(counts) * self.features >= _COUNTERS_PER_TASK:
                             yield from _emptied(counts)
                         counts[label] = np.zeros(self.features, np.int64)
-                    texts = batch["text"].filter(labels == label)
-                    for chunk in text_chunks(texts):
-                        np.add.at(counts[label], find(texts[chunk])[1], 1)
+                    for _, feature in find(batch["text"].filter(labels == label)):
+                        np.add.at(counts[label], feature, 1)
             yield from _emptied(counts)
 
         schema = "label long, feature long, count long"

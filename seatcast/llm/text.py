@@ -1,5 +1,6 @@
 """Characters, hashed words and word shingles for batches of UTF-8 texts."""
 
+import re
 import unicodedata
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -8,11 +9,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from seatcast.llm.arrays import chunks, expand, offsets_of, span_hashes
+from seatcast.llm.arrays import binary_parts, chunks, expand, offsets_of, span_hashes
 
 # Texts are worked on in chunks of about this size, so that the arrays stay in the CPU's cache.
 CHUNK_BYTES = 1 << 16
 SPACE = ord(" ")
+_WHITE_SPACE = re.compile(rb"\s")
 
 
 def is_visible(character: str) -> bool:
@@ -35,6 +37,21 @@ def text_chunks(texts: pa.Array) -> Iterator[slice]:
     return chunks(pc.binary_length(texts).to_numpy() + 2, CHUNK_BYTES)
 
 
+def text_pieces(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """Chunks in which long texts are cut up at white space, and the text that each piece is of."""
+    data, offsets = binary_parts(texts)
+    cuts = []
+    for text in np.flatnonzero(np.diff(offsets) > CHUNK_BYTES):
+        at, end = offsets[text : text + 2].tolist()
+        while found := _WHITE_SPACE.search(data, at + CHUNK_BYTES, end):
+            cuts.append(at := found.start())
+    places = np.searchsorted(offsets, cuts)
+    owner = np.insert(np.arange(len(texts)), places, places - 1)
+    buffers = [None, pa.py_buffer(np.insert(offsets, places, cuts)), pa.py_buffer(data)]
+    pieces = pa.Array.from_buffers(pa.large_binary(), len(owner), buffers)
+    return ((pieces[chunk], owner[chunk]) for chunk in text_chunks(pieces))
+
+
 def folded(texts: pa.Array, keep: Callable[[str], bool]) -> tuple[np.ndarray, np.ndarray]:
     """Lower-case code points of the texts, each between two spaces, and the texts' offsets.
 
@@ -60,15 +77,14 @@ class Words:
     @classmethod
     def of(cls, texts: pa.Array, keep: Callable[[str], bool] = is_visible) -> "Words":
         """Split at least one text into runs of kept characters, ignoring case."""
-        parts = []
-        for chunk in text_chunks(texts):
-            codes, starts = folded(texts[chunk], keep)
+        parts, counts = [], np.zeros(len(texts), np.int64)
+        for pieces, text in text_pieces(texts):
+            codes, starts = folded(pieces, keep)
             edges = np.flatnonzero(np.diff(codes != SPACE)) + 1
             begin, end = edges[::2], edges[1::2]
-            counts = np.diff(np.searchsorted(begin, starts))
-            parts.append((span_hashes(codes, begin, end), end - begin, counts))
-        hashes, lengths, counts = map(np.concatenate, zip(*parts))
-        return cls(hashes, lengths, offsets_of(counts))
+            np.add.at(counts, text, np.diff(np.searchsorted(begin, starts)))
+            parts.append((span_hashes(codes, begin, end), end - begin))
+        return cls(*map(np.concatenate, zip(*parts)), offsets_of(counts))
 
     @property
     def counts(self) -> np.ndarray:

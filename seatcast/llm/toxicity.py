@@ -157,11 +157,10 @@ def _sample(
         columns[features] = np.arange(len(features))
         for texts in batches:
             bits = np.zeros((len(texts), width), np.uint8)
-            for chunk in text_chunks(texts):
-                row, feature = training.ngrams.occurrences(texts[chunk])
+            for row, feature in training.ngrams.occurrences(texts):
                 known = np.flatnonzero(columns[feature] >= 0)
                 byte, bit = np.divmod(columns[feature[known]], 8)
-                np.bitwise_or.at(bits[chunk], (row[known], byte), (128 >> bit).astype(np.uint8))
+                np.bitwise_or.at(bits, (row[known], byte), (128 >> bit).astype(np.uint8))
             yield pa.array(map(bytes, bits), pa.binary())
 
     rows = rows.withColumn("lot", F.xxhash64(F.lit(training.seed), "text", "label"))

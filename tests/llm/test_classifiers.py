@@ -24,8 +24,8 @@ def test_ngrams_of_a_text_do_not_depend_on_its_neighbours():
     texts, ngrams = [b"Ab,  ab!", b"", b"\xff", "éa".encode()], Ngrams((1, 3), bits=20)
     row, feature, count = ngrams.counted(pa.array(texts))
     for number, text in enumerate(texts):
-        alone = Counter(ngrams.occurrences(pa.array([text]))[1])
-        assert dict(zip(feature[row == number], count[row == number])) == alone
+        [(_, alone)] = ngrams.occurrences(pa.array([text]))
+        assert dict(zip(feature[row == number], count[row == number])) == Counter(alone)
     by_hand = Counter(" ab ab "[i : i + n] for n in (1, 3) for i in range(8 - n))
     assert sorted(count[row == 0]) == sorted(by_hand.values())
 
