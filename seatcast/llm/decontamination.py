@@ -12,6 +12,7 @@ near variants finds all of them (Norouzi, Punjani and Fleet, 2012).
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ _BLOCK_VALUES = 1 << 16
 # A word weighs its length up to this; with windows of at most so many words, sums fit 16 bits.
 _MAX_WORD_WEIGHT = 16
 _MAX_WINDOW_WORDS = 4000
+_WORDS_AT_ONCE = 1 << 15
 _CANDIDATES_AT_ONCE = 1 << 20
 _MATCHES = "digest binary, item long, similarity double"
 
@@ -107,23 +109,42 @@ def _length_class(words: int) -> int:
     return length
 
 
+def _distinct_rows(*columns: np.ndarray) -> list[np.ndarray]:
+    """Columns of equal length, reduced to one row for each combination of their values."""
+    order = np.lexsort(columns)
+    changes = np.any([np.diff(column[order]) != 0 for column in columns], axis=0)
+    return [column[order[np.r_[True, changes]]] for column in columns]
+
+
+def _strips(words: Words) -> Iterator[tuple[int, Words]]:
+    """The words in strips, each with the place of its first. Long texts are cut with an overlap.
+
+    Cuts are counted from a text's own start, so its windows do not depend on its neighbours.
+    """
+    text, turn = expand(np.maximum(words.counts - 1, 0) // _WORDS_AT_ONCE)
+    cuts = words.offsets[text] + (turn + 1) * _WORDS_AT_ONCE
+    for first, cut in pairwise([0, *cuts.tolist(), len(words.hashes)]):
+        own = slice(first, cut + _MAX_WINDOW_WORDS)
+        offsets = np.clip(words.offsets, own.start, own.stop) - first
+        yield first, Words(words.hashes[own], words.lengths[own], offsets)
+
+
 class _Windows:
-    """The indexed windows of all items of one length class."""
+    """Every window of all items of one length class, indexed by its fingerprint."""
 
     def __init__(self, items: Words, hasher: SimHasher, own: np.ndarray, length: int, radius: int):
         self.step = math.ceil(length / 8)
         self.size = length - self.step + 1
         member, place = expand(items.counts[own] - self.size + 1)
-        # One step's worth of places meets every alignment. Three cover an item of ordinary length
-        # whole; of a longer one they are its start, middle and end.
-        from_end = items.counts[own[member]] - self.size - place
-        indexed = (np.minimum(place, from_end) < self.step) | (abs(place - from_end) <= self.step)
-        self.item, self.place = own[member[indexed]], place[indexed]
-        begin = items.offsets[self.item] + self.place
-        self.index = HammingIndex(hasher.fingerprints(begin, begin + self.size), radius)
-
-    def candidates(self, words: Words, hasher: SimHasher) -> Iterator[np.ndarray]:
-        """Batches of rows (text, item, the word at which the item would begin, to one step)."""
+        begin = items.offsets[own[member]] + place
+        # Places matter only to one step, so neighbours with equal fingerprints share an entry.
+        fingerprints, self.item, self.place = _distinct_rows(
+            hasher.fingerprints(begin, begin + self.size), own[member], place + -place % self.step
+        )
+        self.index = HammingIndex(fingerprints, radius)
+
+    def candidates(self, words: Words, hasher: SimHasher) -> Iterator[list[np.ndarray]]:
+        """Batches of (text, item, the word at which the item would begin, to one step)."""
         last = np.maximum(words.counts - self.size, 0)
         text, turn = expand(np.where(words.counts > 0, -(-last // self.step) + 1, 0))
         begin = words.offsets[text] + np.minimum(turn * self.step, last[text])
@@ -131,8 +152,7 @@ class _Windows:
         for window, stored in self.index.search(hasher.fingerprints(begin, end)):
             if len(window):
                 start = begin[window] - self.place[stored]
-                start -= (start - words.offsets[text[window]]) % self.step
-                yield np.unique(np.stack([text[window], self.item[stored], start], axis=1), axis=0)
+                yield _distinct_rows(text[window], self.item[stored], start)
 
 
 class _ItemIndex:
@@ -160,9 +180,19 @@ class _ItemIndex:
         shingles = span_hashes(words.hashes, begin, begin + self.search.shingle_words)
         return shingles ^ scramble(item.astype(np.uint64))
 
-    def _similarities(self, words: Words, candidates: np.ndarray) -> np.ndarray:
+    def _candidates(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Batches of (text, item, start) that are small enough to be verified at once."""
+        for first, strip in _strips(words):
+            hasher = SimHasher(strip)
+            for windows in self.windows:
+                for text, item, start in windows.candidates(strip, hasher):
+                    for chunk in chunks(self.lengths[item], _CANDIDATES_AT_ONCE):
+                        yield text[chunk], item[chunk], first + start[chunk]
+
+    def _similarities(
+        self, words: Words, text: np.ndarray, item: np.ndarray, start: np.ndarray
+    ) -> np.ndarray:
         """Exact similarities; a margin on both sides allows for added and dropped words."""
-        text, item, start = candidates.T
         margin = self.lengths[item] // 8 + 1
         begin = np.maximum(start - margin, words.offsets[text])
         end = np.minimum(start + self.lengths[item] + 2 * margin, words.offsets[text + 1])
@@ -176,13 +206,10 @@ class _ItemIndex:
     def matches(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Batches of (text, item, similarity) that reach the threshold."""
         words = Words.of(texts, is_alphanumeric)
-        hasher = SimHasher(words)
-        for windows in self.windows:
-            for found in windows.candidates(words, hasher):
-                for chunk in chunks(self.lengths[found[:, 1]], _CANDIDATES_AT_ONCE):
-                    similarity = self._similarities(words, found[chunk])
-                    if (leaked := similarity >= self.search.threshold).any():
-                        yield found[chunk][leaked, 0], found[chunk][leaked, 1], similarity[leaked]
+        for text, item, start in self._candidates(words):
+            similarity = self._similarities(words, text, item, start)
+            if (leaked := similarity >= self.search.threshold).any():
+                yield text[leaked], item[leaked], similarity[leaked]
 
 
 def _matches(texts: DataFrame, block: pa.Table, search: LeakSearch) -> DataFrame:
