@@ -1,8 +1,10 @@
 """Small file operations on whatever file system a path names."""
 
 import json
+import re
 from urllib.parse import unquote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -11,6 +13,17 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """The full address of a path, which means the same on every machine of the cluster."""
+    system, location = _locate(spark, str(path))
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
+def from_task(address: str) -> tuple[FileSystem, str]:
+    """The file system and the path by which Python code in a task reaches a ``uri``."""
+    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", address))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     system, location = _locate(spark, path)
