@@ -5,20 +5,28 @@ Tables: ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id,
 label), each stored as ``<name>.parquet``.
 """
 
+import hashlib
+import os
 from itertools import cycle
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatcast.functions.arrays import constant
 from seatcast.llm import mixing, toxicity, warc
+from seatcast.llm.clustering import assign_clusters, fit_centroids
 from seatcast.llm.decontamination import find_leaks
 from seatcast.llm.embedding_dedup import near_duplicate_vectors
-from seatcast.llm.frames import utf8
+from seatcast.llm.frames import attach, stage, utf8
 from seatcast.llm.html_extraction import extract_main_text
 from seatcast.llm.jaccard_join import jaccard_classes
 from seatcast.llm.language_id import identify_language, train_language_id
 from seatcast.llm.sharding import assign_shards
 from seatcast.llm.suffix_dedup import remove_repeats
+from seatcast.llm.token_files import read_tokens, write_tokens
+from seatcast.llm.tokenizing import Vocabulary
+from seatcast.llm.vector_codes import compress, fit_codebooks
 from seatcast.runtime import scratch_folder, small_table
 
 SHARDS = 8
@@ -28,6 +36,9 @@ SHARD_DIMENSIONS = ("lang", "source", "n_chars")
 MIX_WEIGHTS = (3, 1, 2)
 MIX_BUDGET = 1.5
 MIX_MAX_PASSES = 2
+# The standard vocabulary, which drops white space, and the id that follows every document.
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_ID = 2
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -150,3 +161,52 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     mixed = mixing.mix(corpus, targets, MIX_MAX_PASSES)
     joined = mixed.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
     return joined.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
+
+
+def _sha256(numbers: np.ndarray) -> str:
+    return hashlib.sha256(",".join(map(str, numbers.flat)).encode()).hexdigest()
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's place among eight clusters, their inertia and a hash of its centroid."""
+    vectors = table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    centroids = fit_centroids(vectors)
+    assigned = stage(assign_clusters(vectors, centroids).drop("embedding"))
+    inertia = dict.fromkeys(range(len(centroids.vectors)), 0)
+    inertia |= assigned.groupBy("cluster").sum("distance").collect()
+    hashes = constant(map(_sha256, centroids.vectors), "string")
+    return assigned.select(
+        "*",
+        F.get(constant(inertia.values(), "long"), "cluster").alias("cluster_inertia"),
+        F.lit(sum(inertia.values())).cast("long").alias("inertia"),
+        F.get(hashes, "cluster").alias("centroid_sha256"),
+    )
+
+
+def export_token_ids(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write the documents' token ids under ``tokens``, and list them as they read back from there.
+
+    The vocabulary lies in ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names.
+    """
+    definition = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    folder = f"{out_dir or scratch_folder(spark)}/tokens"
+    docs = table(spark, data_dir, "documents")
+    write_tokens(docs, folder, Vocabulary.load(definition, END_ID, by_words=True))
+    return read_tokens(spark, folder, with_ids=False)
+
+
+def compress_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's four-byte code, its error and its label's, and a hash of the codebooks."""
+    vectors = table(spark, data_dir, "embeddings").select("vec_id", "label", "embedding")
+    codebooks = fit_codebooks(vectors)
+    coded = stage(compress(vectors, codebooks).drop("embedding"))
+    per_label = stage(coded.groupBy("label").agg(F.sum("error").alias("label_error")))
+    return attach(coded, per_label, label=F.col("label")).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(_sha256(codebooks.entries)).alias("codebooks_sha256"),
+    )

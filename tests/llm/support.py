@@ -1,13 +1,18 @@
 """Made-up texts and brute-force helpers for the tests of the corpus operators."""
 
+import hashlib
+import math
 import random
 import tracemalloc
 from collections.abc import Callable, Iterable
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SYLLABLES = "ba de fi go hu ja ke li mo nu pa re si to vu wa xe yi zo".split()
+VECTORS = "vec_id long, embedding array<float>, label int"
+UNUSABLE_VECTORS = [None, [], *([0.5] * 63 + [x] for x in (None, math.nan, math.inf, -math.inf))]
 
 
 def words(count: int, seed: object) -> list[str]:
@@ -52,3 +57,19 @@ def smallest_reachable(nodes: Iterable[int], edges: Iterable[tuple[int, int]]) -
             merged = members[a] | members[b]
             members.update(dict.fromkeys(merged, merged))
     return {node: min(group) for node, group in members.items()}
+
+
+def plain_k_means(points: np.ndarray, centres: np.ndarray, rounds: int) -> tuple:
+    """Integer k-means from all distances: the centres, and each point's centre and distance."""
+    centres = centres.copy()
+    for remaining in range(rounds, -1, -1):
+        distances = ((points[:, None] - centres) ** 2).sum(axis=2)
+        owners = distances.argmin(axis=1)
+        for owner in set(owners) if remaining else ():
+            centres[owner] = points[owners == owner].sum(axis=0) // (owners == owner).sum()
+    return centres, owners, distances.min(axis=1)
+
+
+def sha256_of(numbers: np.ndarray) -> str:
+    """The hash of whole numbers written in decimal, with commas between them."""
+    return hashlib.sha256(",".join(map(str, numbers.ravel().tolist())).encode()).hexdigest()
