@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from seatcast.columns import JOURNEY, LABEL
 from seatcast.functions.numeric import rms, whole_seats
+from seatcast.runtime import stacked
 
 # A phase predicts the split of its own name, having learnt from the splits listed here.
 LEARNS_FROM = {
@@ -43,10 +44,20 @@ class LabelSummary:
         """The number of rows that a phase learns from."""
         return self.rows(*LEARNS_FROM[phase])
 
+    def mean(self, *splits: str) -> float | None:
+        """The mean label in the given splits."""
+        known = [self.splits[split] for split in splits if split in self.splits]
+        return sum(n * mean for n, mean, _ in known) / self.rows(*splits) if known else None
+
+    def deviation(self, *splits: str) -> float:
+        """The standard deviation of the label in the given splits, which must have rows."""
+        known, centre = [self.splits[s] for s in splits if s in self.splits], self.mean(*splits)
+        squares = sum(n * (variance + (mean - centre) ** 2) for n, mean, variance in known)
+        return math.sqrt(squares / self.rows(*splits))
+
     def baseline(self, phase: str) -> float | None:
         """The mean label of the rows that a phase learns from."""
-        known = [self.splits[split] for split in LEARNS_FROM[phase] if split in self.splits]
-        return sum(n * mean for n, mean, _ in known) / self.fitting_rows(phase) if known else None
+        return self.mean(*LEARNS_FROM[phase])
 
     def baseline_rmse(self, phase: str) -> float | None:
         """The error, in a backtest phase, of always predicting that mean."""
@@ -65,7 +76,7 @@ def averaged(predictions: DataFrame) -> DataFrame:
 def errors(predictions: DataFrame) -> dict[str, dict[str, float]]:
     """RMSE by backtest phase and experiment, with the members' average as ``ENSEMBLE``."""
     labelled = predictions.where(F.col(LABEL).isNotNull())
-    everyone = labelled.unionByName(averaged(labelled).withColumn("experiment", F.lit(ENSEMBLE)))
+    everyone = stacked([labelled, averaged(labelled).withColumn("experiment", F.lit(ENSEMBLE))])
     scores = everyone.groupBy("phase", "experiment").agg(rms(F.col("prediction") - F.col(LABEL)))
     result: dict[str, dict[str, float]] = {"val": {}, "holdout": {}}
     for phase, experiment, rmse in sorted(scores.collect()):

@@ -1,221 +1,194 @@
-"""Labelled rows laid out for boosting: one byte per value, in blocks that stay on the executors.
-
-Boosting passes over the same rows thousands of times and carries a residual per row from pass to
-pass. The blocks are therefore an RDD of arrays, with which the residuals are paired without a
-shuffle. Both are checkpointed in the shared folder, so a lost executor costs no finished tree.
-"""
+"""Labelled rows for boosting, and how they are dealt to the workers as one byte per value."""
 
 import math
-import operator
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import closing
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatcast.columns import LABEL, SEED
 from seatcast.features.matrix import Matrix
-from seatcast.functions.arrow import to_lists, to_matrix
-from seatcast.models.histograms import MAX_BLOCK_ROWS, MISSING, Block, Residuals, Tree, widened
-from seatcast.runtime import shared_folder
-
-MAX_BINS = MISSING
-# What a block is meant to hold. Rows are dealt by hash, so this leaves ample room to its limit.
-BLOCK_ROWS = MAX_BLOCK_ROWS // 2
-BLOCK_VALUES = 1 << 28
-# Bin edges are quantiles of about this many rows. All rows are binned and fitted.
-QUANTILE_ROWS = 50_000
-_FEATURES_PER_TASK = 128
-_TREES_PER_CHECKPOINT = 16
-_ROUNDING = 1e-12
+from seatcast.models.binning import Bins, Scheme, by_piece
+from seatcast.models.exchange import circle_sizes
+from seatcast.models.growth import Seat
+from seatcast.models.workers import Assignment, Block
+
+# The setting that says how much memory a worker's rows may take, and its default.
+WORKER_BYTES_SETTING, WORKER_BYTES = "spark.seatcast.boosting.workerBytes", 4 << 30
+# While slots last, a team gets a worker for so many values that it holds, and one for so many that
+# are offered to a tree. With fewer of those, a worker would mostly wait for exchanges.
+HELD_VALUES, OFFERED_VALUES = 1 << 27, 330_000
+# What a worker needs for each row of each model: its residual, its node and passing copies.
+_STATE_BYTES = 64
+# Moving a row down a level costs about as much as sending so many cells of a histogram.
+_CELLS_PER_ROW = 2
+_ROW = np.dtype([("label", "f8"), ("split", "u1")])
+_LABELS = -1
 
 
 @dataclass(frozen=True)
-class Coding:
-    """How codes and residuals relate to the matrix.
+class TrainingSet:
+    """``rows`` with ``row_id``, ``split`` and the label, and their features in ``pieces``.
 
-    A value's code is the number of its feature's ``cuts`` below it. Labels are counted from their
-    mean, ``base``, in multiples of ``unit``.
+    A piece has ``row_id, split, first, values``: a run of the row's features, which starts at the
+    position ``first`` of ``names``. Features that are in none of a row's pieces are missing. A very
+    wide matrix can thus be fitted without ever putting a whole row together.
     """
 
+    rows: DataFrame
+    pieces: DataFrame
     names: list[str]
-    cuts: np.ndarray
-    base: float
-    unit: float
-
-    def columns(self, features: Iterable[str]) -> np.ndarray:
-        """The positions of those features that take at least two finite values."""
-        place = {name: index for index, name in enumerate(self.names)}
-        columns = np.array([place[name] for name in features], int)
-        return columns[~np.isnan(self.cuts[columns, 0])]
-
-
-@dataclass(frozen=True)
-class TrainingSet:
-    """A matrix as ``Block`` objects, one per partition. Use it in a ``with`` statement."""
-
-    coding: Coding
-    blocks: RDD
 
     @classmethod
-    def of(
-        cls,
-        matrix: Matrix,
-        in_fit: Column | None = None,
-        bins: int = MAX_BINS,
-        block_rows: int = BLOCK_ROWS,
-    ) -> "TrainingSet":
-        """Lay out labelled rows. Those that are not ``in_fit`` serve only to validate."""
-        rows = matrix.rows.select(
-            F.xxhash64(F.lit(SEED), "row_id").alias("row_hash"),
-            F.col(LABEL).alias("label"),
-            (F.lit(True) if in_fit is None else in_fit).alias("in_fit"),
-            "feature_values",
-        )
-        label = F.when(F.col("in_fit"), F.col("label"))
-        figures = rows.agg(F.count("*"), F.count(label), F.avg(label), F.max(label) - F.min(label))
-        total, fitted, base, spread = figures.first()
-        if not fitted:
-            raise ValueError("There are no labelled rows to fit on")
-        drawn = (F.col("row_hash") / 2.0**64 + 0.5) * fitted <= QUANTILE_ROWS
-        cuts = _cuts(rows.where(F.col("in_fit") & drawn), len(matrix.names), min(bins, MAX_BINS))
-        coding = Coding(matrix.names, cuts, base, spread or 1.0)
-
-        count = math.ceil(total * max(1 / block_rows, len(matrix.names) / BLOCK_VALUES))
-        coded = _coded(rows.withColumn("label", (F.col("label") - base) / coding.unit), cuts)
-        shared_folder(rows.sparkSession)
-        return cls(coding, _kept(coded.repartition(count, "row_hash").rdd.mapPartitions(_as_block)))
-
-    def __enter__(self) -> "TrainingSet":
-        return self
-
-    def __exit__(self, *_) -> None:
-        self.blocks.unpersist()
-
-    def run(self, learn: Callable):
-        """Call ``learn`` with the residuals of all rows, which start as their labels.
-
-        Each question that it asks of them is a Spark job over all blocks. If there is only one
-        block, ``learn`` is sent to it instead, which gives the same answers without round trips.
-        """
-        if self.blocks.getNumPartitions() == 1:
-            return self.blocks.map(lambda block: learn(Residuals(block, block.labels))).collect()[0]
-        with closing(_SpreadResiduals(self.blocks)) as residuals:
-            return learn(residuals)
-
-
-class _SpreadResiduals:
-    """What ``Residuals`` is to one block, for all blocks together.
-
-    The blocks are read in full once per tree. Its levels read a cached copy of its own columns.
-    """
-
-    def __init__(self, blocks: RDD):
-        self.blocks, self.pending, self.tree = blocks, (), None
-        self.values = _kept(blocks.map(lambda block: block.labels))
-        self.narrowed = blocks.context.emptyRDD()
-
-    def _current(self) -> RDD:
-        pending = self.pending
-
-        def caught_up(pair: tuple[Block, np.ndarray]) -> Residuals:
-            residuals = Residuals(*pair)
-            for tree in pending:
-                residuals.subtract(tree)
-            return residuals
+    def of(cls, matrix: Matrix) -> "TrainingSet":
+        """A matrix with each row as one piece. If it has no splits, all its rows are ``train``."""
+        rows = matrix.rows
+        if "split" not in rows.columns:
+            rows = rows.withColumn("split", F.lit("train"))
+        pieces = rows.withColumns({"first": F.lit(0), "values": F.col("feature_values")})
+        return cls(rows, pieces, matrix.names)
+
+    def hashed(self, splits: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows and the pieces of some splits, known by a hash of their id, splits by number."""
+        row_hash = F.xxhash64(F.lit(SEED), "row_id").alias("row_hash")
+        number = (F.array_position(F.lit(list(splits)), F.col("split")) - 1).alias("split")
+        wanted = F.col("split").isin(*splits)
+        rows = self.rows.where(wanted).select(row_hash, F.col(LABEL).alias("label"), number)
+        pieces = self.pieces.where(wanted & F.lit(bool(self.names)))
+        return rows, pieces.select(row_hash, "first", "values")
 
-        return self.blocks.zip(self.values).map(caught_up)
 
-    def _total(self, tree: Tree, measure: Callable[[Residuals], np.ndarray]) -> np.ndarray:
-        """Add up the blocks' arrays in stages, so that no task receives more than about eight."""
-        if tree is not self.tree:
-            self.narrowed.unpersist()
-            self.tree, self.narrowed = tree, self._current().map(lambda own: own.narrowed(tree))
-            self.narrowed.persist(StorageLevel.MEMORY_AND_DISK)
-        stages = math.ceil(math.log(self.blocks.getNumPartitions(), 8))
-        return self.narrowed.map(measure).treeReduce(operator.add, stages)
-
-    def histograms(self, tree: Tree, nodes: np.ndarray) -> np.ndarray:
-        return self._total(tree, lambda own: widened(own.histograms(tree, nodes)))
-
-    def moments(self, tree: Tree) -> np.ndarray:
-        return self._total(tree, lambda own: own.moments(tree))
-
-    def subtract(self, tree: Tree) -> None:
-        self.pending += (tree,)
-        if len(self.pending) == _TREES_PER_CHECKPOINT:
-            updated = _kept(self._current().map(lambda own: own.values))
-            self.values.unpersist()
-            self.values, self.pending = updated, ()
-
-    def close(self) -> None:
-        self.values.unpersist()
-        self.narrowed.unpersist()
-
-
-def _kept(rdd: RDD) -> RDD:
-    rdd.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
-    rdd.count()
-    return rdd
-
-
-def _cuts(sample: DataFrame, width: int, bins: int) -> np.ndarray:
-    """The bin edges of each feature. Each task works out those of a strip of features."""
-
-    def by_strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = to_matrix(batch["feature_values"])
-            firsts = np.arange(0, width, _FEATURES_PER_TASK)
-            strips = [values[:, first : first + _FEATURES_PER_TASK].tobytes() for first in firsts]
-            yield pa.record_batch({"first": firsts, "values": pa.array(strips, pa.binary())})
-
-    def quantiles(strips: pa.Table) -> pa.Table:
-        first = strips["first"][0].as_py()
-        positions = np.arange(first, min(first + _FEATURES_PER_TASK, width))
-        values = np.frombuffer(b"".join(strips["values"].to_pylist())).reshape(-1, len(positions))
-        cuts = np.array([_edges(feature, bins) for feature in values.T])
-        return pa.table({"position": positions, "cuts": to_lists(cuts)})
-
-    strips = sample.select("feature_values").mapInArrow(by_strip, "first long, values binary")
-    found = strips.groupBy("first").applyInArrow(quantiles, "position long, cuts array<double>")
-    return to_matrix(found.toArrow().sort_by("position")["cuts"]) if width else np.empty((0, 1))
+@dataclass(frozen=True)
+class Layout:
+    """The workers of a stage: ``teams`` that each divide the rows and the columns among them."""
 
+    blocks: int
+    stripes: int = 1
+    teams: int = 1
 
-def _edges(values: np.ndarray, bins: int) -> np.ndarray:
-    """Edges just above the quantiles of the finite values, or NaN if those are all the same.
+    def __post_init__(self):
+        if min(self.blocks, self.stripes, self.teams) < 1 or circle_sizes(self.team_size) is None:
+            raise ValueError("A team's size must be a product of the numbers from 1 to 8")
 
-    An edge lies midway to the next clearly greater value, so rounding noise moves no row over it.
-    """
-    values = np.sort(values[np.isfinite(values)])
-    if not len(values) or values[0] == values[-1]:
-        return np.full(bins - 1, np.nan)
-    below = values[(len(values) - 1) * np.arange(bins - 1) // (bins - 1)]
-    noise = _ROUNDING * np.maximum(np.abs(below), abs(below[len(below) // 2]))
-    return below / 2 + values.take(values.searchsorted(below + noise, "right"), mode="clip") / 2
+    @property
+    def team_size(self) -> int:
+        """The number of workers in a team."""
+        return self.blocks * self.stripes
 
+    def seat(self, worker: int) -> tuple[int, Seat]:
+        """A worker's team and its seat there."""
+        team, place = divmod(worker, self.team_size)
+        return team, Seat(place // self.stripes, self.blocks, place % self.stripes, self.stripes)
 
-def _coded(rows: DataFrame, cuts: np.ndarray) -> DataFrame:
-    """The rows with one byte per feature instead of their values."""
+    @classmethod
+    def chosen(cls, slots: int, rows: int, width: int, models: Sequence[Assignment]) -> "Layout":
+        """A layout for so many task slots. It affects the time of a fit, but not its trees.
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        A team grows with the work for a tree and with the matrix until it takes all slots; until
+        then, spare slots form more teams, which share out the models. More stripes mean smaller
+        histograms to add up but more rows for each worker to follow, so wide matrices get stripes
+        and long ones get blocks.
+        """
+        offered = np.mean([own.settings.feature_fraction * len(own.columns) for own in models])
+        needed = max(2, math.ceil(rows * width / HELD_VALUES))
+        wanted = max(needed, math.ceil(rows * offered / OFFERED_VALUES))
+        teams = max(1, min(len(models), slots // max(needed, wanted // 2)))
+        sizes = range(min(slots // teams, wanted), 0, -1)
+        size = next(size for size in sizes if circle_sizes(size) is not None)
+        cells = np.mean([_cells_per_level(model) for model in models])
+
+        def cost(stripes: int) -> float:
+            return cells * (1 / stripes - 1 / size) + _CELLS_PER_ROW * rows * stripes / size
+
+        stripes = min((count for count in range(1, size + 1) if size % count == 0), key=cost)
+        return cls(size // stripes, stripes, teams)
+
+    def require_room(
+        self, spark: SparkSession, rows: int, width: int, models: Sequence[Assignment]
+    ) -> None:
+        """Stop before the fit if a worker's share would not fit in its memory."""
+        schemes = len({Scheme.of(model.settings) for model in models})
+        per_row = schemes * width / self.stripes + _STATE_BYTES * len(models) / self.teams
+        needed = int(per_row * rows / self.blocks)
+        if needed > int(spark.conf.get(WORKER_BYTES_SETTING, str(WORKER_BYTES))):
+            raise MemoryError(
+                f"Each of {self.team_size} boosting workers would hold {needed} bytes;"
+                f" add executors or raise {WORKER_BYTES_SETTING}"
+            )
+
+
+def _cells_per_level(model: Assignment) -> float:
+    settings = model.settings
+    nodes = min(2 ** (settings.depth - 1), settings.max_leaves or math.inf) / settings.depth
+    return nodes * settings.feature_fraction * len(model.columns) * settings.thresholds
+
+
+def task_slots(spark: SparkSession) -> int:
+    """How many tasks the executors can run at once, which a barrier stage must not exceed."""
+    context = spark.sparkContext._jsc.sc()
+    profile = context.resourceProfileManager().defaultResourceProfile()
+    return max(1, context.maxNumConcurrentTasks(profile))
+
+
+def dealt(rows: DataFrame, pieces: DataFrame, bins: Bins, layout: Layout) -> DataFrame:
+    """Hashed rows and pieces as tiles of bytes, in one partition per worker, labels first."""
+
+    def tiles(first: int, hashes: np.ndarray, by_stripe: list[np.ndarray]) -> pa.RecordBatch:
+        block_of_row = hashes % layout.blocks
+        order = block_of_row.argsort()
+        blocks, starts = np.unique(block_of_row[order], return_index=True)
+        listed = [
+            (block * layout.stripes + stripe, first, hashes[own].tobytes(), part[..., own].tobytes())
+            for block, own in zip(blocks.tolist(), np.split(order, starts[1:]))
+            for stripe, part in enumerate(by_stripe)
+        ]
+        return pa.record_batch(list(zip(*listed)), ["place", "first", "hashes", "content"])
+
+    def label_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = to_matrix(batch["feature_values"])
-            codes = np.empty(values.shape, np.uint8)
-            for feature, edges in enumerate(cuts):
-                codes[:, feature] = edges.searchsorted(values[:, feature])
-            codes[np.isnan(values)] = MISSING
-            packed = pa.array(map(bytes, codes), pa.binary())
-            yield batch.drop_columns("feature_values").append_column("codes", packed)
-
-    return rows.mapInArrow(encode, "row_hash long, label double, in_fit boolean, codes binary")
-
-
-def _as_block(rows: Iterator[Row]) -> Iterator[Block]:
-    if rows := sorted(rows):
-        hashes, labels, in_fit, codes = zip(*rows)
-        codes = np.frombuffer(b"".join(codes), np.uint8).reshape(len(rows), -1)
-        yield Block(codes, np.array(labels), np.array(in_fit), np.array(hashes).view(np.uint64))
+            content = np.rec.fromarrays([batch["label"], batch["split"]], _ROW)
+            yield tiles(_LABELS, batch["row_hash"].to_numpy(), [content] * layout.stripes)
+
+    def code_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first, hashes, values in by_piece(batches):
+            codes, step = bins.encode(values, first), layout.stripes
+            yield tiles(first, hashes, [codes[:, (n - first) % step :: step] for n in range(step)])
+
+    schema = "place long, first long, hashes binary, content binary"
+    both = rows.mapInArrow(label_tiles, schema).union(pieces.mapInArrow(code_tiles, schema))
+    copies = both.withColumn("team", F.explode(F.sequence(F.lit(0), F.lit(layout.teams - 1))))
+    worker = (F.col("team") * layout.team_size + F.col("place")).cast("int")
+    by_worker = copies.repartitionById(layout.teams * layout.team_size, worker)
+    return by_worker.sortWithinPartitions("first").select("first", "hashes", "content")
+
+
+def assembled(
+    batches: Iterator[pa.RecordBatch], seat: Seat, schemes: Sequence[Scheme], absent: np.ndarray
+) -> Block:
+    """A worker's tiles as a block. ``absent`` has the bins of a row that lacks every feature."""
+    tiles = (tuple(row.values()) for batch in batches for row in batch.to_pylist())
+    hashes, labels = [], []
+    for first, *content in tiles:
+        if first != _LABELS:
+            tiles = chain([(first, *content)], tiles)
+            break
+        hashes.append(content[0])
+        labels.append(content[1])
+    hashes = np.frombuffer(b"".join(hashes), np.int64)
+    rows, hashes = np.frombuffer(b"".join(labels), _ROW)[hashes.argsort()], np.sort(hashes)
+    if (hashes[1:] == hashes[:-1]).any():
+        raise ValueError("Two rows to fit on have the same row_id")
+
+    # One spare column lets a worker whose stripe is empty look up its rows like any other.
+    held = np.pad(absent[:, seat.stripe :: seat.stripes], [(0, 0), (0, 1), (0, 0)])
+    codes = held.repeat(len(rows), axis=2)
+    for first, own, content in tiles:
+        places = hashes.searchsorted(np.frombuffer(own, np.int64))
+        tile = np.frombuffer(content, np.uint8).reshape(len(schemes), -1, len(places))
+        start = math.ceil((first - seat.stripe) / seat.stripes)
+        codes[:, start : start + tile.shape[1], places] = tile
+    return Block(hashes, rows["label"].copy(), rows["split"].copy(), dict(zip(schemes, codes)))

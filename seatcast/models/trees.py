@@ -1,7 +1,8 @@
 """A fitted boosted-tree model: a table of nodes that can be stored, audited and scored."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,15 +13,15 @@ from pyspark.sql import functions as F
 from seatcast.features.matrix import Matrix
 from seatcast.functions.arrow import to_matrix
 from seatcast.functions.numeric import INFINITY_STAND_IN
-from seatcast.models.histograms import gather
-from seatcast.runtime import small_table, stacked
+from seatcast.functions.ragged import gather
+from seatcast.runtime import concurrently, materialise, small_table, stacked
 from seatcast.sources import schemas
 from seatcast.sources.tables import Outputs
 
-# A model travels to every task that scores with it, so its size is checked when it is loaded.
+# Models travel to every task that scores with them, so no more nodes than this are loaded at once.
 MAX_NODES = 5_000_000
 # So many rows walk so many trees at a time, which keeps their nodes in the processor's cache.
-_ROWS_AT_ONCE, _TREES_AT_ONCE = 256, 64
+ROWS_AT_ONCE, _TREES_AT_ONCE = 256, 64
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,7 @@ class BoostedModel:
         return predictions([self], matrix)[0]
 
     def gains(self) -> dict[str, float]:
-        """The fall in summed squared error that all splits on each feature bring."""
+        """The summed gain of all splits on each feature."""
         splits = self.nodes.select(["slot", "gain"]).drop_null()
         totals = np.bincount(splits["slot"], splits["gain"], len(self.features))
         return dict(zip(self.features, map(float, totals)))
@@ -55,6 +56,11 @@ class BoostedModel:
         nodes = self.nodes.filter(pc.field("tree") <= count)
         return BoostedModel(self.features, self.base, nodes, self.clean_inputs)
 
+    def while_splitting(self) -> "BoostedModel":
+        """The model up to its first tree that has no split."""
+        stumps = self.nodes.filter((pc.field("node") == 1) & pc.field("slot").is_null())
+        return self.first_trees(stumps["tree"][0].as_py() - 1) if len(stumps) else self
+
     def node_table(self, spark: SparkSession) -> DataFrame:
         """The nodes as a DataFrame. They travel as columns, not as rows inside the query plan."""
         batches = self.nodes.to_batches(1 << 16)
@@ -95,7 +101,31 @@ def load_all(out: Outputs) -> dict[str, BoostedModel]:
     return {name: BoostedModel.load(models, trees, name) for name in names}
 
 
-class _Walk:
+def apply_stored(
+    models: DataFrame,
+    trees: DataFrame,
+    names: Sequence[str],
+    apply: Callable[[dict[str, BoostedModel]], DataFrame],
+) -> DataFrame:
+    """The rows that ``apply`` gives for any number of stored models, loaded a few at a time.
+
+    A group has at most ``MAX_NODES`` nodes, and its rows are stored before the next is loaded.
+    """
+    sizes, results, group = dict(trees.groupBy("model").count().collect()), [], []
+
+    def applied() -> DataFrame:
+        loaded = concurrently(models.sparkSession, partial(BoostedModel.load, models, trees), group)
+        return apply(dict(zip(group, loaded)))
+
+    for name in names:
+        if group and sum(sizes.get(own, 0) for own in (*group, name)) > MAX_NODES:
+            results.append(materialise(applied()))
+            group.clear()
+        group.append(name)
+    return stacked([*results, applied()])
+
+
+class Walk:
     """A model laid out so that many rows descend many trees in step."""
 
     def __init__(self, model: BoostedModel, matrix: Matrix):
@@ -118,35 +148,39 @@ class _Walk:
         self.column = np.where(splits, column, 0).astype(np.int32)
         self.value = nodes["value"].to_numpy()
 
-    def __call__(self, values: np.ndarray) -> np.ndarray:
+    def paths(self, values: np.ndarray) -> Iterator[list[np.ndarray]]:
+        """For a few trees at a time, the nodes at which rows stand, by level, row and tree."""
         values = values[:, self.positions]
         if self.clean_inputs:
             values = np.nan_to_num(values, posinf=INFINITY_STAND_IN, neginf=-INFINITY_STAND_IN)
         # Each feature comes twice: with missing values that go right, and with ones that go left.
         both = np.stack([values, np.where(np.isnan(values), -np.inf, values)], axis=2).ravel()
         row_starts = np.arange(len(values))[:, None] * 2 * values.shape[1]
-        total = np.full(len(values), self.base)
         for first in range(0, len(self.roots), _TREES_AT_ONCE):
-            at = np.tile(self.roots[first : first + _TREES_AT_ONCE], (len(values), 1))
+            path = [np.tile(self.roots[first : first + _TREES_AT_ONCE], (len(values), 1))]
             for _ in range(self.depth):
+                at = path[-1]
                 seen = gather(both, gather(self.column, at) + row_starts)
-                at = gather(self.right, at) - (seen <= gather(self.threshold, at))
-            total += gather(self.value, at).sum(axis=1)
-        return total
+                path.append(gather(self.right, at) - (seen <= gather(self.threshold, at)))
+            yield path
+
+    def __call__(self, values: np.ndarray) -> np.ndarray:
+        added = (gather(self.value, path[-1]).sum(axis=1) for path in self.paths(values))
+        return sum(added, np.full(len(values), self.base))
 
 
 def predictions(models: Sequence[BoostedModel], matrix: Matrix) -> Column:
     """An array of each model's unrounded prediction, from one pass over the matrix's rows."""
-    walks = [_Walk(model, matrix) for model in models]
+    walks = [Walk(model, matrix) for model in models]
 
     @F.arrow_udf("array<double>")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for rows in batches:
             result = np.empty((len(rows), len(walks)))
-            for first in range(0, len(rows), _ROWS_AT_ONCE):
-                values = to_matrix(rows[first : first + _ROWS_AT_ONCE])
+            for first in range(0, len(rows), ROWS_AT_ONCE):
+                values = to_matrix(rows[first : first + ROWS_AT_ONCE])
                 for index, walk in enumerate(walks):
-                    result[first : first + _ROWS_AT_ONCE, index] = walk(values)
+                    result[first : first + ROWS_AT_ONCE, index] = walk(values)
             offsets = np.arange(len(rows) + 1, dtype=np.int32) * len(walks)
             yield pa.ListArray.from_arrays(offsets, result.ravel())
 

@@ -1,6 +1,6 @@
 """DuckDB SQL that states the results of the jobs in ``boosting`` that fit nothing."""
 
-STORED_MODEL_SCORES = """
+_WALKS = """
 WITH RECURSIVE
 cells AS (
     FROM stored_matrix UNPIVOT INCLUDE NULLS (x FOR feature IN (COLUMNS('^f[0-9]+$')))),
@@ -24,8 +24,28 @@ walk AS (
     WHERE NOT is_leaf),
 added AS (
     SELECT model, row_id, sum(value) AS seats
-    FROM walk JOIN nodes USING (model, tree, node) WHERE is_leaf GROUP BY ALL)
+    FROM walk JOIN nodes USING (model, tree, node) WHERE is_leaf GROUP BY ALL)"""
+
+STORED_MODEL_SCORES = f"""{_WALKS}
 SELECT model, row_id, base + coalesce(seats, 0) AS prediction,
        round_even(greatest(prediction, 0), 0)::BIGINT AS published
 FROM (SELECT model, base, row_id FROM usable, stored_matrix)
 LEFT JOIN added USING (model, row_id)"""
+
+FEATURE_CONTRIBUTIONS = f"""{_WALKS},
+steps AS (
+    SELECT model, tree, child.node, parent.feature, child.value - parent.value AS credit
+    FROM (SELECT *, node // 2 AS above FROM nodes) child
+    JOIN (SELECT *, node AS above FROM nodes) parent USING (model, tree, above)),
+placed AS (
+    SELECT model, row_id, feature, sum(credit) AS contribution,
+           row_number() OVER (
+               PARTITION BY model, row_id ORDER BY abs(contribution) DESC, feature)::INT AS place
+    FROM walk JOIN steps USING (model, tree, node)
+    GROUP BY model, row_id, feature HAVING contribution != 0),
+roots AS (SELECT model, sum(value) AS at_roots FROM nodes WHERE node = 1 GROUP BY model)
+SELECT model, row_id, place, feature, contribution, base + at_roots AS baseline,
+       sum(if(place > 5, contribution, 0)) OVER (PARTITION BY model, row_id) AS rest,
+       base + seats AS prediction
+FROM placed JOIN added USING (model, row_id) JOIN roots USING (model) JOIN usable USING (model)
+QUALIFY place <= 5"""

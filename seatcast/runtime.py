@@ -42,6 +42,16 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+@contextmanager
+def passing_folder(spark: SparkSession) -> Iterator[str]:
+    """A new, empty folder in the shared folder that is removed at the end of a ``with`` block."""
+    folder = scratch_folder(spark)
+    try:
+        yield folder
+    finally:
+        files.release_scratch(spark, folder)
+
+
 def materialise(rows: DataFrame, options: dict | None = None) -> DataFrame:
     """Write rows to the shared folder, for as long as the application runs, and read them back.
 
@@ -54,11 +64,15 @@ def materialise(rows: DataFrame, options: dict | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def task_count(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, but at least one for each core."""
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(tasks, spark.sparkContext.defaultParallelism)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows to all cores by their keys, ahead of work that costs far more than their size."""
-    spark = rows.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def stacked(tables: Iterable[DataFrame]) -> DataFrame:

@@ -13,10 +13,15 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def uri(spark: SparkSession, path: str) -> str:
-    """The full address of a path, which means the same on every machine of the cluster."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path from the root of its file system, which means the same on every machine."""
     system, location = _locate(spark, str(path))
-    return system.makeQualified(location).toUri().toASCIIString()
+    return system.makeQualified(location).toString()
+
+
+def uri(spark: SparkSession, path: str) -> str:
+    """The qualified path with its special characters escaped."""
+    return _locate(spark, qualified(spark, path))[1].toUri().toASCIIString()
 
 
 def from_task(address: str) -> tuple[FileSystem, str]:
@@ -78,6 +83,13 @@ def claim_scratch(spark: SparkSession, path: str) -> None:
     system.deleteOnExit(location)
 
 
+def release_scratch(spark: SparkSession, path: str) -> None:
+    """Remove a folder ahead of time, provided that ``claim_scratch`` made it in this application."""
+    system, location = _locate(spark, path)
+    if system.cancelDeleteOnExit(location):
+        system.delete(location, True)
+
+
 def write_json(spark: SparkSession, path: str, content) -> None:
     """Write a small document to a new file."""
     system, location = _locate(spark, path)

@@ -10,7 +10,9 @@ import json
 import logging
 import math
 import re
+import uuid
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -86,7 +88,10 @@ class Table(Versions):
         folder = self.upcoming()
         if note is not None:
             files.write_json(self.spark, f"{folder}.json", note)
-        rows.write.options(**MARK_FINISHED, **(options or {})).parquet(folder)
+        return self._write(rows, folder, MARK_FINISHED | (options or {}))
+
+    def _write(self, rows: DataFrame, folder: str, options: dict) -> DataFrame:
+        rows.write.options(**options).parquet(folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def read(self) -> DataFrame:
@@ -99,6 +104,49 @@ class Table(Versions):
         return files.read_json(self.spark, path) if files.exists(self.spark, path) else None
 
 
+@dataclass
+class BucketedTable(Table):
+    """A table in so many ``buckets`` by its ``key``; a join on it shuffles only the other side."""
+
+    key: list[str]
+    buckets: int
+
+    def _write(self, rows: DataFrame, folder: str, options: dict) -> DataFrame:
+        columns = rows.schema.toNullable().toDDL()
+        shape = {"columns": columns, "key": self.key, "buckets": self.buckets}
+        files.write_json(self.spark, f"{folder}.buckets.json", shape)
+        writer = rows.repartition(self.buckets, *self.key).write.bucketBy(self.buckets, *self.key)
+        with _passing_table_name(self.spark) as name:
+            writer.saveAsTable(name, "parquet", path=files.qualified(self.spark, folder), **options)
+        return read_bucketed(self.spark, folder)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return read_bucketed(self.spark, self.current())
+
+
+def read_bucketed(spark: SparkSession, folder: str) -> DataFrame:
+    """One version of a ``BucketedTable``, in any session."""
+    shape = files.read_json(spark, f"{folder}.buckets.json")
+    location = files.qualified(spark, folder).replace("\\", "\\\\").replace("'", "\\'")
+    with _passing_table_name(spark) as name:
+        spark.sql(
+            f"CREATE TABLE {name} ({shape['columns']}) USING parquet LOCATION '{location}'"
+            f" CLUSTERED BY ({', '.join(shape['key'])}) INTO {shape['buckets']} BUCKETS"
+        )
+        return spark.table(name).select("*")
+
+
+@contextmanager
+def _passing_table_name(spark: SparkSession) -> Iterator[str]:
+    """Spark learns of buckets only from its catalog. Dropping an external table keeps its files."""
+    name = f"seatcast_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 @dataclass
 class KeyedTable(Table):
     """A table with one row per key, where changing a few rows writes only those rows.
@@ -215,6 +263,10 @@ class Outputs:
         """A Parquet output."""
         return Table(self.spark, self.path(name))
 
+    def bucketed_table(self, name: str, key: list[str], buckets: int) -> BucketedTable:
+        """A Parquet output that is joined on a key without being shuffled."""
+        return BucketedTable(self.spark, self.path(name), key, buckets)
+
     def keyed_table(self, name: str, key: list[str]) -> KeyedTable:
         """A Parquet output that takes upserts."""
         return KeyedTable(self.spark, self.path(name), key)

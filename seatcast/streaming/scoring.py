@@ -10,7 +10,7 @@ from seatcast.features.matrix import Matrix
 from seatcast.functions.dates import week_start
 from seatcast.functions.numeric import whole_seats
 from seatcast.models import grid, trees
-from seatcast.models.boosting import PRESETS, Settings
+from seatcast.models.settings import PRESETS, Settings
 from seatcast.operators import ensembles
 from seatcast.operators.journeys import Periods, labels
 from seatcast.sources.dataset import Dataset

@@ -7,7 +7,7 @@ import pytest
 
 from seatcast.columns import JOURNEY, REGIONS, SEATS
 from seatcast.operators import categories, curves, grains, history, journeys, ordering, seasons
-from seatcast.operators.lookups import salted_join
+from seatcast.operators.lookups import salted
 from seatcast.operators.profiles import by_measure, profile
 from seatcast.plans.curves import approx_lead_day_ranks
 from seatcast.plans.journeys import journey_route_attributes, train_sample
@@ -90,7 +90,8 @@ def test_crowded_group_is_joined_in_several_tasks(spark):
     rows = [(min(n, 9) if n % 10 else n, n, day(0)) for n in range(300)]
     journeys = spark.createDataFrame(rows, JOURNEY)
     wide = spark.createDataFrame([(city, [1.0 * city]) for city in range(100)], ["srcid", "values"])
-    joined = salted_join(journeys, wide, ["srcid"], per_copy=10)
+    dealt, copied = salted(journeys, wide, ["srcid"], per_copy=10)
+    joined = dealt.join(copied.hint("merge"), ["srcid", "salt"]).drop("salt")
     assert_same_rows(joined, journeys.join(wide, "srcid"))
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     try:
