@@ -168,3 +168,28 @@ KNOWN_AT_HORIZON = f"""
 WITH {SNAPSHOTS}, {JOURNEYS}
 FROM journeys j, {each(_KNOWN, ("route", "AND s.destid = j.destid"), ("src", ""))}
 """
+
+_KNOWN_VALUES = """
+SELECT j.srcid, j.destid, j.doj, '{0}' AS grain, measure, sorted
+FROM asking j LEFT JOIN (
+  SELECT {1}, cutoff, measure, list_sort(list(value)) AS sorted
+  FROM (SELECT DISTINCT {1}, cutoff FROM asking) JOIN long USING ({1})
+  WHERE doi <= cutoff AND value IS NOT NULL GROUP BY ALL
+) USING ({1}, cutoff, measure)"""
+_NEAREST_RANK = "sorted[floor((count - 1) * {0} / 100 + 0.5)::INT + 1] AS q{0}"
+
+QUANTILES_AT_HORIZON = f"""
+WITH {_long("booking_conversion_rate")}, {JOURNEYS}, last_of_day AS (
+  SELECT srcid, destid, doi, srcid_region, destid_region FROM snapshots
+  QUALIFY row_number() OVER (PARTITION BY srcid, destid, doi ORDER BY doj DESC) = 1
+), asking AS (
+  SELECT j.*, srcid_region, destid_region,
+         unnest(['cumsum_seatcount', 'cumsum_searchcount', 'booking_conversion_rate']) AS measure
+  FROM (SELECT *, {_PERIODS}, doj - 15 AS cutoff FROM journeys) j
+  ASOF LEFT JOIN last_of_day s ON s.srcid = j.srcid AND s.destid = j.destid AND s.doi <= j.cutoff
+)
+SELECT srcid, destid, doj, grain, measure, coalesce(len(sorted), 0) AS count,
+       (sorted[(count + 1) // 2] + sorted[count // 2 + 1]) / 2 AS median,
+       {each(_NEAREST_RANK, 2, 5, 20, 80, 95, 98)}
+FROM ({each(_KNOWN_VALUES, *_GRAIN_KEYS.items(), joined_by=" UNION ALL ")})
+"""

@@ -71,6 +71,7 @@ STATED_IN_SQL = {
     profiles.profile_growth_nonfinite: profiles_sql.GROWTH_PROFILES,
     profiles.profile_join_back: profiles_sql.GRAIN_MEANS,
     profiles.profile_point_in_time: profiles_sql.KNOWN_AT_HORIZON,
+    profiles.as_of_quantile_profiles: profiles_sql.QUANTILES_AT_HORIZON,
     profiles.lead_bin_profile: profiles_sql.LEAD_BIN_PROFILES,
     profiles.lead_bin_pivot: profiles_sql.LEAD_BIN_COLUMNS,
     history.history_rolling_bank: history_sql.ROLLING_BANK,
@@ -87,6 +88,7 @@ STATED_IN_SQL = {
     matrices.recover_route_keys: matrices_sql.KEYED_ROWS,
     matrices.feature_shift_screen: matrices_sql.FEATURE_SHIFTS,
     boosting.score_with_stored_model: boosting_sql.STORED_MODEL_SCORES,
+    boosting.explain_forecast: boosting_sql.FEATURE_CONTRIBUTIONS,
     context.context_retrieval: context_sql.CONTEXT_SUMMARIES,
     context.context_regression_backtest: context_sql.HOLDOUT_PREDICTIONS,
     ensembles.horizon_baseline_backtest: ensembles_sql.PICKUP_ERRORS,
