@@ -1,8 +1,17 @@
-"""Reading well-formed CSV files. Exports that may hold bad lines go through ``csv_feeds``."""
+"""Reading well-formed CSV files. Exports that may hold bad lines go through ``csv_feeds``.
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, StructField, StructType
+Spark reads a file whose quoted fields hold line breaks in one task, because a task that starts in
+mid-file cannot tell whether it is inside quotes. But quotes come in pairs, the doubled ones inside
+a field included, so a line starts inside a field exactly if an odd number of them precede it. Each
+split counts its own, and a running sum over a file's splits tells every split how it starts.
+"""
 
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType, StructField, StructType
+
+from seatcast.functions.windows import running
+from seatcast.runtime import materialise, stacked
 from seatcast.sources import files, schemas
 
 # Text must come back exactly as it was written, outer spaces and quotes included.
@@ -14,6 +23,10 @@ CSV_DIALECT = {
 }
 # With a null marker that never occurs, an empty field is null but a quoted one is empty text.
 STRICT = {"mode": "FAILFAST", "enforceSchema": False, "dateFormat": "yyyy-MM-dd", "nullValue": "\0"}
+# Two stray quotes would make one record of all lines between them, so a longer one is an error.
+MAX_RECORD_LINES = 100_000
+
+_SPLIT = ["file", "split"]
 
 
 def read_csv(
@@ -21,10 +34,78 @@ def read_csv(
 ) -> DataFrame:
     """The declared columns of files that share a header; a missing one or a bad value is an error.
 
-    ``multi_line`` allows line breaks in fields, at the price of one task per file.
+    ``multi_line`` allows line breaks in quoted fields. Files are still read in parallel splits, at
+    the price of storing their lines once. Quotes must then enclose whole fields only.
     """
     reader = spark.read.options(**CSV_DIALECT, **STRICT, multiLine=multi_line)
     header = reader.csv(files.require(spark, path)).columns
     schemas.require_columns(path, header, columns)
     fields = [StructField(name, DataType.fromDDL(columns.get(name, "string"))) for name in header]
-    return reader.schema(StructType(fields)).csv(path).select(*columns)
+    if not multi_line:
+        return reader.schema(StructType(fields)).csv(path).select(*columns)
+
+    names = _parsed([StructField(name, StringType()) for name in header])
+    other_header = F.raise_error(F.concat(F.lit("The header differs in "), "file"))
+    same_header = F.array(*(names[name] for name in header)) == F.lit(header)
+    is_data = F.when(~F.col("is_header"), True).when(same_header, False).otherwise(other_header)
+    # A generator keeps later filters from being pushed down to lines that are no whole records.
+    rows = records(spark, path).where(is_data).select(F.inline(F.array(_parsed(fields))))
+    return rows.select(*columns)
+
+
+def _parsed(fields: list[StructField]) -> Column:
+    return F.from_csv("text", StructType(fields).toDDL(), CSV_DIALECT | STRICT)
+
+
+def records(spark: SparkSession, path: str) -> DataFrame:
+    """The ``text`` of each record of some files, its ``file`` and whether it ``is_header``.
+
+    Only splits that have a line break inside a field are shuffled. Empty lines are no records.
+    """
+    lines = materialise(
+        spark.read.text(path, lineSep="\n").select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("line"),
+            F.col("value").alias("text"),
+            (F.regexp_count("value", F.lit('"')) % 2).alias("flips"),
+        )
+    )
+    is_header = F.struct("split", "line").eqNullSafe(F.col("header"))
+    lines = lines.join(_splits(lines), _SPLIT).withColumn("is_header", is_header)
+    is_plain = (F.col("split_flips") == 0) & (F.col("flips_before") % 2 == 0)
+    so_far = running(F.sum("flips"), Window.partitionBy(*_SPLIT).orderBy("line")) - F.col("flips")
+    mixed = lines.where(~is_plain).withColumn("flips_before", F.col("flips_before") + so_far)
+    is_whole = (F.col("flips") == 0) & (F.col("flips_before") % 2 == 0)
+    found = stacked([lines.where(is_plain), mixed.where(is_whole), _joined(mixed.where(~is_whole))])
+    text = F.regexp_replace("text", r"\r\z", "").alias("text")
+    return found.select("file", "is_header", text).where(F.col("text") != "")
+
+
+def _splits(lines: DataFrame) -> DataFrame:
+    """For each split, the lines that open or close a field in it and before it, and the header."""
+    first_line = F.min(F.when(~F.col("text").isin("", "\r"), F.struct("split", "line")))
+    in_file = Window.partitionBy("file")
+    before = running(F.sum("split_flips"), in_file.orderBy("split")) - F.col("split_flips")
+    splits = materialise(
+        lines.groupBy(*_SPLIT)
+        .agg(F.sum("flips").alias("split_flips"), first_line.alias("header"))
+        .withColumns({"flips_before": before, "header": F.min("header").over(in_file)})
+    )
+    per_file = splits.groupBy("file").agg(F.sum("split_flips").alias("flips"))
+    if unclosed := per_file.where("flips % 2 = 1").first():
+        raise ValueError(f"A quoted field is never closed in {unclosed.file}")
+    return splits
+
+
+def _joined(parts: DataFrame) -> DataFrame:
+    """Records from their lines. A file's n-th such record runs from its flip 2n to the next one."""
+    record = ["file", "record"]
+    parts = parts.withColumn("record", F.floor(F.col("flips_before") / 2))
+    length = F.count("*").over(Window.partitionBy(*record))
+    too_long = F.raise_error(F.concat(F.lit("A quoted field has too many lines in "), "file"))
+    checked = F.when(length <= MAX_RECORD_LINES, F.col("text")).otherwise(too_long)
+    in_order = F.sort_array(F.collect_list(F.struct("split", "line", "text")))
+    text, is_header = F.array_join(in_order["text"], "\n"), F.bool_or("is_header")
+    grouped = parts.withColumn("text", checked).groupBy(*record)
+    return grouped.agg(text.alias("text"), is_header.alias("is_header"))

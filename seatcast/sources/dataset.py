@@ -37,8 +37,7 @@ class Dataset:
     in front of the raw data thus hands its loaded or corrected ledger, its selected matrix and
     ranking, or its models on to the next job.
 
-    CSV files are read in parallel splits, so a line break inside a field is an error.
-    ``multi_line`` allows it, at the price of one task per file.
+    A line break inside a CSV field is an error unless ``multi_line`` is set, which costs a pass.
     """
 
     ledger = _input("booking_ledger")
