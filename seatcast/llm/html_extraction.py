@@ -25,8 +25,6 @@ from seatcast.llm.html_lines import ARTICLE, BODY, MAIN, PROSE_TAGS, Line, lines
 
 PARTNERS = 2
 BLOCK_PAGES = 64
-# A marked region without the headline must hold this share of the text to count as the article.
-_LEAST_REGION_SHARE = 0.2
 # Captures the host, and the path with its query.
 _URL = r"(?s)^\s*(?:[A-Za-z][\w+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^#]*)"
 
@@ -187,11 +185,6 @@ def _main_text(lines: list[Line], shared: Collection[int]) -> tuple[str, int, in
 
 def _marked_region(lines: list[Line]) -> list[Line]:
     """The ``<article>`` or else the ``<main>`` region with its headline, or else all lines."""
-    least = _LEAST_REGION_SHARE * sum(len(line.text) for line in lines)
-    for zone in (ARTICLE, MAIN):
-        region = [line for line in lines if line.zone >= zone]
-        if any(line.tag == "h1" for line in region):
-            return region
-        if sum(len(line.text) for line in region) >= least:
-            return [line for line in lines if line.zone >= zone or line.tag == "h1"]
-    return lines
+    zone = max((line.zone for line in lines), default=BODY)
+    is_titled = any(line.tag == "h1" and line.zone == zone for line in lines)
+    return [line for line in lines if line.zone == zone or (line.tag == "h1" and not is_titled)]

@@ -7,6 +7,9 @@ from typing import NamedTuple
 
 # Where a line stands, from the least to the most likely place for the main text.
 FURNITURE, BODY, MAIN, ARTICLE = range(4)
+# How firmly the markup sets an element apart from the main text: not at all, by one word of a
+# name, by a whole name, or by what the element is.
+_UNMARKED, _HINTED, _NAMED, _BARRED = range(4)
 
 # HTML elements, by the part they play in a page's text.
 PROSE_TAGS = frozenset(
@@ -17,7 +20,8 @@ _BLOCK_TAGS = PROSE_TAGS | frozenset(
     " hr html main menu nav ol section summary table tr ul".split()
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav select svg".split())
+_FURNITURE_TAGS = frozenset("aside button dialog footer menu nav select svg".split())
+_HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _UNCLOSED_TAGS = frozenset("dd dt li td th tr".split())
 
 # Words by which a class, id or role announces something other than the main text.
@@ -27,6 +31,11 @@ _FURNITURE_WORDS = frozenset(
     " navigation newsletter notice pagination popup promo related replies reply share sidebar"
     " social sponsor sponsored subscribe widget".split()
 )
+# Words that only say where or in what form something stands.
+_LAYOUT_WORDS = frozenset(
+    "area bar block bottom box buttons container left links list main page posts primary right"
+    " section site slot top wrap wrapper".split()
+)
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -53,52 +62,123 @@ class Line(NamedTuple):
 class _Element(NamedTuple):
     tag: str
     block: str
-    zone: int
+    region: int
+    in_link: bool
+
+
+class _Region(NamedTuple):
+    """An element that may open a zone: one with a ``role`` of its own, or one in some ``doubt``."""
+
+    parent: int
+    role: str | None
+    doubt: int
+
+
+class _Block(NamedTuple):
+    tag: str
+    parts: list[tuple[str, int]]
+    only_links: bool
 
 
-def _zone(tag: str, attributes: str, around: int) -> int:
-    """The zone that an element opens inside the zone around it."""
+def _role_and_doubt(tag: str, values: dict[str, str]) -> tuple[str | None, int]:
     if tag in ("html", "body"):
-        return around
-    values = dict(_ATTRIBUTE.findall(attributes.lower())) if attributes else {}
-    names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
-    words = {tag, *_NAME_WORD.findall(names)}
+        return None, _UNMARKED
     if tag == "main" or "main" in values.get("role", ""):
-        return max(around, MAIN)
-    if (
-        around == FURNITURE
-        or tag in _FURNITURE_TAGS
-        or not words.isdisjoint(_FURNITURE_WORDS)
-        or ("header" in words and around == BODY)
-        or "hidden" in values
-        or _NOT_DISPLAYED.search(values.get("style", ""))
-    ):
-        return FURNITURE
-    return ARTICLE if tag == "article" else around
+        return "main", _UNMARKED
+    role, doubt = tag if tag in ("article", "header") else None, _HINTED * (tag == "form")
+    is_hidden = "hidden" in values or _NOT_DISPLAYED.search(values.get("style", ""))
+    if tag in _FURNITURE_TAGS or is_hidden:
+        return role, _BARRED
+    for attribute in values.keys() & {"class", "id", "role"}:
+        for name in values[attribute].split():
+            words = set(_NAME_WORD.findall(name))
+            role = role or ("header" if "header" in words else None)
+            # An id is often made from a heading, which may be about any of those words.
+            if words.isdisjoint(_FURNITURE_WORDS) or (attribute == "id" and tag in _HEADING_TAGS):
+                continue
+            is_whole_name = words - _FURNITURE_WORDS <= _LAYOUT_WORDS
+            doubt = max(doubt, _NAMED if is_whole_name else _HINTED * (attribute != "id"))
+    return role, doubt
+
+
+def _holders(regions: list[_Region], blocks: list[_Block]) -> set[int]:
+    """The regions in which the article lies, whatever they are called.
+
+    That is an ``<article>`` with a headline. Failing that it is the first one, unless more text
+    stands between the headline and it than in it, and then the region with the most text.
+    """
+    article, doubt = [0], [_UNMARKED]
+    for number, region in enumerate(regions[1:], start=1):
+        article.append(number if region.role == "article" else article[region.parent])
+        doubt.append(0 if region.role == "main" else max(region.doubt, doubt[region.parent]))
+    sizes, in_articles, lead_ins, headlines, since_headline = Counter(), Counter(), {}, set(), 0
+    for block in blocks:
+        for text, region in block.parts:
+            if doubt[region] < _BARRED and (size := len(text.strip())):
+                sizes[region] += size
+                in_articles[article[region]] += size
+                lead_ins.setdefault(article[region], since_headline)
+                since_headline += size * (bool(headlines) and doubt[region] < _NAMED)
+                if block.tag == "h1":
+                    headlines.add(region)
+                    since_headline = 0
+
+    if titled := {article[region] for region in headlines} - {0}:
+        least = min(doubt[region] for region in titled)
+        return {region for region in titled if doubt[region] == least}
+    plain = (region for region in in_articles if region and doubt[region] < _NAMED)
+    first = min(plain, key=doubt.__getitem__, default=0)
+    if first and in_articles[first] >= lead_ins[first]:
+        return {first}
+    possible = (r for r in sizes if not article[r] and (doubt[r] < _NAMED or r in headlines))
+    return {max(possible, key=sizes.get, default=0)}
+
+
+def _zones(regions: list[_Region], blocks: list[_Block]) -> list[int]:
+    """The zone of each region. An ``<article>`` other than the page's is a comment or a teaser."""
+    holding = _holders(regions, blocks)
+    for number in range(len(regions) - 1, 0, -1):
+        if number in holding:
+            holding.add(regions[number].parent)
+    zones = [BODY]
+    for number, (parent, role, doubt) in enumerate(regions[1:], start=1):
+        around = zones[parent]
+        if role == "main":
+            zones.append(max(around, MAIN))
+        elif number in holding:
+            zones.append(ARTICLE if role == "article" else around)
+        else:
+            is_apart = doubt or role == "article" or (role == "header" and around == BODY)
+            zones.append(FURNITURE if is_apart else around)
+    return zones
+
+
+def _line(block: _Block, zones: list[int]) -> Line:
+    """Inline furniture, such as a button in a paragraph, is left out of a block."""
+    zone = max(zones[region] for text, region in block.parts if text.strip())
+    text = " ".join("".join(text for text, region in block.parts if zones[region] >= zone).split())
+    is_menu = block.only_links and zone == BODY and any(map(str.isalnum, text))
+    return Line(text, block.tag, FURNITURE if is_menu else zone)
 
 
 class _Page:
-    """The open elements of a page being read, and its lines so far."""
+    """The open elements of a page being read, and its regions and blocks so far."""
 
     def __init__(self):
-        self.stack, self.open = [_Element("", "body", BODY)], Counter()
-        self.lines: list[Line] = []
+        self.stack, self.open = [_Element("", "body", 0, False)], Counter()
+        self.regions, self.blocks = [_Region(0, None, _UNMARKED)], []
         self.parts: list[tuple[str, int]] = []
         self.only_links = True
 
     def add_text(self, text: str) -> None:
         if "&" in text:
             text = html.unescape(_OVERLONG_NUMBER.sub("\N{REPLACEMENT CHARACTER}", text))
-        self.parts.append((text, self.stack[-1].zone))
-        self.only_links &= self.open["a"] > 0 or not any(map(str.isalnum, text))
+        self.parts.append((text, self.stack[-1].region))
+        self.only_links &= self.stack[-1].in_link or not any(map(str.isalnum, text))
 
     def end_line(self) -> None:
-        """Finish a block. Inline furniture, such as a button in a paragraph, is left out of it."""
-        zone = max((zone for text, zone in self.parts if text.strip()), default=None)
-        if zone is not None:
-            text = " ".join("".join(t for t, z in self.parts if z >= zone).split())
-            is_menu = self.only_links and zone == BODY and any(map(str.isalnum, text))
-            self.lines.append(Line(text, self.stack[-1].block, FURNITURE if is_menu else zone))
+        if any(text.strip() for text, _ in self.parts):
+            self.blocks.append(_Block(self.stack[-1].block, self.parts, self.only_links))
         self.parts, self.only_links = [], True
 
     def start(self, tag: str, attributes: str) -> None:
@@ -108,11 +188,16 @@ class _Page:
                 self.close(tag)
         if tag == "br":
             self.add_text(" ")
-        if tag not in _VOID_TAGS and not (tag == "svg" and attributes.endswith("/")):
-            around = self.stack[-1]
-            block = tag if tag in _BLOCK_TAGS else around.block
-            self.stack.append(_Element(tag, block, _zone(tag, attributes, around.zone)))
-            self.open[tag] += 1
+        if tag in _VOID_TAGS or (tag == "svg" and attributes.endswith("/")):
+            return
+        values = dict(_ATTRIBUTE.findall(attributes.lower())) if attributes else {}
+        (_, block, region, in_link), marks = self.stack[-1], _role_and_doubt(tag, values)
+        if any(marks):
+            self.regions.append(_Region(region, *marks))
+            region = len(self.regions) - 1
+        in_link |= tag == "a" and "href" in values
+        self.stack.append(_Element(tag, tag if tag in _BLOCK_TAGS else block, region, in_link))
+        self.open[tag] += 1
 
     def close(self, tag: str) -> None:
         """Close the innermost such element, if one is open, and all that were left open in it."""
@@ -139,4 +224,5 @@ def lines_of(markup: str) -> list[Line]:
                 page.start(tag, attributes)
     page.add_text(markup[position:])
     page.end_line()
-    return page.lines
+    zones = _zones(page.regions, page.blocks)
+    return [_line(block, zones) for block in page.blocks]
