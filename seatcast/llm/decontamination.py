@@ -26,7 +26,8 @@ from seatcast.runtime import small_table, stacked
 
 _BLOCKS = 4
 _BLOCK_VALUES = 1 << 16
-# A word weighs its length up to this; with windows of at most so many words, sums fit 16 bits.
+# In a fingerprint a word weighs its length up to this, so that the sums over a window of at most so
+# many words fit 16 bits. Verification knows neither limit.
 _MAX_WORD_WEIGHT = 16
 _MAX_WINDOW_WORDS = 4000
 _WORDS_AT_ONCE = 1 << 15
@@ -39,14 +40,17 @@ class LeakSearch:
     """What counts as a leaked item.
 
     A word weighs its length, and a shingle the sum of its words. An item's *similarity* to a place
-    in a document is the share of the weight of its distinct shingles that occurs there. The
-    benchmark is searched ``block_bytes`` of text at a time, which bounds what every task holds.
+    in a document is the share of the weight of its distinct shingles that occurs there. An item
+    shorter than a shingle is one as a whole; raise ``least_item_words`` if a benchmark has bare
+    answers such as "yes". The benchmark is searched ``block_bytes`` of text at a time, which bounds
+    what every task holds.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     radius: int = 11
     block_bytes: int = 1 << 19
+    least_item_words: int = 1
 
 
 def _weights(words: Words) -> np.ndarray:
@@ -159,9 +163,9 @@ class _ItemIndex:
     """A block of benchmark items, ready to be searched for."""
 
     def __init__(self, texts: pa.Array, search: LeakSearch):
-        items = Words.of(texts, is_alphanumeric)
+        items = Words.of(texts, is_alphanumeric, split_unspaced=True)
         self.search, self.lengths = search, items.counts
-        long_enough = np.flatnonzero(items.counts >= search.shingle_words)
+        long_enough = np.flatnonzero(items.counts >= max(search.least_item_words, 1))
         classes = np.array([_length_class(words) for words in items.counts[long_enough]], int)
         hasher = SimHasher(items)
         self.windows = [
@@ -169,15 +173,17 @@ class _ItemIndex:
             for length in np.unique(classes).tolist()
         ]
 
-        item, place = expand(np.maximum(items.counts - search.shingle_words + 1, 0))
+        self.spans = items.counts.clip(1, search.shingle_words)
+        item, place = expand(items.counts - self.spans + 1)
         begin = items.offsets[item] + place
         self.shingles, first = np.unique(self._keys(items, begin, item), return_index=True)
-        self.weights = (hasher.totals[begin + search.shingle_words] - hasher.totals[begin])[first]
+        totals = offsets_of(items.lengths)
+        self.weights = (totals[begin + self.spans[item]] - totals[begin])[first]
         self.item_weights = np.bincount(item[first], self.weights, len(texts))
 
     def _keys(self, words: Words, begin: np.ndarray, item: np.ndarray) -> np.ndarray:
         """Shingles, hashed together with the item that they are compared with."""
-        shingles = span_hashes(words.hashes, begin, begin + self.search.shingle_words)
+        shingles = span_hashes(words.hashes, begin, begin + self.spans[item])
         return shingles ^ scramble(item.astype(np.uint64))
 
     def _candidates(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -196,7 +202,7 @@ class _ItemIndex:
         margin = self.lengths[item] // 8 + 1
         begin = np.maximum(start - margin, words.offsets[text])
         end = np.minimum(start + self.lengths[item] + 2 * margin, words.offsets[text + 1])
-        candidate, place = expand(np.maximum(end - begin - self.search.shingle_words + 1, 0))
+        candidate, place = expand(np.maximum(end - begin - self.spans[item] + 1, 0))
         keys = self._keys(words, begin[candidate] + place, item[candidate])
         entry = np.searchsorted(self.shingles, keys) % len(self.shingles)
         shared, _ = distinct((candidate * len(self.shingles) + entry)[self.shingles[entry] == keys])
@@ -205,7 +211,7 @@ class _ItemIndex:
 
     def matches(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Batches of (text, item, similarity) that reach the threshold."""
-        words = Words.of(texts, is_alphanumeric)
+        words = Words.of(texts, is_alphanumeric, split_unspaced=True)
         for text, item, start in self._candidates(words):
             similarity = self._similarities(words, text, item, start)
             if (leaked := similarity >= self.search.threshold).any():
@@ -255,8 +261,9 @@ def find_leaks(
     Adds ``leaks``, a list of ``(item_id, similarity)`` ordered by id, and ``contaminated``.
 
     Words are runs of letters and digits, so case, punctuation and spacing do not hide a copy.
-    Null and empty documents are clean. Items that are null or shorter than one shingle match
-    nothing. Repeated item rows count once, and items with the same text are all listed.
+    In scripts without spaces, each character is a word. Null and empty documents are clean, and
+    items without a word match nothing. Repeated item rows count once, and items with the same text
+    are all listed.
     """
     listed = F.sort_array(F.collect_list(F.struct("item_id", "similarity"))).alias("leaks")
     leaks = _leaks(docs, items, search, text_col, item_id_col).groupBy("digest").agg(listed)

@@ -15,6 +15,19 @@ from seatcast.llm.arrays import binary_parts, chunks, expand, offsets_of, span_h
 CHUNK_BYTES = 1 << 16
 SPACE = ord(" ")
 _WHITE_SPACE = re.compile(rb"\s")
+# Where the scripts that put no space between words start and end: Thai and Lao, Myanmar, Khmer,
+# kana, and three ranges of ideographs.
+_UNSPACED = np.ravel(
+    [
+        (0x0E00, 0x0F00),
+        (0x1000, 0x10A0),
+        (0x1780, 0x1800),
+        (0x3040, 0x3100),
+        (0x3400, 0xA000),
+        (0xF900, 0xFB00),
+        (0x20000, 0x323B0),
+    ]
+)
 
 
 def is_visible(character: str) -> bool:
@@ -75,12 +88,21 @@ class Words:
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, keep: Callable[[str], bool] = is_visible) -> "Words":
-        """Split at least one text into runs of kept characters, ignoring case."""
+    def of(
+        cls, texts: pa.Array, keep: Callable[[str], bool] = is_visible, split_unspaced: bool = False
+    ) -> "Words":
+        """Split at least one text into runs of kept characters, ignoring case.
+
+        With ``split_unspaced``, each character of a script without spaces is a word of its own.
+        """
         parts, counts = [], np.zeros(len(texts), np.int64)
         for pieces, text in text_pieces(texts):
             codes, starts = folded(pieces, keep)
             edges = np.flatnonzero(np.diff(codes != SPACE)) + 1
+            if split_unspaced and codes.max() >= _UNSPACED[0]:
+                alone, kept = _UNSPACED.searchsorted(codes, "right") % 2 == 1, codes != SPACE
+                cuts = np.flatnonzero((alone[1:] | alone[:-1]) & kept[1:] & kept[:-1]) + 1
+                edges = np.sort(np.concatenate([edges, cuts, cuts]))
             begin, end = edges[::2], edges[1::2]
             np.add.at(counts, text, np.diff(np.searchsorted(begin, starts)))
             parts.append((span_hashes(codes, begin, end), end - begin))

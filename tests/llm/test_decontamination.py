@@ -16,7 +16,7 @@ from seatcast.llm.decontamination import (
     find_leaks,
 )
 from seatcast.llm.text import Words
-from tests.llm.support import prose, words
+from tests.llm.support import edited, prose, words
 
 DOCS, ITEMS = "doc_id long, text string", "item_id long, text string"
 
@@ -73,6 +73,31 @@ def test_disguised_copies_are_caught_and_look_alikes_are_not(spark):
     assert found[3][0] == pytest.approx(1 - sum(weights[48:53]) / sum(weights))
 
 
+def test_short_items_and_those_without_spaces_are_found(spark):
+    items = ["Who wrote the atlas?", "quizzaciously", "这道虚构的题目问的是哪一条河流最长"]
+    docs = [(n, f"{prose(40, n)} 前文{item}后文 {prose(9, -n)}") for n, item in enumerate(items)]
+    docs.append((9, "Who wrote the song? 哪一条河流最长"))
+    expected = {n: {n: 1.0} for n in range(3)} | {9: {}}
+    assert leaks_of(spark, docs, list(enumerate(items))) == expected
+
+
+def test_edited_copies_match_a_search_of_all_weighted_shingles(spark):
+    def shingles(text: str) -> set[tuple]:
+        return set(zip(*(text.split()[n:] for n in range(5))))
+
+    def weight(some: set[tuple]) -> int:
+        return sum(len("".join(shingle)) for shingle in some)
+
+    items = {n: f"{prose(20 + n % 60, n)} {'long' * 9} {prose(9, -n)}" for n in range(1, 301)}
+    docs = {n: f"{prose(n % 7, 0)} {edited(text, 1 + n % 3, n)} end" for n, text in items.items()}
+    wanted = {n: shingles(text) for n, text in items.items()}
+    shares = {n: weight(own & shingles(docs[n])) / weight(own) for n, own in wanted.items()}
+    expected = {(n, n, round(share, 9)) for n, share in shares.items() if share >= 0.8}
+    leaks = leaks_of(spark, docs.items(), items.items())
+    found = {(n, item, round(share, 9)) for n in docs for item, share in leaks[n].items()}
+    assert found <= expected and len(found) >= 0.99 * len(expected) > 100
+
+
 def test_any_intact_stretch_of_a_long_item_leads_to_it(spark):
     item = words(60_000, "item")
     docs = [(start, " ".join(item[start : start + 13_000])) for start in (8_000, 38_000)]
@@ -95,8 +120,8 @@ def test_items_are_found_across_the_cuts_of_a_long_document(spark):
 
 def test_nulls_repeats_and_clashing_columns(spark):
     item = prose(20, "item")
-    items = [(1, item), (1, item), (2, item), (3, None), (4, ""), (5, "too short")]
-    rows = [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "too short")]
+    items = [(1, item), (1, item), (2, item), (3, None), (4, ""), (5, "?!")]
+    rows = [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "no word?!")]
     docs = spark.createDataFrame([(*r, "x", 0) for r in rows], f"{DOCS}, digest string, leaks int")
     items = spark.createDataFrame(items, ITEMS)
     found = find_leaks(docs, items).select("doc_id", "digest", "contaminated", "leaks.item_id")
