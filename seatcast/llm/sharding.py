@@ -6,6 +6,7 @@ shard numbers that it will become, so any number of shards can be reached: a nod
 two to three.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 
@@ -15,7 +16,11 @@ from pyspark.sql.types import DateType, NumericType, TimestampType
 
 from seatcast.llm.frames import numbered, restored, running_total, stage
 
+log = logging.getLogger(__name__)
+
 TARGET_BYTES = 1 << 30
+# A group of more than this share of a shard is placed before the other rows, which even it out.
+_BULKY_SHARE = 0.25
 # One row per node is broadcast, up to this many shards.
 _BROADCAST_SHARDS = 1_000_000
 
@@ -28,7 +33,6 @@ def assign_shards(
     shards: int | None = None,
     group: Column | None = None,
     id_col: str = "doc_id",
-    whole_group_share: float = 0.25,
 ) -> DataFrame:
     """Add ``shard``, from 0, and ``slot``: the row's place in it, gapless from 0.
 
@@ -37,8 +41,8 @@ def assign_shards(
     number of distinct values. Slots follow the ids.
 
     Rows with an equal ``group`` value sit at one point, that of their least metadata, and share a
-    shard. Only a group heavier than ``whole_group_share`` of a shard can be cut through, so that
-    sizes stay near equal: a cut misses its mark by at most half a row or half an undivided group.
+    shard. Only a group that is larger than a shard is cut through, with a warning. Sizes stay near
+    equal, since bulky groups take their sides first and the cut through the rest makes up for them.
 
     Null sizes count as 0, and null metadata sorts first. Ties are broken by a hash of group and
     id, so even identical rows are divided evenly and get slots of their own. With fewer rows than
@@ -57,7 +61,7 @@ def assign_shards(
     total = table.agg(F.sum("weight")).first()[0] or 0
     shards = shards or max(1, math.ceil(total / target_bytes))
 
-    points = _points(table.drop("row"), whole_group_share * total / shards)
+    points = _points(table.drop("row"), total / shards)
     points = stage(points.withColumns({"shard": F.lit(0), "leaves": F.lit(shards)}))
     scales = points.agg(*_spreads(points)).first()
     for _ in range((shards - 1).bit_length()):
@@ -69,8 +73,11 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write the result of ``assign_shards`` as one Parquet file per shard, in slot order."""
-    ordered = sharded.repartition("shard").sortWithinPartitions("shard", "slot")
+    """Write the result of ``assign_shards`` as a Parquet folder per shard, in slot order.
+
+    A large shard is written by several tasks, into files whose names follow its slots.
+    """
+    ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)
 
 
@@ -101,15 +108,16 @@ def _spreads(points: DataFrame) -> list[Column]:
     return [spread(axis) for axis in _axes(points)]
 
 
-def _points(table: DataFrame, whole_group_bytes: float) -> DataFrame:
+def _points(table: DataFrame, shard_bytes: float) -> DataFrame:
     """Rows at the point of their group. Rows with equal ``unit`` weigh ``unit_weight`` together."""
-    groups = table.groupBy("group").agg(
-        F.sum("weight").alias("group_weight"), F.min("point").alias("point")
-    )
+    totals = F.sum("weight").alias("group_weight"), F.min("point").alias("point")
+    groups = stage(table.groupBy("group").agg(*totals))
     rows = table.withColumn("tie", F.xxhash64("id", "group", "weight", "point")).drop("point")
-    divisible = F.col("group_weight") > whole_group_bytes
+    divisible = F.col("group_weight") > shard_bytes
+    if oversized := groups.where(divisible).count():
+        log.warning("%d groups are larger than a shard and may be divided", oversized)
     own_part = [F.when(divisible, F.col(name)).alias(name) for name in ("tie", "row_id")]
-    return rows.join(stage(groups), "group").select(
+    return rows.join(groups, "group").select(
         "row_id",
         "id",
         "tie",
@@ -117,6 +125,7 @@ def _points(table: DataFrame, whole_group_bytes: float) -> DataFrame:
         "point",
         F.struct("group", *own_part).alias("unit"),
         F.when(divisible, F.col("weight")).otherwise(F.col("group_weight")).alias("unit_weight"),
+        (~divisible & (F.col("group_weight") > _BULKY_SHARE * shard_bytes)).alias("is_bulky"),
     )
 
 
@@ -127,17 +136,22 @@ def _split(points: DataFrame, scales: Sequence[float], few_nodes: bool) -> DataF
         points.groupBy("shard").agg(
             F.array_position(widths, F.array_max(widths)).cast("int").alias("widest"),
             F.sum("weight").alias("node_weight"),
+            F.sum(F.when(F.col("is_bulky"), F.col("weight"))).alias("bulky_weight"),
         )
     )
     along = F.element_at(F.array(*_axes(points)), F.col("widest"))
     keyed = points.join(F.broadcast(nodes) if few_nodes else nodes, "shard")
-    summed = running_total(
-        keyed.withColumn("along", along), "shard", ["along", "unit"], F.col("weight")
-    )
+    queue = 2 * F.col("shard") + F.col("is_bulky").cast("int")
+    keyed = keyed.withColumns({"along": along, "queue": queue})
+    summed = running_total(keyed, "queue", ["along", "unit"], F.col("weight"))
 
-    leaves = F.col("leaves")
+    leaves, middle = F.col("leaves"), F.col("through") - F.col("unit_weight") / 2
     lower = F.shiftright(leaves, 1)
-    below = F.col("through") - F.col("unit_weight") / 2 < F.col("node_weight") * (lower / leaves)
+    bulky_below = F.col("is_bulky") & (middle < F.col("bulky_weight") * (lower / leaves))
+    placed = summed.where(bulky_below).groupBy("shard").agg(F.sum("weight").alias("placed"))
+    summed = summed.join(F.broadcast(placed) if few_nodes else placed, "shard", "left")
+    room = F.col("node_weight") * (lower / leaves) - F.zeroifnull("placed")
+    below = bulky_below | (~F.col("is_bulky") & (middle < room))
     child = {
         "shard": F.col("shard") + F.when(below, 0).otherwise(lower),
         "leaves": F.when(below, lower).otherwise(leaves - lower),

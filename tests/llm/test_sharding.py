@@ -1,9 +1,13 @@
 """K-d tree sharding: balance, locality, slots and groups."""
 
 import random
+import re
 from collections import Counter
 
+import numpy as np
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from seatcast.llm import jobs
@@ -53,6 +57,41 @@ def test_sizes_stay_even_with_a_hot_group_nulls_and_identical_rows(spark):
     assert Counter(again.select(key).collect()) == Counter(placed.select(key).collect())
 
 
+def test_tree_equals_sorting_each_node_and_no_step_runs_python(spark, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_plan(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().analyzed().toString())
+        return write(writer, *arguments, **options)
+
+    def leaves(rows: list[tuple], count: int) -> list[set]:
+        if count == 1:
+            return [{row[0] for row in rows}]
+        axis = 2 + (np.ptp(rows, axis=0) / np.ptp(given, axis=0))[2:].argmax()
+        rows = sorted(rows, key=lambda row: row[axis])
+        sizes, lower = np.array([row[1] for row in rows]), count // 2
+        cut = np.count_nonzero(sizes.cumsum() - sizes / 2 < sizes.sum() * lower / count)
+        return leaves(rows[:cut], lower) + leaves(rows[cut:], count - lower)
+
+    draw = random.Random(1)
+    given = [(n, draw.randint(1, 99), draw.gauss(0, 1), draw.expovariate(9)) for n in range(500)]
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_plan)
+    table = spark.createDataFrame(given, "doc_id long, size long, x double, y double")
+    found = assign_shards(table, F.col("size"), ["x", "y"], shards=6).toPandas()
+    assert [set(shard.doc_id) for _, shard in found.groupby("shard")] == leaves(given, 6)
+    assert len(plans) > 9 and not re.search("Python|Pandas|Arrow", " ".join(plans))
+
+
+@pytest.mark.parametrize("groups", [[39] * 5, [95, 60, 60]])
+def test_groups_that_fit_in_a_shard_stay_whole_and_sizes_even(spark, groups):
+    tags = [f"group {n}" for n, size in enumerate(groups) for _ in range(size)]
+    rows = [(n, 1, float(n), tags[n] if n < len(tags) else str(n)) for n in range(400)]
+    table = spark.createDataFrame(rows, ROWS)
+    found = assign_shards(table, F.col("size"), ["x"], shards=4, group=F.col("tag")).toPandas()
+    assert set(found.groupby("tag").shard.nunique()) == {1}
+    assert list(found.groupby("shard")["size"].sum()) == [100] * 4
+
+
 def test_few_rows_one_huge_row_and_an_empty_table(spark):
     rows = spark.createDataFrame([(1, 10**12, 0.0, "a"), (2, 1, 1.0, "a")], ROWS)
     found = assign_shards(rows, F.col("size"), ["x"], shards=2).collect()
