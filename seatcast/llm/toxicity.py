@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatcast.llm.arrays import binary_parts
+from seatcast.llm.arrays import binary_parts, expand
 from seatcast.llm.frames import stage, utf8
 from seatcast.llm.ngrams import Ngrams
 from seatcast.llm.text import text_chunks
@@ -28,15 +28,14 @@ BROADCAST_LABELS = 2_000_000
 class Training:
     """How to learn the classifier.
 
-    The ratios are counted over all labelled texts. Of the n-grams whose G-test score reaches
-    ``least_evidence``, the ``max_features`` best are kept. The regression is then fitted on a
-    seeded sample of the distinct texts: at most ``max_rows``, with ``max_entries`` features in all.
+    The ratios are counted over all labelled texts. Every n-gram whose G-test score reaches
+    ``least_evidence`` is a feature. The regression is then fitted on a seeded sample of the
+    distinct texts: at most ``max_rows``, and no more than have ``max_entries`` features in all.
     """
 
     ngrams: Ngrams = Ngrams(sizes=(4, 5, 6), bits=22)
     smoothing: float = 1.0
     least_evidence: float = 10.0
-    max_features: int = 8192
     max_rows: int = 50_000
     max_entries: int = 10_000_000
     penalty: float = 5.0
@@ -83,7 +82,11 @@ def score_toxicity(
 def drop_toxic(
     docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text_col: str = "text"
 ) -> DataFrame:
-    """The documents that score below the threshold, with their columns unchanged."""
+    """The documents that score below the threshold, with their columns unchanged.
+
+    One exactly at the threshold goes. A null or empty text is judged by the bias and a long one as
+    a whole, repeated rows share their fate, and an empty table stays empty.
+    """
     return docs.where(model.probability(text_col) < threshold)
 
 
@@ -123,7 +126,7 @@ def train_toxicity(
 
 
 def _log_count_ratios(rows: DataFrame, training: Training) -> tuple[np.ndarray, np.ndarray]:
-    """The most telling features, and the log of how much likelier each is among toxic texts."""
+    """The telling features, and the log of how much likelier each is among toxic texts."""
     tallies = training.ngrams.tallies(rows, once_per_text=True)
     classes = {"toxic": F.col("label"), "clean": 1 - F.col("label")}
     sums = [F.sum(F.col("count") * member).alias(name) for name, member in classes.items()]
@@ -140,40 +143,41 @@ def _log_count_ratios(rows: DataFrame, training: Training) -> tuple[np.ndarray,
         F.zeroifnull(F.col(name) * F.log(F.col(name) / (share * both)))
         for name, share in shares.items()
     )
-    ranked = counts.where(evidence >= training.least_evidence).orderBy(evidence.desc(), "feature")
-    best = ranked.limit(training.max_features).select("feature", F.log(toxic / clean)).toArrow()
-    return best[0].to_numpy(), best[1].to_numpy()
+    # There are no more rows than the n-grams have hash values.
+    telling = counts.where(evidence >= training.least_evidence)
+    found = telling.select("feature", F.log(toxic / clean)).toArrow().sort_by("feature")
+    return found[0].to_numpy(), found[1].to_numpy()
 
 
 def _sample(
     rows: DataFrame, features: np.ndarray, training: Training
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The (row, column) of every feature that a sampled text has, and the texts' labels."""
-    width = len(features) // 8 + 1
 
     @F.arrow_udf("binary")
-    def feature_bits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def feature_columns(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         columns = np.full(training.ngrams.features, -1, np.int32)
         columns[features] = np.arange(len(features))
         for texts in batches:
-            bits = np.zeros((len(texts), width), np.uint8)
-            for row, feature in training.ngrams.occurrences(texts):
-                known = np.flatnonzero(columns[feature] >= 0)
-                byte, bit = np.divmod(columns[feature[known]], 8)
-                np.bitwise_or.at(bits, (row[known], byte), (128 >> bit).astype(np.uint8))
-            yield pa.array(map(bytes, bits), pa.binary())
+            listed = []
+            for chunk in text_chunks(texts):
+                row, feature = training.ngrams.present(texts[chunk])
+                known = columns[feature] >= 0
+                ends = row[known].searchsorted(np.arange(1, len(texts[chunk])))
+                listed += map(bytes, np.split(columns[feature[known]], ends))
+            yield pa.array(listed, pa.binary())
 
     rows = rows.withColumn("lot", F.xxhash64(F.lit(training.seed), "text", "label"))
     lowest = rows.select("lot").distinct().orderBy("lot").limit(training.max_rows)
     drawn = rows.where(F.col("lot") <= lowest.agg(F.max("lot")).first()[0])
-    encoded = drawn.select("lot", "label", feature_bits("text").alias("bits"))
-    sample = encoded.distinct().toArrow().sort_by("lot")
-
-    bits = binary_parts(sample["bits"].combine_chunks())[0].reshape(-1, width)
-    bits = bits[np.bitwise_count(bits).sum(axis=1).cumsum() <= training.max_entries]
-    row, byte = np.nonzero(bits)
-    entry, bit = np.nonzero(np.unpackbits(bits[row, byte][:, None], axis=1))
-    return row[entry], 8 * byte[entry] + bit, sample["label"].to_numpy()[: len(bits)]
+    encoded = stage(drawn.select("lot", "label", feature_columns("text").alias("own")).distinct())
+    sizes = encoded.select("lot", (F.length("own") / 4).alias("entries")).toArrow().sort_by("lot")
+    fitting = sizes["lot"].to_numpy()[np.cumsum(sizes["entries"]) <= training.max_entries]
+    last = F.lit(int(fitting[-1]) if len(fitting) else None)
+    sample = encoded.where(F.col("lot") <= last).toArrow().sort_by("lot")
+    content, offsets = binary_parts(sample["own"].combine_chunks())
+    columns = content.view(np.int32).astype(np.intp)
+    return expand(np.diff(offsets) // 4)[0], columns, sample["label"].to_numpy()
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:

@@ -48,6 +48,25 @@ def test_one_insult_is_enough_wherever_it_stands(spark, insult_model):
     assert score_toxicity(docs.limit(0), insult_model).collect() == []
 
 
+def test_model_is_the_optimum_over_all_telling_ngrams_and_the_threshold_is_inclusive(spark):
+    texts, labels = [prose(70, n) for n in range(120)], np.arange(120) % 3 == 0
+    docs = spark.createDataFrame(zip(texts, map(int, labels)), LABELLED)
+    model = train_toxicity(docs, Training(least_evidence=-1))
+    row, feature = model.ngrams.present(pa.array(map(str.encode, texts)))
+    assert list(model.features) == sorted(set(feature)) and len(model.features) > 10_000
+
+    present = np.zeros((120, len(model.features)))
+    present[row, model.features.searchsorted(feature)] = 1
+    toxic, clean = (len(row) * x.sum(0) / x.sum() + 1 for x in (present[labels], present[~labels]))
+    scores = 1 / (1 + np.exp(-present @ model.weights - model.bias))
+    slopes = present.T @ ((scores - labels) * np.where(labels, 1.5, 0.75))
+    assert model.weights == pytest.approx(-slopes * np.log(toxic / clean) ** 2 / 5, abs=1e-3)
+    scored = score_toxicity(docs, model).collect()
+    assert [own.score for own in scored] == pytest.approx(scores, rel=1e-5)
+    assert score_toxicity(docs, model, scored[1].score).collect()[1].predicted == 1
+    assert texts[1] not in [own.text for own in drop_toxic(docs, model, scored[1].score).collect()]
+
+
 @pytest.mark.parametrize("limit", [0, 10])
 def test_labels_join_alike_whether_broadcast_or_not(spark, monkeypatch, limit):
     monkeypatch.setattr(toxicity, "BROADCAST_LABELS", limit)
@@ -113,6 +132,20 @@ def test_rare_languages_are_told_from_a_dominant_one(spark, language_model):
     assert all(0.5 < row.score <= 1 for row in guessed)
 
 
+def test_decoding_equals_a_loop_over_ngrams_bits_and_languages(spark, language_model):
+    texts = [f"{utterance(n % 9, 2, n)} {utterance(n % 4, 2, -n)}" for n in range(40)]
+    docs, model = spark.createDataFrame([(text, None) for text in texts], SPOKEN), language_model
+    for row in identify_language(docs, model).collect():
+        [(_, features)] = model.ngrams.occurrences(pa.array([row.text.encode()]))
+        margins = [np.mean([float(bit[feature]) for feature in features]) for bit in model.weights]
+        losses = [
+            sum(weight * np.exp(-bit * margin) for weight, bit, margin in zip(*own, margins))
+            for own in zip(model.trust, model.code)
+        ]
+        assert row.lang_pred == model.languages[np.argmin(losses)]
+        assert row.score == pytest.approx(min(losses) ** -4 / sum(loss**-4 for loss in losses))
+
+
 def test_decoding_corrects_wrong_bits(language_model):
     margins = language_model.code.astype(float)
     margins[:, :5] *= -1
@@ -140,7 +173,12 @@ def test_no_language_one_language_and_a_tie(spark, rows, expected):
     assert row.lang_pred == expected and 0 <= row.score <= 1
 
 
-def test_language_job_is_right_on_held_out_documents(spark, model_dir):
+def test_language_job_is_right_on_held_out_documents_unseen(spark, model_dir, tmp_path):
     docs = jobs.table(spark, model_dir, "documents")
     held = jobs.identify_languages(spark, model_dir).join(docs, "doc_id").where("held_out")
     assert held.agg(F.avg((F.col("lang_pred") == F.col("lang")).cast("int"))).first()[0] > 0.98
+    ids = [row.doc_id for row in held.collect()]
+    renamed = f"SELECT * REPLACE (if(doc_id IN {ids}, 'xx', lang) AS lang) FROM documents"
+    folder = altered_copy(model_dir, tmp_path / "data", documents=renamed)
+    again = jobs.identify_languages(spark, folder).where("held_out")
+    assert sorted(again.collect()) == sorted(held.select(*again.columns).collect())
