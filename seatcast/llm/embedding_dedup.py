@@ -83,7 +83,8 @@ def _refined(cell: np.ndarray, index: np.ndarray) -> np.ndarray:
 class Pigeonholes:
     """What counts as a link, and how the search is divided. Only ``threshold`` affects results.
 
-    A vector is sent once to each subspace, so long vectors call for longer subspaces. Grids aim at
+    In each subspace a vector is sent to its own cell and to the nearby ones, which become more as a
+    larger table makes the grid finer. Long vectors thus call for longer subspaces. Grids aim at
     ``cell_rows`` vectors a cell, and a cell that holds more is compared in tiles.
     """
 

@@ -3,6 +3,7 @@
 import threading
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 import numpy as np
 import pyarrow as pa
@@ -10,11 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seatcast.runtime import scratch_folder
+from seatcast.sources import files
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Per session, a stack of the values that this setting had before each write in progress.
 _writing: dict[SparkSession, list[str]] = {}
 _writing_lock = threading.Lock()
+# The folders that the current step of a chain has staged.
+_staged: ContextVar[list[str]] = ContextVar("staged")
 
 
 @contextmanager
@@ -37,12 +41,31 @@ def stage(rows: DataFrame) -> DataFrame:
     it is a plain scan, which lets Spark split the partitions of hot keys.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    folder = scratch_folder(spark)
+    _staged.get([]).append(folder)
+    path = f"{folder}/rows"
     with _freeing_shuffles(spark):
         rows.write.option("parquet.block.size", 16 << 20).parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def chained(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply steps in turn, each to the staged result of the one before.
+
+    Once a result is stored, the one before it and all that its step staged are removed.
+    """
+    outdated = []
+    for step in steps:
+        scope = _staged.set(outdated)
+        try:
+            rows = stage(step(rows))
+        finally:
+            _staged.reset(scope)
+        while len(outdated) > 1:
+            files.release_scratch(rows.sparkSession, outdated.pop(0))
+    return rows
+
+
 def utf8(name: str) -> Column:
     """The bytes of a text column; none for null."""
     return F.coalesce(F.col(name), F.lit("")).cast("binary")

@@ -39,6 +39,8 @@ MIX_MAX_PASSES = 2
 # The standard vocabulary, which drops white space, and the id that follows every document.
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
+# More than a page and its headers can take, as Spark holds no value of over 2 GiB.
+_ANY_RECORD_BYTES = 1 << 32
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -119,7 +121,10 @@ def archive_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Archive the pages under ``warc``, and list them as they read back from those files."""
     folder = f"{out_dir or scratch_folder(spark)}/warc"
     warc.write_warc(table(spark, data_dir, "pages"), folder)
-    return warc.captured_pages(warc.read_warc(spark, folder, with_payloads=False).records)
+    read = warc.read_warc(spark, folder, with_payloads=False, max_member_bytes=_ANY_RECORD_BYTES)
+    if gap := read.gaps.first():
+        raise OSError(f"An archive that was just written does not read back whole: {gap}")
+    return warc.captured_pages(read.records)
 
 
 def stored_size() -> Column:
