@@ -2,36 +2,57 @@
 
 Part of ``seatcast.llm``. A stage takes the documents that the one before it kept, and the data
 folder for its side tables. All but the last return the columns of ``documents``.
+
+In every stage, texts of any length are read whole, an empty table stays empty, and extra columns
+pass through unchanged whatever they are called; only ``shard`` and ``slot`` are replaced at the end.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatcast.llm import jobs, mixing
 from seatcast.llm.decontamination import drop_contaminated
-from seatcast.llm.frames import stage, utf8
+from seatcast.llm.frames import chained, utf8
 from seatcast.llm.jaccard_join import drop_near_duplicates
 from seatcast.llm.sharding import assign_shards
 from seatcast.llm.toxicity import drop_toxic
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier learnt from the folder's labels rejects."""
+    """Drop the documents that a classifier learnt from the folder's labels rejects.
+
+    Only the text counts, so repeated rows share their fate. A null or empty one is judged by the
+    classifier's bias. A score exactly at the threshold is rejected.
+    """
     return drop_toxic(docs, jobs.toxicity_model(spark, sf_dir))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of copies and near copies."""
+    """Keep the document with the smallest id of each group of copies and near copies.
+
+    Null and empty texts are copies of each other. Of repeated rows, one stays. A row with a null id
+    stays only if its group has no other id.
+    """
     return drop_near_duplicates(docs)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the folder's benchmark."""
+    """Drop the documents that contain an item of the folder's benchmark.
+
+    Null and empty texts stay, and repeated rows share their fate. A similarity exactly at the
+    threshold counts as a leak. With an empty benchmark, nothing is dropped.
+    """
     return drop_contaminated(docs, jobs.table(spark, sf_dir, "benchmark"))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop, keep or repeat each document so that the sources reach their weights."""
+    """Drop, keep or repeat each document so that the sources reach their weights.
+
+    Null is a source of its own, the last. A null or empty text has no words and so no weight.
+    Repeated rows each count, and a seeded hash of id and text decides between equals.
+    """
     whole = docs.select(F.struct("*").alias("doc"))
     size, identity = mixing.word_count(F.col("doc.text")), F.struct("doc.doc_id", "doc.text")
     corpus = mixing.Corpus.of(whole, F.array("doc.source"), size, identity)
@@ -40,7 +61,11 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def sharded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's ``shard`` and its ``slot`` there."""
+    """Add each document's ``shard`` and its ``slot`` there.
+
+    Equal texts, null and empty ones among them, share a shard unless they exceed one. Null metadata
+    sorts first, ties go by a hash, and repeated rows get a slot each.
+    """
     return assign_shards(
         docs, jobs.stored_size(), jobs.SHARD_DIMENSIONS, shards=jobs.SHARDS, group=utf8("text")
     )
@@ -57,7 +82,5 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, storing each result as Parquet for the next."""
-    docs = jobs.table(spark, sf_dir, "documents")
-    for _, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir))
-    return docs
+    steps = (partial(step, spark, sf_dir=sf_dir) for _, step in STAGES)
+    return chained(jobs.table(spark, sf_dir, "documents"), steps)
