@@ -1,7 +1,6 @@
 """Turning batches of texts into token ids with a ``tokenizers`` vocabulary, inside tasks."""
 
 from dataclasses import dataclass
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +12,9 @@ from seatcast.llm.arrays import offsets_of
 
 # A task forgets the words that it knows once they take this many bytes.
 _REMEMBERED_BYTES = 16 << 20
-_PROBE = "Two  words,\tthen\nanother\r\nline:\x0bit's\x0c42 ́"
+_MARK_AFTER_LETTER = "([A-Za-z])([.,;:!?])"
+# A made-up text with every kind of cut and change that encoding by words makes.
+_PROBE = "Two  words,\tTHEN\nanother\r\nline:\x0bit's\x0c42? No!) e.g. a;b who?'s zqxjkv \u0301"
 _IDS = pa.list_(pa.uint32())
 
 
@@ -21,8 +22,9 @@ _IDS = pa.list_(pa.uint32())
 class Vocabulary:
     """A tokenizer's definition, which travels to the tasks, and the id that ends a document.
 
-    ``by_words`` is for tokenizers that drop white space and never look across it. Each distinct
-    word is then encoded once per task, which gives the same ids many times faster.
+    ``by_words`` is for tokenizers that drop white space, fold case and part letters from
+    punctuation. Each distinct word is then encoded once per task, and one of plain letters goes
+    straight to the tokenizer's model, which gives the same ids many times faster.
     """
 
     definition: str
@@ -31,12 +33,10 @@ class Vocabulary:
 
     @classmethod
     def load(cls, path: str | Path, end_id: int, by_words: bool = False) -> "Vocabulary":
-        """Read a ``tokenizer.json``; ``by_words`` is refused if white space changes its ids."""
+        """Read a ``tokenizer.json``; ``by_words`` is refused if a probe shows it to change ids."""
         vocabulary = cls(Path(path).read_text(encoding="utf-8"), end_id, by_words)
-        if by_words:
-            whole, *words = Encoder(vocabulary).each([_PROBE, *_PROBE.split()]).to_pylist()
-            if whole != list(chain(*words)):
-                raise ValueError(f"{path} encodes white space, so it cannot be applied by words")
+        if by_words and not Encoder(vocabulary).passes_probe():
+            raise ValueError(f"{path} heeds case or white space, so it cannot be applied by words")
         return vocabulary
 
 
@@ -47,6 +47,7 @@ class Encoder:
         self.vocabulary, self._tokenizer = vocabulary, Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self._forget()
 
     def _forget(self) -> None:
@@ -57,14 +58,26 @@ class Encoder:
         encoded = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts)
         return pa.array([tokens.ids for tokens in encoded], _IDS)
 
+    def passes_probe(self) -> bool:
+        """Whether a text that also holds all added tokens gets the ids that it gets as a whole."""
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        text = " ".join([_PROBE, *(f"{token} x{token}x {token.upper()}" for token in added)])
+        return self.documents(pa.array([text]))[1][:-1].tolist() == self.each([text])[0].as_py()
+
+    def _word(self, word: str) -> list[int]:
+        if word.isascii() and word.isalpha():
+            return [token.id for token in self._model.tokenize(word)]
+        return self._tokenizer.encode(word, add_special_tokens=False).ids
+
     def _ids_of_words(self, words: pa.Array) -> pa.ListArray:
+        words = pc.if_else(pc.ascii_is_alpha(words), pc.ascii_lower(words), words)
         if self._words.nbytes + self._word_ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
         # Numbers follow first appearance, so known words keep theirs and new ones come after.
         known = len(self._words)
         numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
         self._words = numbered.dictionary
-        new = self.each(self._words[known:].to_pylist())
+        new = pa.array(list(map(self._word, self._words[known:].to_numpy(False))), _IDS)
         self._word_ids = pa.concat_arrays([self._word_ids, new])
         return self._word_ids.take(numbered.indices[known:])
 
@@ -72,6 +85,7 @@ class Encoder:
         """Each text's number of ids and all ids in a row, end ids included; null is empty."""
         texts = texts.cast(pa.large_string()).fill_null("")
         if self.vocabulary.by_words:
+            texts = pc.replace_substring_regex(texts, _MARK_AFTER_LETTER, r"\1 \2")
             words = pc.ascii_split_whitespace(texts)
             pieces = self._ids_of_words(words.flatten())
             bounds = offsets_of(words.value_lengths().to_numpy())

@@ -97,7 +97,7 @@ def test_encoding_by_words_equals_encoding_whole_texts(monkeypatch):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 2000)
     encoder = Encoder(Vocabulary.load(definition(), 2, by_words=True))
     tokenizer = Tokenizer.from_file(definition())
-    letters = st.characters(codec="utf-8") | st.sampled_from(" \t\n\x0b\x1c\xa0'sΣ́")
+    letters = st.characters(codec="utf-8") | st.sampled_from(" \t\n\x0b\x1c\xa0'sSJa.,!Σ́")
 
     @settings(deadline=None, max_examples=200)
     @given(st.lists(st.sampled_from(ODD_TEXTS) | st.text(letters), min_size=1))
