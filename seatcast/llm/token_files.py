@@ -48,10 +48,13 @@ def write_tokens(
     spark = docs.sparkSession
     if files.exists(spark, f"{path}/index"):
         raise FileExistsError(f"{path} already holds token files")
-    address = files.uri(spark, path)
+    # A Python worker keeps a broadcast value from task to task, and with it the words it has met.
+    address, kept = files.uri(spark, path), spark.sparkContext.broadcast([])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (system, folder), pieces = files.from_task(address), _encoded(batches, vocabulary)
+        if not kept.value:
+            kept.value.append(Encoder(vocabulary))
+        (system, folder), pieces = files.from_task(address), _encoded(batches, *kept.value)
         system.create_dir(folder)
         for serial, (task, *first) in enumerate(pieces):
             name = f"tokens-{task:06d}-{serial:04d}-{uuid.uuid4().hex[:8]}.s8b"
@@ -90,11 +93,9 @@ def _in_order(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return ranged.select(F.spark_partition_id().alias("task"), "id", "text")
 
 
-def _encoded(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[tuple]:
+def _encoded(batches: Iterator[pa.RecordBatch], encoder: Encoder) -> Iterator[tuple]:
     """For a few megabytes of text at a time: its range, document ids, lengths and token ids."""
-    encoder = None
     for batch in batches:
-        encoder = encoder or Encoder(vocabulary)
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         for own in (batch[rows] for rows in chunks(sizes, _TEXT_BYTES_AT_ONCE)):
             yield own["task"][0].as_py(), own["id"], *encoder.documents(own["text"])

@@ -1,5 +1,6 @@
 """Turning batches of texts into token ids with a ``tokenizers`` vocabulary, inside tasks."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -10,11 +11,13 @@ from tokenizers import Tokenizer
 
 from seatcast.llm.arrays import offsets_of
 
-# A task forgets the words that it knows once they take this many bytes.
-_REMEMBERED_BYTES = 16 << 20
+# An encoder forgets the words that it knows once they take this many bytes.
+_REMEMBERED_BYTES = 32 << 20
+# The Latin, Greek and Cyrillic letters.
+_LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
 _MARK_AFTER_LETTER = "([A-Za-z])([.,;:!?])"
 # A made-up text with every kind of cut and change that encoding by words makes.
-_PROBE = "Two  words,\tTHEN\nanother\r\nline:\x0bit's\x0c42? No!) e.g. a;b who?'s zqxjkv \u0301"
+_PROBE = "Two  words,\tTHEN\na\r\nline:\x0bit's\x0c42? No!) e.g. a;b who?'s zqxjkv Ére ΟΔΟΣ \u0301"
 _IDS = pa.list_(pa.uint32())
 
 
@@ -23,8 +26,8 @@ class Vocabulary:
     """A tokenizer's definition, which travels to the tasks, and the id that ends a document.
 
     ``by_words`` is for tokenizers that drop white space, fold case and part letters from
-    punctuation. Each distinct word is then encoded once per task, and one of plain letters goes
-    straight to the tokenizer's model, which gives the same ids many times faster.
+    punctuation. Each distinct word is then encoded once, and one of plain letters goes straight to
+    the tokenizer's model, which gives the same ids many times faster.
     """
 
     definition: str
@@ -41,15 +44,25 @@ class Vocabulary:
 
 
 class Encoder:
-    """One task's tokenizer. It adds no special tokens and neither cuts nor pads a text."""
+    """A tokenizer at work. It adds no special tokens and neither cuts nor pads a text."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary, self._tokenizer = vocabulary, Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
+        self._spellings = dict(self._letter_spellings()) if vocabulary.by_words else {}
+        self._plain_letters = frozenset(map(chr, self._spellings))
         self._forget()
 
+    def _letter_spellings(self) -> Iterator[tuple[int, str]]:
+        """How each letter reaches the model, if the steps before that leave it inside its word."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        for letter in _LETTERS if normalizer and splitter else ():
+            (piece, _), *others = splitter.pre_tokenize_str(normalizer.normalize_str(f"x{letter}x"))
+            if not others and piece[0] == piece[-1] == "x":
+                yield ord(letter), piece[1:-1]
+
     def _forget(self) -> None:
         self._words, self._word_ids = pa.array([], pa.large_string()), pa.array([], _IDS)
 
@@ -65,8 +78,8 @@ class Encoder:
         return self.documents(pa.array([text]))[1][:-1].tolist() == self.each([text])[0].as_py()
 
     def _word(self, word: str) -> list[int]:
-        if word.isascii() and word.isalpha():
-            return [token.id for token in self._model.tokenize(word)]
+        if self._plain_letters.issuperset(word):
+            return [token.id for token in self._model.tokenize(word.translate(self._spellings))]
         return self._tokenizer.encode(word, add_special_tokens=False).ids
 
     def _ids_of_words(self, words: pa.Array) -> pa.ListArray:

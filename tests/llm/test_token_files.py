@@ -97,7 +97,8 @@ def test_encoding_by_words_equals_encoding_whole_texts(monkeypatch):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 2000)
     encoder = Encoder(Vocabulary.load(definition(), 2, by_words=True))
     tokenizer = Tokenizer.from_file(definition())
-    letters = st.characters(codec="utf-8") | st.sampled_from(" \t\n\x0b\x1c\xa0'sSJa.,!Σ́")
+    letters = st.characters(codec="utf-8") | st.characters(categories=["L"], max_codepoint=0x530)
+    letters |= st.sampled_from(" \t\n\x0b\x1c\xa0'sSJa.,!Σ́")
 
     @settings(deadline=None, max_examples=200)
     @given(st.lists(st.sampled_from(ODD_TEXTS) | st.text(letters), min_size=1))
@@ -107,6 +108,7 @@ def test_encoding_by_words_equals_encoding_whole_texts(monkeypatch):
         assert (lengths.tolist(), ids.tolist()) == (list(map(len, expected)), sum(expected, []))
 
     check()
+    check.hypothesis.inner_test([" ".join(f"{a} {a}{a}e e{a}" for a in map(chr, range(0x600)))])
 
 
 def test_a_tokenizer_that_keeps_white_space_is_not_applied_by_words():
