@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatcast.llm.frames import attach, running_total, stage, unused_name, utf8, with_fields
-from seatcast.llm.html_lines import ARTICLE, BODY, MAIN, PROSE_TAGS, Line, lines_of
+from seatcast.llm.html_lines import ARTICLE, BODY, PROSE_TAGS, Line, lines_of
 
 PARTNERS = 2
 BLOCK_PAGES = 64

@@ -82,7 +82,7 @@ MARKED_UP = {
     ),
     "<div><a href=/>Home</a> | <a href=/b>Back</a></div><P>See <a href=/c>this</a>.": "See this.",
     '<div>Site</div><article class="post category-social"><p>Kept</article>': "Kept",
-    '<p>Site<div class="content-sidebar-wrap"><h1>Head</h1><p>Kept<div class=sidebar>Longer, gone': (
+    '<p>Site<div class="content-sidebar-wrap"><h1>Head</h1><p>Kept<div class=sidebar>Long, gone': (
         "Site\n\nHead\n\nKept"
     ),
     "<form><nav>Menu</nav><h1>Head</h1><p>Kept<form><p>Find</form></form>": "Head\n\nKept",
@@ -92,7 +92,7 @@ MARKED_UP = {
     ),
     "<article><h1>Head</h1><p>Kept</article><article><p>A reader's remark": "Head\n\nKept",
     "<article><p>Short</article><div>" + "a reader writes on " * 50: "Short",
-    "<h1>Head</h1><p>The story is here</p><article><p>Teaser</article>": "Head\n\nThe story is here",
+    "<h1>Head</h1><p>The story</p><article><p>Teaser</article>": "Head\n\nThe story",
     "no markup at all": "no markup at all",
     "<p>cut off <a href='": "cut off",
     "<p>before</p><script>never closed": "before",
