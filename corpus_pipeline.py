@@ -4,7 +4,7 @@ Part of ``seatcast.llm``. A stage takes the documents that the one before it kep
 folder for its side tables. All but the last return the columns of ``documents``.
 
 In every stage, texts of any length are read whole, an empty table stays empty, and extra columns
-pass through unchanged whatever they are called; only ``shard`` and ``slot`` are replaced at the end.
+pass through whatever they are called. Only ``shard`` and ``slot`` are replaced, at the end.
 """
 
 from functools import partial

@@ -142,9 +142,9 @@ def dealt(rows: DataFrame, pieces: DataFrame, bins: Bins, layout: Layout) -> Dat
         order = block_of_row.argsort()
         blocks, starts = np.unique(block_of_row[order], return_index=True)
         listed = [
-            (block * layout.stripes + stripe, first, hashes[own].tobytes(), part[..., own].tobytes())
+            (place, first, hashes[own].tobytes(), part[..., own].tobytes())
             for block, own in zip(blocks.tolist(), np.split(order, starts[1:]))
-            for stripe, part in enumerate(by_stripe)
+            for place, part in enumerate(by_stripe, start=block * layout.stripes)
         ]
         return pa.record_batch(list(zip(*listed)), ["place", "first", "hashes", "content"])
 

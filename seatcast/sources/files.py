@@ -84,7 +84,7 @@ def claim_scratch(spark: SparkSession, path: str) -> None:
 
 
 def release_scratch(spark: SparkSession, path: str) -> None:
-    """Remove a folder ahead of time, provided that ``claim_scratch`` made it in this application."""
+    """Remove a folder early, but only if ``claim_scratch`` made it in this application."""
     system, location = _locate(spark, path)
     if system.cancelDeleteOnExit(location):
         system.delete(location, True)
