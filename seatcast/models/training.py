@@ -22,6 +22,8 @@ WORKER_BYTES_SETTING, WORKER_BYTES = "spark.seatcast.boosting.workerBytes", 4 <<
 # While slots last, a team gets a worker for so many values that it holds, and one for so many that
 # are offered to a tree. With fewer of those, a worker would mostly wait for exchanges.
 HELD_VALUES, OFFERED_VALUES = 1 << 27, 330_000
+# Each team has its own copy of the matrix, so there are several only if a worker's share is small.
+COPIED_VALUES = 1 << 23
 # What a worker needs for each row of each model: its residual, its node and passing copies.
 _STATE_BYTES = 64
 # Moving a row down a level costs about as much as sending so many cells of a histogram.
@@ -88,15 +90,14 @@ class Layout:
     def chosen(cls, slots: int, rows: int, width: int, models: Sequence[Assignment]) -> "Layout":
         """A layout for so many task slots. It affects the time of a fit, but not its trees.
 
-        A team grows with the work for a tree and with the matrix until it takes all slots; until
-        then, spare slots form more teams, which share out the models. More stripes mean smaller
+        A team grows with the work for a tree and with the matrix until it takes all slots. A small
+        matrix goes to several teams, which share out the models. More stripes mean smaller
         histograms to add up but more rows for each worker to follow, so wide matrices get stripes
         and long ones get blocks.
         """
         offered = np.mean([own.settings.feature_fraction * len(own.columns) for own in models])
-        needed = max(2, math.ceil(rows * width / HELD_VALUES))
-        wanted = max(needed, math.ceil(rows * offered / OFFERED_VALUES))
-        teams = max(1, min(len(models), slots // max(needed, wanted // 2)))
+        wanted = max(2, math.ceil(rows * max(width / HELD_VALUES, offered / OFFERED_VALUES)))
+        teams = max(1, min(len(models), slots // max(2, math.ceil(rows * width / COPIED_VALUES))))
         sizes = range(min(slots // teams, wanted), 0, -1)
         size = next(size for size in sizes if circle_sizes(size) is not None)
         cells = np.mean([_cells_per_level(model) for model in models])
