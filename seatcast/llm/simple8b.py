@@ -27,8 +27,9 @@ _NEVER_FITS = 255
 
 
 def _bit_lengths(values: np.ndarray) -> np.ndarray:
+    values = values.astype(np.min_scalar_type(values.max(initial=0)))
     for shift in (1, 2, 4, 8, 16, 32):
-        values = values | (values >> shift)
+        values |= values >> shift
     return np.bitwise_count(values)
 
 

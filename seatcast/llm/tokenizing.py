@@ -1,7 +1,9 @@
 """Turning batches of texts into token ids with a ``tokenizers`` vocabulary, inside tasks."""
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -11,11 +13,14 @@ from tokenizers import Tokenizer
 
 from seatcast.llm.arrays import offsets_of
 
-# An encoder forgets the words that it knows once they take this many bytes.
-_REMEMBERED_BYTES = 32 << 20
+# An encoder forgets the words that it knows once they take about this many bytes, of which each
+# word needs some beside its letters and ids.
+_REMEMBERED_BYTES, _BYTES_PER_WORD = 192 << 20, 120
 # The Latin, Greek and Cyrillic letters.
 _LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
-_MARK_AFTER_LETTER = "([A-Za-z])([.,;:!?])"
+# An apostrophe may open a token such as 's, and a bracket or bar may be part of an added token.
+_MARKS = '.,;:!?"#$%&()*+/=@-'
+_MARK_AFTER_LETTER = f"([A-Za-zÀ-ÖØ-öø-ÿ])([{_MARKS}])"
 # A made-up text with every kind of cut and change that encoding by words makes.
 _PROBE = "Two  words,\tTHEN\na\r\nline:\x0bit's\x0c42? No!) e.g. a;b who?'s zqxjkv Ére ΟΔΟΣ \u0301"
 _IDS = pa.list_(pa.uint32())
@@ -64,7 +69,9 @@ class Encoder:
                 yield ord(letter), piece[1:-1]
 
     def _forget(self) -> None:
-        self._words, self._word_ids = pa.array([], pa.large_string()), pa.array([], _IDS)
+        # A word gets the next number when it is first looked up; its ids lie at that place.
+        self._numbers, self._word_ids = defaultdict(count().__next__), pa.array([], _IDS)
+        self._held_bytes = 0
 
     def each(self, texts: list[str]) -> pa.ListArray:
         """The ids of each text, straight from the tokenizer."""
@@ -75,35 +82,48 @@ class Encoder:
         """Whether a text that also holds all added tokens gets the ids that it gets as a whole."""
         added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         text = " ".join([_PROBE, *(f"{token} x{token}x {token.upper()}" for token in added)])
+        text += "".join(f" ab{mark}cé{mark}{mark}" for mark in _MARKS)
         return self.documents(pa.array([text]))[1][:-1].tolist() == self.each([text])[0].as_py()
 
     def _word(self, word: str) -> list[int]:
-        if self._plain_letters.issuperset(word):
-            return [token.id for token in self._model.tokenize(word.translate(self._spellings))]
-        return self._tokenizer.encode(word, add_special_tokens=False).ids
+        if not self._plain_letters.issuperset(word):
+            return self._tokenizer.encode(word, add_special_tokens=False).ids
+        spelt = word if word.isascii() else word.translate(self._spellings)
+        return [token.id for token in self._model.tokenize(spelt)]
 
     def _ids_of_words(self, words: pa.Array) -> pa.ListArray:
-        words = pc.if_else(pc.ascii_is_alpha(words), pc.ascii_lower(words), words)
-        if self._words.nbytes + self._word_ids.nbytes > _REMEMBERED_BYTES:
+        if self._held_bytes > _REMEMBERED_BYTES:
             self._forget()
-        # Numbers follow first appearance, so known words keep theirs and new ones come after.
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = numbered.dictionary
-        new = pa.array(list(map(self._word, self._words[known:].to_numpy(False))), _IDS)
-        self._word_ids = pa.concat_arrays([self._word_ids, new])
-        return self._word_ids.take(numbered.indices[known:])
+        words = pc.if_else(pc.ascii_is_alpha(words), pc.ascii_lower(words), words)
+        numbered = words.dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
+        numbers = np.fromiter(map(self._numbers.__getitem__, distinct), np.int64, len(distinct))
+        new = distinct[numbers >= len(self._word_ids)]
+        ids = pa.array(list(map(self._word, new)), _IDS)
+        self._word_ids = pa.concat_arrays([self._word_ids, ids])
+        self._held_bytes += _BYTES_PER_WORD * len(new) + sum(map(len, new)) + ids.nbytes
+        return self._word_ids.take(numbers).take(numbered.indices)
+
+    def _ids_of_runs(self, runs: pa.Array) -> pa.ListArray:
+        """The ids of runs without white space. Each distinct one is cut into words just once."""
+        numbered = runs.dictionary_encode()
+        spaced = pc.replace_substring_regex(numbered.dictionary, _MARK_AFTER_LETTER, r"\1 \2")
+        words = pc.ascii_split_whitespace(spaced)
+        return _joined(words, self._ids_of_words(words.flatten())).take(numbered.indices)
 
     def documents(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's number of ids and all ids in a row, end ids included; null is empty."""
         texts = texts.cast(pa.large_string()).fill_null("")
         if self.vocabulary.by_words:
-            texts = pc.replace_substring_regex(texts, _MARK_AFTER_LETTER, r"\1 \2")
-            words = pc.ascii_split_whitespace(texts)
-            pieces = self._ids_of_words(words.flatten())
-            bounds = offsets_of(words.value_lengths().to_numpy())
+            runs = pc.ascii_split_whitespace(texts)
+            encoded = _joined(runs, self._ids_of_runs(runs.flatten()))
         else:
-            pieces, bounds = self.each(texts.to_pylist()), np.arange(len(texts) + 1)
-        starts = offsets_of(pieces.value_lengths().to_numpy())[bounds]
-        ids = np.insert(pieces.flatten().to_numpy(), starts[1:], self.vocabulary.end_id)
+            encoded = self.each(texts.to_pylist())
+        starts = offsets_of(encoded.value_lengths().to_numpy())
+        ids = np.insert(encoded.flatten().to_numpy(), starts[1:], self.vocabulary.end_id)
         return np.diff(starts) + 1, ids
+
+
+def _joined(parts: pa.ListArray, ids: pa.ListArray) -> pa.ListArray:
+    """The ids of each list of ``parts``, given the ``ids`` of all parts in a row."""
+    return pa.ListArray.from_arrays(ids.offsets.take(parts.offsets), ids.values)

@@ -4,6 +4,7 @@ import os
 import struct
 import zlib
 from itertools import accumulate
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -108,6 +109,8 @@ def test_encoding_by_words_equals_encoding_whole_texts(monkeypatch):
         assert (lengths.tolist(), ids.tolist()) == (list(map(len, expected)), sum(expected, []))
 
     check()
+    marked = (f"a{a}{mark}s {a}{mark}\u0338" for a in map(chr, range(256)) for mark in punctuation)
+    check.hypothesis.inner_test([" ".join(marked)])
     check.hypothesis.inner_test([" ".join(f"{a} {a}{a}e e{a}" for a in map(chr, range(0x600)))])
 
 
