@@ -9,10 +9,15 @@ the original vectors.
 A pair belongs to the first subspace whose budget it meets and, there, to the cell that holds its
 midpoint. The union of the candidates thus needs no shuffle and every link is counted once.
 Copies, and near copies close to a common original, cost linear time however many there are.
+
+Whole vectors travel only where they have a candidate. The range join first runs on *sketches*: two
+bytes for each coordinate of the subspace and of the first few subspaces, the *head*. These go to
+the *regions* of a coarser grid, whose tasks lay out the cells themselves and report each vector
+that has a candidate in a cell. Sketches are never further apart than vectors, so no link is lost.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import pairwise
@@ -23,20 +28,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatcast.functions.arrow import to_matrix
+from seatcast.functions.ragged import strips
 from seatcast.llm import links
-from seatcast.llm.arrays import scramble
+from seatcast.llm.arrays import binary_parts, distinct, offsets_of, scramble
 from seatcast.llm.frames import attach, digest, map_groups, stage
 from seatcast.llm.links import Tally, tile_sides
 
-# Rotated coordinates are multiples of this step. Sums of their products are then exact in double
-# precision, so all tasks agree on which subspace and cell a pair belongs to.
-_STEP = 2.0**-24
+# Unit vectors and the rotation are multiples of the first step, and rotated coordinates of the
+# second. Sums of their products are then exact in double precision, so all tasks agree on which
+# subspace and cell a pair belongs to.
+_STEP, _POINT_STEP = 2.0**-24, 2.0**-14
+_COORDINATE = np.dtype("<i2")
+# So many coordinates of the head, beyond those that the allowed distance uses up, tell nearly all
+# unrelated vectors apart.
+_HEAD_MARGIN = 12
 _VALUES_AT_ONCE = 1 << 21
-_CELL = ["group", "subspace", "cell"]
+_CELL, _REGION = ["group", "subspace", "cell"], ["group", "subspace", "region"]
+_PLACES = "node long, group long, halvings long, subspace long, cell long"
+_POINTS = (
+    "node long, group long, halvings long, length int, head long, cell long, coordinates binary,"
+    " regions array<struct<subspace long, region long>>"
+)
 
 
-def _on_lattice(values: np.ndarray) -> np.ndarray:
-    return np.round(values / _STEP) * _STEP
+def _on_lattice(values: np.ndarray, step: float = _STEP) -> np.ndarray:
+    return np.round(values / step) * step
 
 
 @dataclass(frozen=True)
@@ -74,6 +90,20 @@ class Subspace:
             row, room = np.r_[row, row[near]], np.r_[room, left[near]]
         return row, cell
 
+    def close_pairs(
+        self, points: np.ndarray, left: np.ndarray, right: np.ndarray, at_once: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Batches of rows ``a < b`` within the budget, from two rising lists of rows."""
+        squares = np.einsum("ij,ij->i", points, points)
+        own, others = np.c_[points, np.ones(len(points))], np.c_[2 * points, -squares][right]
+        for strip in (left[part] for part in strips(len(left), len(right), at_once)):
+            first = right.searchsorted(strip[0])
+            close = own[strip] @ others[first:].T >= squares[strip, None] - self.budget
+            a, b = np.divmod(np.flatnonzero(close), close.shape[1])
+            a, b = strip[a], right[first + b]
+            if (ordered := a < b).any():
+                yield a[ordered], b[ordered]
+
 
 def _refined(cell: np.ndarray, index: np.ndarray) -> np.ndarray:
     return scramble(cell.view(np.uint64) + 1).view(np.int64) + index.astype(np.int64)
@@ -83,15 +113,16 @@ def _refined(cell: np.ndarray, index: np.ndarray) -> np.ndarray:
 class Pigeonholes:
     """What counts as a link, and how the search is divided. Only ``threshold`` affects results.
 
-    In each subspace a vector is sent to its own cell and to the nearby ones, which become more as a
-    larger table makes the grid finer. Long vectors thus call for longer subspaces. Grids aim at
-    ``cell_rows`` vectors a cell, and a cell that holds more is compared in tiles.
+    Grids aim at ``cell_rows`` vectors a cell, and a region spans ``2**region_halvings`` cells. One
+    that holds too many is compared in tiles. In each subspace a sketch is sent to its own region
+    and to the nearby ones, which become more as a larger table makes the grid finer.
     """
 
     threshold: float = 0.98
     subspace_length: int = 8
     cell_rows: int = 1024
     seed: int = 0
+    region_halvings: int = 5
     _rotations: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def rotated(self, vectors: np.ndarray) -> np.ndarray:
@@ -100,16 +131,26 @@ class Pigeonholes:
         if length not in self._rotations:
             noise = np.random.default_rng(self.seed).normal(size=(length, length))
             self._rotations[length] = _on_lattice(np.linalg.qr(noise)[0])
-        return _on_lattice(_on_lattice(_units(vectors)) @ self._rotations[length])
+        return _on_lattice(_on_lattice(_units(vectors)) @ self._rotations[length], _POINT_STEP)
+
+    def budget(self, length: int) -> float:
+        """The greatest squared distance of two linked vectors once they are rotated and rounded."""
+        rounding = 4 * length * _STEP + math.sqrt(length) * _POINT_STEP
+        return (math.sqrt(max(0.0, 2 - 2 * self.threshold)) + rounding) ** 2
 
     def subspaces(self, length: int) -> list[Subspace]:
-        """The subspaces of vectors of some length. Their budgets allow for the lattice rounding."""
-        distance = math.sqrt(max(0.0, 2 - 2 * self.threshold)) + 4 * length * _STEP
-        bounds = pairwise([*range(0, length, self.subspace_length), length])
+        """The subspaces of vectors of some length, each with its share of the budget."""
+        steps = self.budget(length) / length / _POINT_STEP**2
         return [
-            Subspace(slice(a, b), distance**2 * (b - a) / length, length**-0.5) for a, b in bounds
+            Subspace(slice(a, b), math.ceil(steps * (b - a)) * _POINT_STEP**2, length**-0.5)
+            for a, b in pairwise([*range(0, length, self.subspace_length), length])
         ]
 
+    def head(self, length: int) -> int:
+        """How many leading coordinates every sketch holds; they make up whole subspaces."""
+        wanted = _HEAD_MARGIN + self.budget(length) * length
+        return min(length, math.ceil(wanted / self.subspace_length) * self.subspace_length)
+
 
 def near_duplicate_vectors(
     rows: DataFrame,
@@ -159,47 +200,84 @@ def _halvings(vectors: Column, cell_rows: int) -> Column:
 
 def _tallies(nodes: DataFrame, search: Pigeonholes) -> DataFrame:
     """The links of every cell. Crowds of near copies show in the cells of the first subspace."""
-    places, vectors = _places(nodes, search), nodes.select("node", "copies", "vector")
-    load = F.lit(1 / (2 * search.cell_rows))
-    homes = places.where("subspace = 0 AND is_home")
-    sizes = homes.groupBy(*_CELL).agg(
+    points, vectors = _points(nodes, search), nodes.select("node", "copies", "vector")
+    load, home = F.lit(1 / (2 * search.cell_rows)), ["group", "cell"]
+    sizes = points.groupBy(*home).agg(
         F.min("node").alias("core"), F.count("*").alias("size"), F.ceil(F.sum(load)).alias("blocks")
     )
-    crowds = homes.join(stage(sizes.where("blocks > 1")), _CELL).join(vectors, "node")
-    cores = links.cores(crowds, partial(_near_median, search))
+    crowds = points.select("node", *home).join(stage(sizes.where("blocks > 1")), home)
+    cores = links.cores(crowds.join(vectors, "node"), partial(_near_median, search))
+    places = _contested_places(points.join(cores.drop("copies"), "node", "left"), search)
     members = links.dealt(places.join(cores.drop("copies"), "node", "left"), _CELL, load)
 
-    def compare(tiles: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
-        yield pa.concat_batches([_exact_links(tiles[a:b], search) for a, b in pairwise(bounds)])
+    def verify(tile: pa.RecordBatch) -> pa.RecordBatch:
+        return _exact_links(tile, search)
 
-    tiles = links.tiled(members.join(vectors, "node"))
-    compared = map_groups(tiles, [*_CELL, *links.TILE], compare, links.TALLY_SCHEMA, ["block"])
+    compared = _map_tiles(members.join(vectors, "node"), _CELL, verify, links.TALLY_SCHEMA)
     return compared.union(links.core_tallies(cores))
 
 
-def _places(nodes: DataFrame, search: Pigeonholes) -> DataFrame:
-    """Each node with every cell where it may meet a partner; one per subspace ``is_home``."""
+def _map_tiles(members: DataFrame, keys: list[str], work: Callable, schema: str) -> DataFrame:
+    def each(tiles: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+        yield pa.concat_batches([work(tiles[a:b]) for a, b in pairwise(bounds)])
+
+    return map_groups(links.tiled(members), [*keys, *links.TILE], each, schema, ["block"])
+
+
+def _points(nodes: DataFrame, search: Pigeonholes) -> DataFrame:
+    """Each node's rotated ``coordinates``, its ``cell`` in the first subspace and its regions."""
     nodes = nodes.withColumn("length", F.size("vector"))
     groups = nodes.groupBy("label", "length").agg(
         F.min("node").alias("group"), _halvings(F.count("*"), search.cell_rows).alias("halvings")
     )
     grouped = nodes.join(stage(groups), ["label", "length"])
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rotate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shapes = np.stack([batch["length"].to_numpy(), batch["halvings"].to_numpy()], axis=1)
-            for length, halvings in np.unique(shapes, axis=0).tolist():
-                alike = batch.filter((shapes == (length, halvings)).all(axis=1))
-                points = search.rotated(_vectors(alike))
-                for number, subspace in enumerate(search.subspaces(length)):
-                    row, cell = subspace.cells_near(points[:, subspace.axes], halvings)
-                    own = {name: alike[name].take(row) for name in ("node", "group", "halvings")}
-                    own |= {"subspace": np.full(len(row), number), "cell": cell}
-                    yield pa.record_batch(own | {"is_home": np.arange(len(row)) < len(alike)})
-
-    schema = "node long, group long, halvings long, subspace long, cell long, is_home boolean"
+            for shape in np.unique(shapes, axis=0):
+                yield _located(batch.filter((shapes == shape).all(axis=1)), search, *shape.tolist())
+
     inputs = grouped.select("node", "group", "halvings", "length", "vector")
-    return stage(inputs.mapInArrow(place, schema))
+    return stage(inputs.mapInArrow(rotate, _POINTS))
+
+
+def _located(
+    nodes: pa.RecordBatch, search: Pigeonholes, length: int, halvings: int
+) -> pa.RecordBatch:
+    points, subspaces = search.rotated(_vectors(nodes)), search.subspaces(length)
+    coarser = max(halvings - search.region_halvings, 0)
+    rows, regions = zip(*(own.cells_near(points[:, own.axes], coarser) for own in subspaces))
+    numbers, rows = np.arange(len(rows)).repeat(list(map(len, rows))), np.concatenate(rows)
+    listed = pa.record_batch({"subspace": numbers, "region": np.concatenate(regions)})
+    listed = listed.take(rows.argsort(kind="stable")).to_struct_array()
+    added = {
+        "head": np.full(len(nodes), search.head(length)),
+        "cell": subspaces[0].cells_of(points[:, subspaces[0].axes], halvings),
+        "coordinates": [point.tobytes() for point in (points / _POINT_STEP).astype(_COORDINATE)],
+        "regions": pa.ListArray.from_arrays(offsets_of(np.bincount(rows)), listed),
+    }
+    kept = nodes.drop_columns("vector")
+    return pa.record_batch(dict(zip(kept.column_names, kept.columns)) | added)
+
+
+def _contested_places(points: DataFrame, search: Pigeonholes) -> DataFrame:
+    """Each node with the cells in which, going by the sketches, it has a candidate."""
+
+    def coordinates(first: Column, count: Column) -> Column:
+        start, size = ((number * _COORDINATE.itemsize).cast("int") for number in (first, count))
+        return F.substring("coordinates", start + 1, size)
+
+    head, first = F.col("head"), F.col("subspace") * search.subspace_length
+    beyond_head = F.when(first >= head, search.subspace_length).otherwise(0)
+    sketch = F.concat(coordinates(F.lit(0), head), coordinates(first, beyond_head))
+    sketches = points.select("*", F.inline("regions")).select(
+        *_REGION, "node", "core", "halvings", "length", sketch.alias("sketch")
+    )
+    # A region also gets the sketches from around it, so a block has room for several regions' own.
+    load = F.lit(1 / (8 * search.cell_rows * 2**search.region_halvings))
+    members = links.dealt(sketches, _REGION, load)
+    return stage(_map_tiles(members, _REGION, partial(_screened, search), _PLACES).distinct())
 
 
 def _vectors(rows: pa.RecordBatch) -> np.ndarray:
@@ -221,29 +299,75 @@ def _near_median(
     return _units(_vectors(members)) @ centre > least * np.linalg.norm(centre)
 
 
+def _squared_distances(points: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    gaps = points[a] - points[b]
+    return np.einsum("ij,ij->i", gaps, gaps)
+
+
+@dataclass(frozen=True)
+class _Cell:
+    """A cell of a subspace's grid, with those ``earlier`` subspaces whose coordinates are known."""
+
+    subspace: Subspace
+    earlier: list[Subspace]
+    halvings: int
+    key: int
+
+    def candidates(
+        self, points: np.ndarray, known: np.ndarray, left: np.ndarray, right: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pairs that belong here, given the subspace's coordinates and all ``known`` ones."""
+        at_once = _VALUES_AT_ONCE // known.shape[1]
+        for a, b in self.subspace.close_pairs(points, left, right, at_once):
+            for other in self.earlier:
+                missed = _squared_distances(known[:, other.axes], a, b) > other.budget
+                a, b = a[missed], b[missed]
+            here = self.subspace.cells_of((points[a] + points[b]) / 2, self.halvings) == self.key
+            yield a[here], b[here]
+
+
+def _screened(search: Pigeonholes, tile: pa.RecordBatch) -> pa.RecordBatch:
+    """Range-join the sketches of one tile of a region, cell by cell; who has a candidate where."""
+    number, halvings, length = (tile[key][0].as_py() for key in ("subspace", "halvings", "length"))
+    (*earlier, subspace), head = search.subspaces(length)[: number + 1], search.head(length)
+    earlier = [other for other in earlier if other.axes.stop <= head]
+    axes = subspace.axes if subspace.axes.start < head else slice(head, None)
+    sketches = binary_parts(tile["sketch"])[0].view(_COORDINATE).reshape(len(tile), -1)
+    cores, (left, right) = tile["core"].fill_null(-1).to_numpy(), tile_sides(tile)
+
+    rows, keys = subspace.cells_near(sketches[:, axes] * _POINT_STEP, halvings)
+    order = np.lexsort((rows, keys))
+    rows, keys, contested = rows[order], keys[order], np.zeros(len(rows), bool)
+    for start, end in pairwise(offsets_of(distinct(keys)[1])):
+        own, cell = rows[start:end], _Cell(subspace, earlier, halvings, keys[start])
+        known, core = sketches[own] * _POINT_STEP, cores[own]
+        for sides in _facing(own < left.stop, own >= right.start, core):
+            for a, b in cell.candidates(known[:, axes], known, *sides):
+                near = _squared_distances(known, a, b) <= search.budget(length)
+                near &= (core[a] != core[b]) | (core[a] < 0)
+                contested[start + a[near]] = contested[start + b[near]] = True
+    places = tile.select(["node", "group", "halvings", "subspace"]).take(rows[contested])
+    return places.append_column("cell", pa.array(keys[contested]))
+
+
+def _facing(left: np.ndarray, right: np.ndarray, core: np.ndarray) -> Iterator[tuple]:
+    """Lists of rows that cover all pairs of two sides, but for those within the largest core."""
+    names, sizes = distinct(core[core >= 0])
+    inside = np.isin(core, names[sizes.argsort()[-1:]])
+    for sides in (left & ~inside, right), (left & inside, right & ~inside):
+        if all(map(np.any, sides)):
+            yield tuple(map(np.flatnonzero, sides))
+
+
 def _exact_links(tile: pa.RecordBatch, search: Pigeonholes) -> pa.RecordBatch:
     """Range-join one tile in its subspace, and verify the candidates that belong to it."""
-    number, cell, halvings = (tile[name][0].as_py() for name in ("subspace", "cell", "halvings"))
-    left, right = tile_sides(tile)
+    number, key, halvings = (tile[name][0].as_py() for name in ("subspace", "cell", "halvings"))
     vectors = _vectors(tile)
     norms, rotated = np.linalg.norm(vectors, axis=1), search.rotated(vectors)
     *earlier, subspace = search.subspaces(vectors.shape[1])[: number + 1]
-    points = np.ascontiguousarray(rotated[:, subspace.axes])
-    squares = (points**2).sum(axis=1)
-
-    tally = Tally.of(tile)
-    height = max(1, _VALUES_AT_ONCE // vectors.size)
-    for top in left[::height]:
-        strip, facing = slice(top, min(top + height, left.stop)), slice(max(top, right.start), None)
-        distances = squares[strip, None] + squares[facing] - 2 * points[strip] @ points[facing].T
-        pairs = np.argwhere(distances <= subspace.budget) + (top, facing.start)
-        a, b = pairs[pairs[:, 0] < pairs[:, 1]].T
-        for other in earlier:
-            gaps = rotated[a, other.axes] - rotated[b, other.axes]
-            missed = np.einsum("ij,ij->i", gaps, gaps) > other.budget
-            a, b = a[missed], b[missed]
-        here = subspace.cells_of((points[a] + points[b]) / 2, halvings) == cell
-        a, b = a[here], b[here]
+    cell, tally = _Cell(subspace, earlier, halvings, key), Tally.of(tile)
+    sides = (np.arange(side.start, side.stop) for side in tile_sides(tile))
+    for a, b in cell.candidates(rotated[:, subspace.axes], rotated, *sides):
         cosines = np.einsum("ij,ij->i", vectors[a], vectors[b]) / (norms[a] * norms[b])
         tally.add(a[cosines >= search.threshold], b[cosines >= search.threshold])
     return tally.rows()
