@@ -1,9 +1,11 @@
 """Main-text extraction. All pages here are made up."""
 
 import html
+import random
 import re
 from collections import Counter
 from functools import cache
+from os.path import commonprefix
 
 import pytest
 from hypothesis import given
@@ -55,6 +57,21 @@ def test_differencing_alone_removes_the_template_of_each_section(spark, block_pa
     assert texts_of(spark, pages, block_pages=block_pages) == [*expected, expected[3]]
 
 
+def test_deleted_lines_equal_those_of_a_search_for_the_two_nearest_paths(spark):
+    chance = random.Random(0)
+    paths = {"/" + "".join(chance.choices("abc", k=chance.randint(1, 6))) for _ in range(150)}
+    long_paths, pages, expected = sorted(paths)[:3], [], []
+    for path in paths:
+        # A page has a line for each start of its path, so nearer pages share more lines.
+        trail = [f"Under {path[:size]}" for size in range(1, len(path) + 1)]
+        story = [f"Part {n} of {path}" for n in range(20_000 if path in long_paths else 2)]
+        markup = "".join(f"<div>{line}</div>" for line in [*trail, *story, "The end"])
+        pages.append((f"http://site.example{path}", markup))
+        second_nearest = sorted(len(commonprefix([path, other])) for other in paths - {path})[-2]
+        expected.append("\n\n".join([*trail[second_nearest:], *story]))
+    assert texts_of(spark, pages, block_pages=5) == expected
+
+
 def test_templates_that_alternate_on_one_host_are_told_apart(spark):
     page = "<div>Top of skin {0}</div><div>Story {1}</div><div>End of skin {0}</div>"
     pages = [(f"http://site.example/{n}", page.format(n % 4, n)) for n in range(8)]
