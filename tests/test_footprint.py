@@ -43,3 +43,13 @@ def test_shuffle_files_go_when_their_write_ends(spark):
         time.sleep(0.05)
     assert not shuffle_files(spark) - before and stored.count() == 1000
     assert spark.conf.get(runtime._SHUFFLE_CLEANUP) == settings
+
+
+def test_wide_rows_are_put_together_in_more_tasks_as_they_grow(spark, awkward_dir, monkeypatch):
+    data = Dataset(spark, awkward_dir)
+    blocks = FeatureBuilder(data, Outputs(spark), HISTORY).store()
+    expected = blocks.widen(data.journeys, HISTORY)
+    monkeypatch.setattr(runtime, "SORTED_VALUES", data.journeys.count())
+    rows = blocks.widen(data.journeys, HISTORY)
+    assert rows.rdd.getNumPartitions() == len(HISTORY) + runtime.KEY_VALUES
+    assert sorted(map(repr, rows.collect())) == sorted(map(repr, expected.collect()))
