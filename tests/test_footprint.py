@@ -6,6 +6,7 @@ from pathlib import Path
 
 from seatcast import runtime
 from seatcast.features.builder import FeatureBuilder
+from seatcast.plans import profiles
 from seatcast.sources.dataset import Dataset
 from seatcast.sources.tables import Outputs
 
@@ -53,3 +54,8 @@ def test_wide_rows_are_put_together_in_more_tasks_as_they_grow(spark, awkward_di
     rows = blocks.widen(data.journeys, HISTORY)
     assert rows.rdd.getNumPartitions() == len(HISTORY) + runtime.KEY_VALUES
     assert sorted(map(repr, rows.collect())) == sorted(map(repr, expected.collect()))
+
+
+def test_journeys_are_not_broadcast_to_their_quantiles(spark, awkward_dir, capsys):
+    profiles.as_of_quantile_profiles(spark, awkward_dir).explain()
+    assert "Broadcast" not in capsys.readouterr().out
