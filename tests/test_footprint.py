@@ -6,9 +6,11 @@ from pathlib import Path
 
 from seatcast import runtime
 from seatcast.features.builder import FeatureBuilder
+from seatcast.operators import curves
 from seatcast.plans import profiles
 from seatcast.sources.dataset import Dataset
 from seatcast.sources.tables import Outputs
+from tests.support import assert_same_rows
 
 HISTORY = ["cumsum_seatcount_max_7d_mean", "cumsum_seatcount_max_lag1"]
 
@@ -59,3 +61,16 @@ def test_wide_rows_are_put_together_in_more_tasks_as_they_grow(spark, awkward_di
 def test_journeys_are_not_broadcast_to_their_quantiles(spark, awkward_dir, capsys):
     profiles.as_of_quantile_profiles(spark, awkward_dir).explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def assert_windows_are_portioned(ledger, measure: str, monkeypatch) -> None:
+    expected = curves.enriched(ledger, [measure])
+    monkeypatch.setattr(runtime, "SORTED_VALUES", ledger.count())
+    rows = curves.enriched(ledger, [measure])
+    assert rows.rdd.getNumPartitions() == 1 + runtime.KEY_VALUES
+    assert_same_rows(rows, expected)
+
+
+def test_route_windows_take_more_tasks_as_the_ledger_grows(spark, awkward_dir, monkeypatch):
+    ledger = Dataset(spark, awkward_dir).ledger
+    assert_windows_are_portioned(ledger, "seatcount_rolling_mean_3", monkeypatch)
