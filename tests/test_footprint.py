@@ -5,8 +5,10 @@ import time
 from pathlib import Path
 
 from seatcast import runtime
+from seatcast.columns import SEATS
 from seatcast.features.builder import FeatureBuilder
-from seatcast.operators import curves
+from seatcast.operators import curves, grains
+from seatcast.operators.profiles import by_measure, profile
 from seatcast.plans import profiles
 from seatcast.sources.dataset import Dataset
 from seatcast.sources.tables import Outputs
@@ -74,3 +76,16 @@ def assert_windows_are_portioned(ledger, measure: str, monkeypatch) -> None:
 def test_route_windows_take_more_tasks_as_the_ledger_grows(spark, awkward_dir, monkeypatch):
     ledger = Dataset(spark, awkward_dir).ledger
     assert_windows_are_portioned(ledger, "seatcount_rolling_mean_3", monkeypatch)
+
+
+def test_curve_windows_take_more_tasks_as_the_ledger_grows(spark, awkward_dir, monkeypatch):
+    assert_windows_are_portioned(Dataset(spark, awkward_dir).ledger, "seatcount_diff", monkeypatch)
+
+
+def test_profiles_take_more_tasks_as_the_snapshots_grow(spark, awkward_dir, monkeypatch):
+    snapshots = runtime.materialise(curves.snapshots(Dataset(spark, awkward_dir).ledger))
+    expected = profile(snapshots, [grains.JOURNEY_GRAIN], [SEATS])
+    monkeypatch.setattr(runtime, "SORTED_VALUES", snapshots.count())
+    rows = profile(snapshots, [grains.JOURNEY_GRAIN], [SEATS])
+    assert rows.rdd.getNumPartitions() == 2 + runtime.KEY_VALUES
+    assert_same_rows(by_measure(rows, [SEATS]), by_measure(expected, [SEATS]))
