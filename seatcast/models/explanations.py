@@ -38,8 +38,10 @@ class _Explainer:
         """The sum of each feature's credits, by row and feature."""
         totals = np.zeros((len(values), len(self.features) + 1))
         row_starts = np.arange(0, totals.size, totals.shape[1])[:, None]
+        # An unpickled array has a copy of its type, for which ``add.at`` takes a far slower path.
+        value = self.walk.value.view(totals.dtype)
         for path in self.walk.paths(values):
-            worth = [gather(self.walk.value, nodes) for nodes in path]
+            worth = [gather(value, nodes) for nodes in path]
             for nodes, before, after in zip(path, worth, worth[1:]):
                 accounts = gather(self.account, nodes) + row_starts
                 np.add.at(totals.reshape(-1), accounts.ravel(), (after - before).ravel())
