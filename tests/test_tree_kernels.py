@@ -1,6 +1,7 @@
 """The inner loops of explaining and growing trees."""
 
 import pickle
+import tracemalloc
 from types import SimpleNamespace
 
 import numpy as np
@@ -8,6 +9,7 @@ import pyarrow as pa
 
 from seatcast.features.matrix import Matrix
 from seatcast.models import explanations
+from seatcast.models.histograms import add_rows
 from seatcast.models.trees import BoostedModel
 
 
@@ -24,3 +26,17 @@ def test_credits_are_added_without_a_cast_after_travelling_to_a_task(monkeypatch
     monkeypatch.setattr(np, "add", SimpleNamespace(at=add_at))
     assert received.contributions(np.array([[0.0], [1.0]])).tolist() == [[-2.0], [3.0]]
     assert same_type == [True]
+
+
+def test_long_columns_are_counted_exactly_in_a_small_working_set():
+    random, rows = np.random.default_rng(0), np.arange(0, 600_000, 2)
+    codes, nodes = random.integers(0, 9, (3, 600_000), np.uint8), random.integers(0, 2, len(rows))
+    amounts, cells = random.integers(-99, 99, len(rows)) + 1j, np.zeros((4, 9), complex)
+    tracemalloc.start()
+    add_rows(cells, codes, np.array([2, 0]), np.array([0, 2]), rows, nodes, amounts)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    expected = np.zeros_like(cells)
+    for column, line in ((2, 0), (0, 2)):
+        np.add.at(expected, (nodes + line, codes[column, rows]), amounts)
+    assert (cells == expected).all() and peak < 1 << 20
