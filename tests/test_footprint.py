@@ -9,7 +9,7 @@ from seatcast.columns import SEATS
 from seatcast.features.builder import FeatureBuilder
 from seatcast.operators import curves, grains
 from seatcast.operators.profiles import by_measure, profile
-from seatcast.plans import profiles
+from seatcast.plans import forecast, profiles
 from seatcast.sources.dataset import Dataset
 from seatcast.sources.tables import Outputs
 from tests.support import assert_same_rows
@@ -39,15 +39,20 @@ def test_history_is_stored_one_file_per_bucket_without_a_shuffle(
     assert "block" not in dealt and len(buckets) == len(set(buckets)) > 1
 
 
-def test_shuffle_files_go_when_their_write_ends(spark):
-    before, settings = shuffle_files(spark), spark.conf.get(runtime._SHUFFLE_CLEANUP)
-    with runtime.passing_shuffles(spark):
-        stored = runtime.materialise(spark.range(1000).repartition(3, "id"))
+def assert_shuffles_pass(spark) -> None:
+    before = shuffle_files(spark)
+    stored = runtime.materialise(spark.range(1000).repartition(3, "id"))
     deadline = time.monotonic() + 10
     while shuffle_files(spark) - before and time.monotonic() < deadline:
         time.sleep(0.05)
     assert not shuffle_files(spark) - before and stored.count() == 1000
-    assert spark.conf.get(runtime._SHUFFLE_CLEANUP) == settings
+
+
+def test_shuffle_files_go_when_their_write_ends(spark):
+    setting = spark.conf.get(runtime._SHUFFLE_CLEANUP)
+    with runtime.passing_shuffles(spark):
+        assert_shuffles_pass(spark)
+    assert spark.conf.get(runtime._SHUFFLE_CLEANUP) == setting
 
 
 def test_wide_rows_are_put_together_in_more_tasks_as_they_grow(spark, awkward_dir, monkeypatch):
@@ -101,3 +106,9 @@ def test_hubs_take_more_tasks_as_the_snapshots_grow(spark, awkward_dir, monkeypa
     plan = capsys.readouterr().out
     assert re.search(r"range#\w+, 7\)", plan) and re.search(r"destid#\w+, 7\)", plan)
     assert_same_rows(by_measure(rows, [SEATS]), by_measure(expected, [SEATS]))
+
+
+def test_forecast_stages_free_their_shuffle_files(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(forecast.ForecastRun, "_features", lambda _: assert_shuffles_pass(spark))
+    monkeypatch.setattr(forecast.ForecastRun, "result", lambda _, stage: stage)
+    assert forecast.forecast_end_to_end(spark, awkward_dir, stages=["features"]) == "features"
