@@ -4,12 +4,14 @@ import re
 import time
 from pathlib import Path
 
+import pytest
+
 from seatcast import runtime
 from seatcast.columns import SEATS
 from seatcast.features.builder import FeatureBuilder
 from seatcast.operators import curves, grains
 from seatcast.operators.profiles import by_measure, profile
-from seatcast.plans import forecast, profiles
+from seatcast.plans import forecast, profiles, reforecast
 from seatcast.sources.dataset import Dataset
 from seatcast.sources.tables import Outputs
 from tests.support import assert_same_rows
@@ -112,3 +114,15 @@ def test_forecast_stages_free_their_shuffle_files(spark, awkward_dir, monkeypatc
     monkeypatch.setattr(forecast.ForecastRun, "_features", lambda _: assert_shuffles_pass(spark))
     monkeypatch.setattr(forecast.ForecastRun, "result", lambda _, stage: stage)
     assert forecast.forecast_end_to_end(spark, awkward_dir, stages=["features"]) == "features"
+
+
+def test_rebuilding_for_corrections_frees_its_shuffle_files(spark, awkward_dir, monkeypatch):
+    def check_and_stop(*_):
+        assert_shuffles_pass(spark)
+        raise InterruptedError
+
+    monkeypatch.setattr(reforecast.selection, "select_features", lambda *_: None)
+    monkeypatch.setattr(reforecast, "_fit_and_store", lambda *_, **__: None)
+    monkeypatch.setattr(reforecast, "_rebuilt", check_and_stop)
+    with pytest.raises(InterruptedError):
+        reforecast.reforecast_corrected_ledger(spark, awkward_dir)
