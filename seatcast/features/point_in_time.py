@@ -10,18 +10,20 @@ from pyspark.sql import functions as F
 from seatcast.columns import HORIZON, JOURNEY, SEATS
 from seatcast.features.matrix import Matrix
 from seatcast.operators import curves, history, lookups, seasons
-from seatcast.runtime import materialise
+from seatcast.runtime import cached, materialise
 
 
 def point_in_time_matrix(
     ledger: DataFrame, journeys: DataFrame, calendar: DataFrame, horizon: int = HORIZON
 ) -> Matrix:
     """Horizon position, recent pace, route and origin levels and holidays of distinct journeys."""
-    snapshots = curves.snapshots(ledger, horizon=horizon)
-    in_time = snapshots.where(F.datediff("doj", "doi") >= horizon)
-    rows = lookups.with_known_profiles(journeys, snapshots, SEATS, horizon)
-    rows = history.with_recent_pace(rows, curves.horizon_positions(in_time))
-    rows = seasons.with_holidays(rows, calendar).withColumn("day", F.dayofmonth("doj"))
-    # Snapshot counts only ever grow, so they would act as a date.
-    rows = rows.drop("route_count", "src_count").withColumn("row_id", F.xxhash64(*JOURNEY))
-    return Matrix.from_columns(materialise(rows))
+    with cached(curves.snapshots(ledger, horizon=horizon, by_route=True)) as snapshots:
+        # Three steps read the snapshots at once, and each would otherwise start computing them.
+        snapshots.count()
+        in_time = snapshots.where(F.datediff("doj", "doi") >= horizon)
+        rows = lookups.with_known_profiles(journeys, snapshots, SEATS, horizon)
+        rows = history.with_recent_pace(rows, curves.horizon_positions(in_time))
+        rows = seasons.with_holidays(rows, calendar).withColumn("day", F.dayofmonth("doj"))
+        # Snapshot counts only ever grow, so they would act as a date.
+        rows = rows.drop("route_count", "src_count").withColumn("row_id", F.xxhash64(*JOURNEY))
+        return Matrix.from_columns(materialise(rows))
